@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow import session, tables
+from corpusflow.operators import classifier, evaluate, features, profile, sampling
 from corpusflow.operators import clean as cleaning
-from corpusflow.operators import profile
+from corpusflow.plans import analysis
+from corpusflow.sources import exports
 
 # ---------------------------------------------------------------- cleaning
 
@@ -139,3 +141,201 @@ def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model input text of every clean row."""
     return profile.build_content(tables.clean_corpus(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- samples and splits
+
+
+def build_category_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw up to 40 raw articles per category (seed 42) and write them as one headed CSV."""
+    from corpusflow.sources.csvfiles import write_sample
+
+    src = tables.table_path(tables_dir, "articles")
+    dest = session.derived_path(spark, "category_sample", src)
+    return write_sample(spark, src, dest)
+
+
+def clean_sample_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per category drawn into the sample and left after cleaning the sample alone."""
+    raw = tables.read_table(spark, tables_dir, "articles")
+    sample = sampling.stratified_sample(raw)
+    return sampling.clean_sample_balance(sample, cleaning.scrub(sample))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded 80/20 hash split of the clean corpus."""
+    return sampling.train_test_split(tables.clean_corpus(spark, tables_dir)).select("doc_id", "category", "split")
+
+
+def leak_free_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """80/20 split keeping identical cleaned texts on one side."""
+    return sampling.leak_free_split(tables.clean_corpus(spark, tables_dir))
+
+
+def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and test rows per category."""
+    return sampling.split_balance(sampling.train_test_split(tables.clean_corpus(spark, tables_dir)))
+
+
+def split_leakage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows with an identical cleaned text in training."""
+    return sampling.split_leakage_report(sampling.train_test_split(tables.clean_corpus(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- deployed classifier vs editors
+
+
+def _pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluate.pair_counts(evaluate.verdict_pairs(tables.read_table(spark, tables_dir, "editor_reviews")))
+
+
+def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and weighted scores of the deployed classifier against editors' latest verdicts."""
+    return evaluate.classification_metrics(_pair_counts(spark, tables_dir))
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled verdict-pair counts over every class pair."""
+    return evaluate.confusion_matrix(_pair_counts(spark, tables_dir))
+
+
+def confusion_matrix_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The confusion heatmap table: one row per actual class, one column per category name."""
+    return evaluate.confusion_matrix_labelled(_pair_counts(spark, tables_dir))
+
+
+def top_confusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent mistakes of the deployed classifier."""
+    return evaluate.top_confusions(_pair_counts(spark, tables_dir))
+
+
+def per_class_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support, precision, recall and F1 per class of the deployed classifier."""
+    return evaluate.per_class_scores(_pair_counts(spark, tables_dir))
+
+
+def review_accuracy_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily accuracy of the deployed classifier."""
+    return evaluate.accuracy_by_day(evaluate.verdict_pairs(tables.read_table(spark, tables_dir, "editor_reviews")))
+
+
+def review_verdict_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items verdicted more than once, with first and latest verdicts."""
+    return evaluate.verdict_changes(tables.read_table(spark, tables_dir, "editor_reviews"))
+
+
+# ---------------------------------------------------------------- classifier
+
+
+def _train_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    split = analysis.split_content(tables.clean_corpus(spark, tables_dir))
+    return split.select("doc_id", "category", "split", features.model_tokens("content").alias("filtered"))
+
+
+def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class index of each training category, most frequent first."""
+    split = analysis.split_content(tables.clean_corpus(spark, tables_dir))
+    return features.index_labels(split.where("split = 'train'"))
+
+
+def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10,000 most frequent training terms after stop-word removal."""
+    return features.fit_vocabulary(_train_docs(spark, tables_dir).where("split = 'train'"))
+
+
+def _vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = tables.table_path(tables_dir, "articles")
+    return tables.land_once(
+        spark, lambda: fit_vocabulary(spark, tables_dir), session.derived_path(spark, "vocabulary", src)
+    )
+
+
+def count_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw vocabulary term counts of every clean row, in long form."""
+    return features.count_vectorize(_train_docs(spark, tables_dir), _vocabulary(spark, tables_dir))
+
+
+def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training standard deviation of each vocabulary term's count."""
+    docs = _train_docs(spark, tables_dir).where("split = 'train'")
+    vocab = _vocabulary(spark, tables_dir)
+    return features.term_deviations(features.count_vectorize(docs, vocab), vocab, docs.count())
+
+
+def majority_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of always predicting the largest training category."""
+    return evaluate.majority_baseline(sampling.train_test_split(tables.clean_corpus(spark, tables_dir)))
+
+
+def train_evaluate_interpret(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the classifier on the training split and score it on the held-out rows."""
+    return analysis.train_evaluate_interpret(spark, tables_dir)
+
+
+def fit_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class intercept and coefficient norms of the fitted regression, with its iterations and loss."""
+    return classifier.regression_summary(spark, analysis.fitted_classifier(spark, tables_dir))
+
+
+def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six fitted stages of the classifier with their input and output columns."""
+    return classifier.pipeline_stages(spark, analysis.fitted_classifier(spark, tables_dir))
+
+
+def predict_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out rows with predicted category and class probabilities."""
+    return analysis.predict_category(spark, tables_dir)
+
+
+def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each class's regression coefficient for each vocabulary term."""
+    return classifier.coefficients(spark, analysis.fitted_classifier(spark, tables_dir))
+
+
+def token_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 20 terms by mean absolute coefficient."""
+    return classifier.token_importance(model_coefficients(spark, tables_dir))
+
+
+def top_coefficients_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class, the ten terms with the largest positive coefficients."""
+    return classifier.top_coefficients_by_category(model_coefficients(spark, tables_dir))
+
+
+def stopword_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test scores with and without stop-word removal."""
+    return analysis.stopword_ablation(spark, tables_dir)
+
+
+def score_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted category, confidence and runner-up of every distinct submission, written to a table."""
+    return analysis.score_new_articles(spark, tables_dir)
+
+
+def model_vs_editor_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deployed versus retrained classifier against editors' verdicts."""
+    return analysis.model_vs_editor_agreement(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- exports
+
+
+def ingest_article_exports(spark: SparkSession, tables_dir: str, *, force: bool = False) -> DataFrame:
+    """Parse every export file into the landed article table (kept as is when landed, unless forced)."""
+    src = tables.table_path(tables_dir, "article_exports")
+    target = session.derived_path(spark, "landed_exports", src)
+    return exports.land_exports(spark, spark.read.parquet(src), target, force=force)
+
+
+def ingest_exports_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land export files not landed before, as one atomic batch per run."""
+    src = tables.table_path(tables_dir, "article_exports")
+    target = session.derived_path(spark, "ingested_exports", src)
+    return exports.ingest_new_exports(spark, spark.read.parquet(src), target)
+
+
+def validate_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export records with a wrong field count or a repeated index, written to a quarantine table."""
+    src = tables.table_path(tables_dir, "article_exports")
+    target = session.derived_path(spark, "export_quarantine", src)
+    return session.materialize(exports.validate_export_records(spark.read.parquet(src)), target)
