@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow import session, tables
-from corpusflow.operators import classifier, evaluate, features, profile, sampling
+from corpusflow.operators import approx, classifier, evaluate, features, profile, sampling
 from corpusflow.operators import clean as cleaning
-from corpusflow.plans import analysis
+from corpusflow.plans import analysis, full_run, labelled
 from corpusflow.sources import exports
+from corpusflow.streaming import classify, coverage, intake
 
 # ---------------------------------------------------------------- cleaning
 
@@ -339,3 +340,98 @@ def validate_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = tables.table_path(tables_dir, "article_exports")
     target = session.derived_path(spark, "export_quarantine", src)
     return session.materialize(exports.validate_export_records(spark.read.parquet(src)), target)
+
+
+# ---------------------------------------------------------------- approximate profiles
+
+
+def approx_top_terms_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate top 50 terms per category from frequent-item sketches."""
+    return approx.approx_top_terms_by_category(tables.clean_corpus(spark, tables_dir))
+
+
+def approx_distinct_terms_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct tokens per category from HyperLogLog sketches."""
+    return approx.approx_distinct_terms_by_category(tables.clean_corpus(spark, tables_dir))
+
+
+def approx_length_percentiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile body length per category."""
+    return approx.approx_length_percentiles_by_category(tables.clean_corpus(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- labelled corpus and full run
+
+
+def merge_reviewed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert editor-verdicted submissions into the labelled corpus keyed by item."""
+    reviews_src = tables.table_path(tables_dir, "editor_reviews")
+    path = session.derived_path(spark, "labelled_corpus", reviews_src, tables.table_path(tables_dir, "new_articles"))
+    return labelled.merge_reviews(
+        spark,
+        tables.read_table(spark, tables_dir, "new_articles"),
+        spark.read.parquet(reviews_src),
+        path,
+        batch_id=0,
+    )
+
+
+def full_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land exports, clean, profile, extract top terms, train, evaluate and interpret in one run."""
+    return full_run.full_analysis_run(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_paths(spark: SparkSession, name: str, *sources: str) -> tuple[str, str]:
+    base = session.derived_path(spark, f"streams/{name}", *sources)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_land_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the submission stream once per item with cleaned bodies and arrival lag."""
+    target, checkpoint = _stream_paths(spark, "land", tables.table_path(tables_dir, "new_articles"))
+    return intake.land_submissions(spark, tables_dir, target, checkpoint, pattern="new_articles.parquet")
+
+
+def stream_intake_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly event-time intake per feed, kept current by upserts."""
+    target, checkpoint = _stream_paths(spark, "hourly", tables.table_path(tables_dir, "new_articles"))
+    return intake.intake_counts_hourly(spark, tables_dir, target, checkpoint, pattern="new_articles.parquet")
+
+
+def stream_late_arrivals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late arrivals per arrival day and feed."""
+    target, checkpoint = _stream_paths(spark, "late_daily", tables.table_path(tables_dir, "new_articles"))
+    return intake.late_arrivals_daily(spark, tables_dir, target, checkpoint, pattern="new_articles.parquet")
+
+
+def stream_approx_distinct_items_by_feed_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct submissions per feed and event day."""
+    target, checkpoint = _stream_paths(spark, "approx_distinct", tables.table_path(tables_dir, "new_articles"))
+    return intake.approx_distinct_items_by_feed_day(
+        spark, tables_dir, target, checkpoint, pattern="new_articles.parquet"
+    )
+
+
+def stream_review_coverage_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submitted, reviewed and settled items per feed from both streams."""
+    target, checkpoint = _stream_paths(
+        spark, "coverage", tables.table_path(tables_dir, "new_articles"), tables.table_path(tables_dir, "editor_reviews")
+    )
+    return coverage.review_coverage_by_feed(
+        spark, tables_dir, tables_dir, target, checkpoint,
+        submissions_pattern="new_articles.parquet", reviews_pattern="editor_reviews.parquet",
+    )
+
+
+def stream_classify_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify submissions as they arrive with the saved classifier."""
+    fitted = analysis.fitted_classifier(spark, tables_dir)
+    target, checkpoint = _stream_paths(
+        spark, "classify", tables.table_path(tables_dir, "new_articles"), tables.table_path(tables_dir, "articles")
+    )
+    return classify.classify_submissions(
+        spark, tables_dir, fitted.extras["saved"], fitted.labels, target, checkpoint, pattern="new_articles.parquet"
+    )

@@ -337,3 +337,25 @@ g AS (
 )
 SELECT item_id, reviews, first_category, latest_category, first_category <> latest_category AS changed FROM g
 """
+
+MAJORITY_BASELINE_METRICS_SQL = """
+WITH cc AS (
+  SELECT min(doc_id) AS doc_id, category FROM articles
+  WHERE title IS NOT NULL AND summary IS NOT NULL AND body IS NOT NULL AND category IS NOT NULL
+  GROUP BY title, summary, body, category
+),
+s AS (SELECT category,
+             CASE WHEN ('0x' || substr(md5('42:' || doc_id::VARCHAR), 1, 8))::BIGINT % 100 >= 80
+                  THEN 'test' ELSE 'train' END AS split FROM cc),
+tc AS (SELECT category, count(*) AS n FROM s WHERE split = 'train' GROUP BY category),
+m AS (SELECT category AS majority_category FROM tc ORDER BY n DESC, category LIMIT 1),
+t AS (SELECT s.category FROM s JOIN tc ON s.category = tc.category WHERE s.split = 'test'),
+p AS (SELECT count(*) AS test_rows,
+             count(*) FILTER (WHERE category = (SELECT majority_category FROM m)) / count(*) AS p FROM t)
+SELECT (SELECT majority_category FROM m) AS majority_category, test_rows,
+       CASE WHEN test_rows > 0 THEN p END AS accuracy,
+       CASE WHEN test_rows > 0 THEN p * p END AS weighted_precision,
+       CASE WHEN test_rows > 0 THEN p END AS weighted_recall,
+       CASE WHEN test_rows > 0 THEN 2 * p * p / (1 + p) END AS f1
+FROM p
+"""
