@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 # The possessive '++' keeps Java's matcher from backtracking over long unclosed runs.
 TAG_PATTERN = r"<[^>]++>"
 
-# Everything except ASCII letters, digits and the six ASCII whitespace characters.
-SPECIAL_CHAR_PATTERN = r"[^a-zA-Z0-9 \t\n\x0B\f\r]"
+# Runs of characters other than ASCII letters, digits and the six ASCII whitespace characters
+# (deleting a run at once equals deleting each character, with fewer replacements).
+SPECIAL_CHAR_PATTERN = r"[^a-zA-Z0-9 \t\n\x0B\f\r]+"
 
 # One or more of the six ASCII whitespace characters (space, tab, LF, VT, FF, CR).
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"

@@ -22,9 +22,9 @@ from corpusflow.streaming import classify, coverage, intake
 
 
 def scrub_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean ``articles`` and land the clean corpus; raw and clean counts are logged."""
+    """Clean ``articles`` and land the clean corpus (the copy later jobs reuse); raw and clean counts are logged."""
     src = tables.table_path(tables_dir, "articles")
-    target = session.derived_path(spark, "scrub_corpus", src)
+    target = session.derived_path(spark, "clean_corpus", src)
     return tables.land_clean_corpus(spark, tables_dir, target)
 
 

@@ -141,7 +141,6 @@ def predict(fitted: FittedClassifier, df: DataFrame, *, keep: list[str] | None =
     Adds ``prediction`` (class index), ``predicted_category``, ``probabilities``
     (one per class, in label order) and ``probability`` (of the predicted class).
     """
-    s = fitted.settings
     keep = keep if keep is not None else [c for c in df.columns]
     scored = fitted.model.transform(df)
     names = F.array(*[F.lit(c) for c in fitted.labels])
@@ -170,30 +169,26 @@ def runner_up(probabilities: str = "probabilities", labels: list[str] | None = N
 def coefficients(spark, fitted: FittedClassifier) -> DataFrame:
     """``(category, label, token, index, coefficient)`` for every class and vocabulary term.
 
-    With two classes Spark keeps one coefficient row (for class 1); it is
-    reported under that class.
+    The coefficient matrix (classes x vocabulary, model-sized) leaves the
+    driver as one array per class and is exploded in the JVM, then joined to
+    the vocabulary by index. With two classes Spark keeps one coefficient row
+    (for class 1); it is reported under that class.
     """
-    import pandas as pd
-
     matrix = fitted.regression.coefficientMatrix.toArray()
-    rows = matrix.shape[0]
-    class_ids = list(range(rows)) if rows == len(fitted.labels) else [len(fitted.labels) - 1]
-    frames = []
-    for r, cls in enumerate(class_ids):
-        frames.append(
-            pd.DataFrame(
-                {
-                    "category": fitted.labels[cls],
-                    "label": float(cls),
-                    "token": fitted.vocabulary,
-                    "index": list(range(len(fitted.vocabulary))),
-                    "coefficient": matrix[r, : len(fitted.vocabulary)],
-                }
-            )
-        )
-    pdf = pd.concat(frames, ignore_index=True)
-    return spark.createDataFrame(
-        pdf, "category string, label double, token string, index int, coefficient double"
+    n_rows = matrix.shape[0]
+    class_ids = list(range(n_rows)) if n_rows == len(fitted.labels) else [len(fitted.labels) - 1]
+    per_class = spark.createDataFrame(
+        [(fitted.labels[c], float(c), matrix[r].tolist()) for r, c in enumerate(class_ids)],
+        "category string, label double, coefficients array<double>",
+    )
+    vocab = spark.createDataFrame([(list(fitted.vocabulary),)], "tokens array<string>").select(
+        F.posexplode("tokens").alias("index", "token")
+    )
+    if len(fitted.vocabulary) <= features.BROADCAST_VOCAB_LIMIT:
+        vocab = F.broadcast(vocab)
+    exploded = per_class.select("category", "label", F.posexplode("coefficients").alias("index", "coefficient"))
+    return exploded.join(vocab, "index").select(
+        "category", "label", "token", F.col("index").cast("int").alias("index"), "coefficient"
     )
 
 

@@ -64,13 +64,17 @@ def scored_test_rows(spark: SparkSession, tables_dir: str, fitted: clf.FittedCla
 
 @dataclass
 class Evaluation:
-    """Everything one fit produces: scores, confusion cells, labels and term importance."""
+    """Everything one fit produces: scores, confusion cells, labels and term importance (all lazy)."""
 
     metrics: DataFrame
     counts: DataFrame
     labels: DataFrame
     importance: DataFrame
 
+    def confusion(self) -> DataFrame:
+        """Zero-filled confusion cells over every trained class."""
+        return ev.confusion_matrix(self.counts, self.labels.select("category"))
+
 
 def evaluate_fit(spark: SparkSession, tables_dir: str, fitted: clf.FittedClassifier) -> Evaluation:
     """Score the held-out rows once and derive every report from their cell counts."""
