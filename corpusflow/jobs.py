@@ -78,6 +78,11 @@ def validate_article_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine
 
 
+def cross_category_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean articles filed under more than one category with identical texts."""
+    return cleaning.cross_category_articles(tables.clean_corpus(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- profiles
 
 

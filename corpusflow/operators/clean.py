@@ -297,3 +297,33 @@ WITH r AS (
 )
 SELECT doc_id, category, reasons FROM r WHERE len(reasons) > 0
 """
+
+
+def cross_category_articles(clean: DataFrame, *, id_col: str = ID_COLUMN) -> DataFrame:
+    """Clean articles filed under two or more category values with identical title, summary and body.
+
+    Groups by a fingerprint of the three texts. After cleaning every
+    (texts, category) tuple is unique, so a group holds one row per category
+    value and its category set is bounded by the label set.
+    """
+    groups = (
+        clean.select(text_fingerprint("title", "summary", "body").alias("fp"), id_col, "title", "category")
+        .groupBy("fp")
+        .agg(
+            F.min(id_col).alias("first_doc_id"),
+            F.first("title").alias("title"),
+            F.array_sort(F.collect_set("category")).alias("categories"),
+        )
+    )
+    return groups.select(
+        "first_doc_id", "title", "categories", F.size("categories").cast("int").alias("n_categories")
+    ).where(F.col("n_categories") >= 2)
+
+
+CROSS_CATEGORY_ARTICLES_SQL = with_clean_corpus(
+    """
+SELECT min(doc_id) AS first_doc_id, title, list_sort(list(DISTINCT category)) AS categories,
+       count(DISTINCT category)::INTEGER AS n_categories
+FROM clean_corpus GROUP BY title, summary, body HAVING count(DISTINCT category) >= 2
+"""
+)

@@ -50,9 +50,3 @@ def odd(data_root) -> str:
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
-
-def articles_frame(spark, rows):
-    """Inline article rows ``(doc_id, title, summary, body, category)``."""
-    return spark.createDataFrame(
-        rows, "doc_id bigint, title string, summary string, body string, category string"
-    )

@@ -1,4 +1,4 @@
-"""DuckDB over the Parquet tables, for comparing a DataFrame with reference SQL."""
+"""Test helpers: inline article rows, and DuckDB over the Parquet tables for comparing with reference SQL."""
 
 from __future__ import annotations
 
@@ -39,3 +39,10 @@ def rows_of(df) -> list[tuple]:
 def same_rows(df, tables_dir: str, sql: str) -> bool:
     expected = sorted((tuple(norm(x) for x in r) for r in run_sql(tables_dir, sql)), key=repr)
     return rows_of(df) == expected
+
+
+def articles_frame(spark, rows):
+    """Inline article rows ``(doc_id, title, summary, body, category)``."""
+    return spark.createDataFrame(
+        rows, "doc_id bigint, title string, summary string, body string, category string"
+    )

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import articles_frame
-from duck import same_rows
+from support import articles_frame, same_rows
 
 from corpusflow import jobs
 from corpusflow.operators import clean
@@ -85,6 +84,7 @@ def test_quarantine_and_passed_tables(spark, odd, scratch):
         (jobs.cleaning_loss_by_category, clean.CLEANING_LOSS_BY_CATEGORY_SQL),
         (jobs.most_repeated_articles, clean.MOST_REPEATED_ARTICLES_SQL),
         (jobs.validate_article_records, clean.VALIDATE_ARTICLE_RECORDS_SQL),
+        (jobs.cross_category_articles, clean.CROSS_CATEGORY_ARTICLES_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

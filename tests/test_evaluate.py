@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from duck import same_rows
+from support import same_rows
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 

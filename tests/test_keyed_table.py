@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 
-from duck import same_rows
+from support import same_rows
 from pyspark.sql import functions as F
 
 from corpusflow.plans import labelled

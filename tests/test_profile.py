@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import articles_frame
-from duck import same_rows
+from support import articles_frame, same_rows
 
 from corpusflow import jobs
 from corpusflow.operators import profile
@@ -29,9 +28,10 @@ def test_top_terms_map(spark):
 
 
 def test_top_k_cut_and_tie_break(spark):
-    df = articles_frame(spark, [(1, "t", "s", "b b a a c c d d d", "x"), (2, "t", "s", "q", "y")])
+    body = "beta beta alpha alpha gamma gamma delta delta delta"
+    df = articles_frame(spark, [(1, "t", "s", body, "x"), (2, "t", "s", "q", "y")])
     rows = [(r.token, r["count"], r["rank"]) for r in profile.top_terms_by_category(df, top_k=3).orderBy("rank").collect()]
-    assert rows == [("d", 3, 1), ("a", 2, 2), ("b", 2, 3)]
+    assert rows == [("delta", 3, 1), ("alpha", 2, 2), ("beta", 2, 3)]
     weights = profile.wordcloud_weights(df, top_k=3).orderBy("rank").collect()
     assert [round(r.size, 4) for r in weights] == [1.0, 0.6667, 0.6667]
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import articles_frame
-from duck import same_rows
+from support import articles_frame, same_rows
 from pyspark.sql import functions as F
 
 from corpusflow import jobs, tables

@@ -6,7 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from duck import norm, rows_of, run_sql
+from support import norm, rows_of, run_sql
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
