@@ -195,7 +195,7 @@ FROM d
 
 STREAM_INTAKE_COUNTS_HOURLY_SQL = f"""
 WITH {_SQL_DISTINCT_ITEMS}
-SELECT date_trunc('hour', published_at AT TIME ZONE 'UTC') AS window_start, feed, count(*) AS items,
+SELECT date_trunc('hour', published_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start, feed, count(*) AS items,
        count(*) FILTER (WHERE {_SQL_LAG} > {LATE_AFTER_SECONDS}) AS late_items
 FROM d GROUP BY 1, 2
 """
