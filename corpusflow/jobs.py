@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow import session, tables
-from corpusflow.operators import approx, classifier, evaluate, features, profile, sampling
+from corpusflow.operators import approx, classifier, evaluate, features, feeds, profile, sampling
 from corpusflow.operators import clean as cleaning
 from corpusflow.plans import analysis, full_run, labelled
 from corpusflow.sources import exports
@@ -83,6 +83,16 @@ def cross_category_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cross_category_articles(tables.clean_corpus(spark, tables_dir))
 
 
+def category_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw category labels that differ from a valid name only by case or edge spaces, with row counts."""
+    return cleaning.category_label_variants(tables.read_table(spark, tables_dir, "articles"))
+
+
+def feed_quality_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per intake feed: deliveries, redeliveries, missing texts, late items and mean arrival lag."""
+    return feeds.feed_quality_by_feed(tables.read_table(spark, tables_dir, "new_articles"))
+
+
 # ---------------------------------------------------------------- profiles
 
 

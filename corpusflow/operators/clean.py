@@ -327,3 +327,27 @@ SELECT min(doc_id) AS first_doc_id, title, list_sort(list(DISTINCT category)) AS
 FROM clean_corpus GROUP BY title, summary, body HAVING count(DISTINCT category) >= 2
 """
 )
+
+
+def category_label_variants(raw: DataFrame, *, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Raw category values that are not a valid name but become one when trimmed and lower-cased.
+
+    Cleaning keeps such labels as distinct categories; this sizes that label
+    dirt: ``(category, canonical, rows)``.
+    """
+    canonical = F.lower(F.trim(F.col("category")))
+    return (
+        raw.where(F.col("category").isNotNull() & ~F.col("category").isin(list(categories)))
+        .where(canonical.isin(list(categories)))
+        .groupBy("category")
+        .agg(F.first(canonical).alias("canonical"), F.count(F.lit(1)).alias("rows"))
+    )
+
+
+CATEGORY_LABEL_VARIANTS_SQL = f"""
+SELECT category, lower(trim(category)) AS canonical, count(*) AS rows
+FROM articles
+WHERE category IS NOT NULL AND category NOT IN ({_CATEGORY_LIST_SQL})
+  AND lower(trim(category)) IN ({_CATEGORY_LIST_SQL})
+GROUP BY category
+"""

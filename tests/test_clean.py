@@ -6,7 +6,7 @@ import pytest
 from support import articles_frame, same_rows
 
 from corpusflow import jobs
-from corpusflow.operators import clean
+from corpusflow.operators import clean, feeds
 
 
 def test_scrub_reference_cases(spark):
@@ -24,6 +24,14 @@ def test_scrub_reference_cases(spark):
     assert rows == [(1, "T", "S", "hello world", "a"), (4, "T", "S", "mixedcase text", "b"), (5, "T", "S", "mixedcase text", "B")]
 
 
+def test_label_variants(spark):
+    df = articles_frame(
+        spark, [(1, "t", "s", "b", "Sports"), (2, "t", "s", "b", "medicine "), (3, "t", "s", "b", "sports"), (4, "t", "s", "b", "nope")]
+    )
+    got = sorted(tuple(r) for r in clean.category_label_variants(df).collect())
+    assert got == [("Sports", "sports", 1), ("medicine ", "medicine", 1)]
+
+
 def test_drop_index_column(spark):
     df = spark.createDataFrame([("0", "t")], "_c0 string, title string")
     assert clean.drop_index_column(df).columns == ["title"]
@@ -85,6 +93,8 @@ def test_quarantine_and_passed_tables(spark, odd, scratch):
         (jobs.most_repeated_articles, clean.MOST_REPEATED_ARTICLES_SQL),
         (jobs.validate_article_records, clean.VALIDATE_ARTICLE_RECORDS_SQL),
         (jobs.cross_category_articles, clean.CROSS_CATEGORY_ARTICLES_SQL),
+        (jobs.category_label_variants, clean.CATEGORY_LABEL_VARIANTS_SQL),
+        (jobs.feed_quality_by_feed, feeds.FEED_QUALITY_BY_FEED_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
