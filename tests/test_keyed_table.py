@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import pytest
 from support import same_rows
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from corpusflow.plans import labelled
 from corpusflow.sources.keyed_table import KeyedTable
 
 
-def test_latest_order_wins_in_any_order(spark, scratch):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_latest_order_wins_in_any_order(spark, scratch, compact_every):
     batches = [
         spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "k long, v string, t long"),
         spark.createDataFrame([(1, "c", 3)], "k long, v string, t long"),
@@ -19,7 +21,7 @@ def test_latest_order_wins_in_any_order(spark, scratch):
     ]
     results = set()
     for n, order in enumerate(itertools.permutations(range(3))):
-        table = KeyedTable(spark, f"{scratch}/t{n}", ["k"], ["t"])
+        table = KeyedTable(spark, f"{scratch}/t{n}", ["k"], ["t"], compact_every=compact_every)
         for bid, i in enumerate(order):
             table.upsert(batches[i], bid)
         table.upsert(batches[order[0]], 10)  # a replayed batch
@@ -36,3 +38,14 @@ def test_merge_reviews_in_batches_matches_reference(spark, sf01, scratch):
     labelled.merge_reviews(spark, news, halves[0], path, 1)
     result = labelled.merge_reviews(spark, news, halves[1], path, 2)
     assert same_rows(result, sf01, labelled.MERGE_REVIEWED_ARTICLES_SQL)
+
+
+def test_snapshot_then_later_batches(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/s", ["k"], compact_every=3)
+    for b in range(7):
+        table.upsert(spark.createDataFrame([(b % 2, f"v{b}"), (10 + b, "x")], "k long, v string"), b)
+    assert table.snapshot_ids() == [2, 5]
+    got = sorted(tuple(r) for r in table.read().collect())
+    assert got == [(0, "v6"), (1, "v5")] + [(10 + b, "x") for b in range(7)]
+    before = sorted(tuple(r) for r in table.read(before=4).collect())
+    assert before == [(0, "v2"), (1, "v3")] + [(10 + b, "x") for b in range(4)]
