@@ -254,18 +254,20 @@ def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.index_labels(split.where("split = 'train'"))
 
 
-def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 10,000 most frequent training terms after stop-word removal."""
-    return features.fit_vocabulary(_train_docs(spark, tables_dir).where("split = 'train'"))
-
-
 def _vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = tables.table_path(tables_dir, "articles")
     return tables.land_once(
-        spark, lambda: fit_vocabulary(spark, tables_dir), session.derived_path(spark, "vocabulary", src)
+        spark,
+        lambda: features.fit_vocabulary(_train_docs(spark, tables_dir).where("split = 'train'")),
+        session.derived_path(spark, "vocabulary", src),
     )
 
 
+def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10,000 most frequent training terms after stop-word removal (landed once, reused by the counts)."""
+    return _vocabulary(spark, tables_dir)
+
+
 def count_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw vocabulary term counts of every clean row, in long form."""
     return features.count_vectorize(_train_docs(spark, tables_dir), _vocabulary(spark, tables_dir))

@@ -43,8 +43,17 @@ def feed_stream(
     return reader.parquet(source_dir)
 
 
-def distinct_submissions(stream: DataFrame) -> DataFrame:
-    """The stream without redeliveries (first delivery of each ``item_id`` kept, across batches and restarts)."""
+def distinct_submissions(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """The stream without redeliveries (first delivery of each ``item_id`` kept, across batches and restarts).
+
+    By default every item id ever seen is kept in state, which is exact
+    whenever a redelivery comes. A caller that knows redeliveries arrive
+    within a horizon (such as ``"7 days"`` of the first delivery's
+    ``received_at``) can pass it to bound the state; copies arriving later
+    than that would then be landed again.
+    """
+    if redelivery_horizon:
+        return stream.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(["item_id"])
     return stream.dropDuplicates(["item_id"])
 
 
@@ -72,10 +81,12 @@ def landing_rows(stream: DataFrame) -> DataFrame:
 
 def land_submissions(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str, *, pattern: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, redelivery_horizon: str | None = None,
 ) -> DataFrame:
     """Append each distinct submission once to the Parquet table ``target``; returns the table."""
-    stream = distinct_submissions(feed_stream(spark, source_dir, pattern, max_files_per_trigger=max_files_per_trigger))
+    stream = distinct_submissions(
+        feed_stream(spark, source_dir, pattern, max_files_per_trigger=max_files_per_trigger), redelivery_horizon
+    )
     query = (
         landing_rows(stream)
         .writeStream.format("parquet")

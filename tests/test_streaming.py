@@ -54,6 +54,16 @@ def test_landing_survives_restarts(spark, sf01, scratch):
     assert _table_rows(landed) == _expected(sf01, intake.STREAM_LAND_NEW_ARTICLES_SQL)
 
 
+def test_landing_with_redelivery_horizon(spark, sf01, scratch):
+    staged = _feed(spark, sf01, scratch)
+    feed = f"{scratch}/feed"
+    _deliver(spark, staged, feed, 4)
+    landed = intake.land_submissions(
+        spark, feed, f"{scratch}/landed", f"{scratch}/ckpt", max_files_per_trigger=1, redelivery_horizon="30 days"
+    )
+    assert _table_rows(landed) == _expected(sf01, intake.STREAM_LAND_NEW_ARTICLES_SQL)
+
+
 @pytest.mark.parametrize(
     "runner, sql",
     [
