@@ -7,7 +7,7 @@ Two lists are in use, on purpose:
 * the *report* list extends it with number words, frequent filler words and a
   few leftover fragments, and is used by the term reports and word clouds.
 
-The Spark list is stated here as text so that SQL oracles and tests can use it
+The Spark list is stated here as text so that SQL statements and tests can use it
 without a running JVM; a test checks it against
 ``StopWordsRemover.loadDefaultStopWords("english")``.
 """

@@ -34,7 +34,7 @@ CATEGORIES: tuple[str, ...] = (
     "politics", "research", "science", "sports", "technology", "trade", "transport",
 )
 
-# SQL body rule shared by the reference queries below (DuckDB dialect).
+# SQL body rule shared by the DuckDB statements below.
 SQL_CLEAN_BODY = (
     "lower(regexp_replace(regexp_replace({c}, '<[^>]+>', '', 'g'), "
     "'[^a-zA-Z0-9 \\t\\n\\x0B\\f\\r]', '', 'g'))"

@@ -238,7 +238,7 @@ def majority_baseline(split: DataFrame, *, category_col: str = "category") -> Da
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB SQL of the same results
 
 _SQL_PER_CLASS = (
     "WITH"

@@ -105,7 +105,7 @@ def term_deviations(counts: DataFrame, vocab: DataFrame, n_rows: int, *, id_col:
     return vocab.select("token", "index").join(sums, "token", "left").select("token", "index", std.alias("std"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB SQL of the same results
 
 _SQL_MODEL_STOP = ", ".join("'" + w.replace("'", "''") + "'" for w in SPARK_ENGLISH_STOP_WORDS)
 _SQL_SPLIT = "CASE WHEN ('0x' || substr(md5('42:' || doc_id::VARCHAR), 1, 8))::BIGINT % 100 >= 80 THEN 'test' ELSE 'train' END"

@@ -56,7 +56,7 @@ def read_labelled(spark: SparkSession, path: str) -> DataFrame:
     return labelled_table(spark, path).read(schema=LABELLED_SCHEMA).select(*LABELLED_COLUMNS)
 
 
-# Reference SQL (DuckDB): the labelled corpus after merging every review.
+# DuckDB SQL of the labelled corpus after merging every review.
 MERGE_REVIEWED_ARTICLES_SQL = """
 WITH v AS (
   SELECT * FROM (

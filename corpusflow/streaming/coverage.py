@@ -73,7 +73,7 @@ def review_coverage_by_feed(
     return coverage_by_feed(table.read(schema=ITEM_STATUS_SCHEMA))
 
 
-# Reference SQL (DuckDB) over the whole tables.
+# DuckDB SQL of the same result over the whole tables.
 STREAM_REVIEW_COVERAGE_BY_FEED_SQL = """
 WITH d AS (SELECT DISTINCT item_id, feed FROM new_articles)
 SELECT feed, count(*) AS submitted,

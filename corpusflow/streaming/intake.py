@@ -191,7 +191,7 @@ def approx_distinct_items_by_feed_day(
     return table.read(schema="event_date date, feed string, est_items bigint")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), over the whole table
+# ---------------------------------------------------------------- DuckDB SQL of the same results, over the whole table
 
 _SQL_DISTINCT_ITEMS = "d AS (SELECT DISTINCT ON (item_id) * FROM new_articles ORDER BY item_id, received_at)"
 _SQL_LAG = "((epoch_us(received_at) - epoch_us(published_at)) // 1000000)"

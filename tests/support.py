@@ -1,4 +1,4 @@
-"""Test helpers: inline article rows, and DuckDB over the Parquet tables for comparing with reference SQL."""
+"""Test helpers: inline article rows, and DuckDB over the Parquet tables for comparing with SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Cleaning operators: the reference's cases, laws on the odd tables, and DuckDB at sf0.01."""
+"""Cleaning operators: known cases, laws on the odd tables, and DuckDB at sf0.01."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from corpusflow import jobs
 from corpusflow.operators import clean, feeds
 
 
-def test_scrub_reference_cases(spark):
+def test_scrub_known_cases(spark):
     df = articles_frame(
         spark,
         [
@@ -99,6 +99,6 @@ def test_quarantine_and_passed_tables(spark, odd, scratch):
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, job, sql):
     tables_dir = f"{data_root}/{folder}"
     assert same_rows(job(spark, tables_dir), tables_dir, sql)

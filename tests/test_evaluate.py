@@ -88,6 +88,6 @@ def test_verdict_is_latest_non_null(spark):
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, job, sql):
     tables_dir = f"{data_root}/{folder}"
     assert same_rows(job(spark, tables_dir), tables_dir, sql)

@@ -58,5 +58,5 @@ def test_single_row_has_zero_deviation(spark):
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_duckdb_sql(spark, sf01, job, sql):
     assert same_rows(job(spark, sf01), sf01, sql)

@@ -29,7 +29,7 @@ def test_latest_order_wins_in_any_order(spark, scratch, compact_every):
     assert results == {((1, "c", 3), (2, "b", 1), (3, "d", 1))}
 
 
-def test_merge_reviews_in_batches_matches_reference(spark, sf01, scratch):
+def test_merge_reviews_in_batches_matches_duckdb(spark, sf01, scratch):
     news = spark.read.parquet(f"{sf01}/new_articles.parquet")
     reviews = spark.read.parquet(f"{sf01}/editor_reviews.parquet")
     halves = [reviews.where(F.col("review_id") % 2 == k) for k in (0, 1)]

@@ -1,4 +1,4 @@
-"""Profiles: the reference's cases, ties and cuts, and DuckDB at sf0.01 and on the odd tables."""
+"""Profiles: known cases, ties and cuts, and DuckDB at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
@@ -84,6 +84,6 @@ def test_share_laws(spark, sf01):
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, job, sql):
     tables_dir = f"{data_root}/{folder}"
     assert same_rows(job(spark, tables_dir), tables_dir, sql)
