@@ -73,3 +73,34 @@ def test_scoring_submissions(spark, sf01, fitted):
     agreement = {r.model: r for r in jobs.model_vs_editor_agreement(spark, sf01).collect()}
     assert agreement["deployed"]["items"] == agreement["retrained"]["items"]
     assert agreement["retrained"].accuracy >= 0.5
+
+
+def test_stopword_ablation_laws(spark, sf01):
+    rows = {r.stopwords: r for r in jobs.stopword_ablation(spark, sf01).collect()}
+    assert set(rows) == {True, False}
+    assert rows[True].test_rows == rows[False].test_rows
+    for r in rows.values():
+        assert r.accuracy >= 0.5 and r.weighted_recall == pytest.approx(r.accuracy)
+        assert 0 < r.vocab_size <= 10_000
+
+
+def test_regression_summary_and_top_coefficients(spark, sf01, fitted):
+    summary = jobs.fit_logistic_regression(spark, sf01).collect()
+    assert sorted(r.category for r in summary) == sorted(fitted.labels)
+    assert all(r.iterations is None or r.iterations <= 100 for r in summary)
+    stages = [r.kind for r in jobs.train_classifier(spark, sf01).orderBy("stage").collect()]
+    assert stages == [
+        "StringIndexerModel", "RegexTokenizer", "StopWordsRemover", "CountVectorizerModel",
+        "StandardScalerModel", "LogisticRegressionModel",
+    ]
+    top = jobs.top_coefficients_by_category(spark, sf01).collect()
+    assert all(r.coefficient > 0 and r["rank"] <= 10 for r in top)
+
+
+def test_full_run_reports_every_step(spark, sf01):
+    rows = jobs.full_analysis_run(spark, sf01).collect()
+    steps = {r.step for r in rows}
+    assert steps == {"ingest", "clean", "profile", "top_terms", "train", "evaluate", "interpret"}
+    figures = {r.name: r.value for r in rows}
+    assert figures["clean_rows"] <= figures["raw_rows"]
+    assert figures["accuracy"] >= 0.5
