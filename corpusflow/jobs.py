@@ -15,7 +15,7 @@ from corpusflow import session, tables
 from corpusflow.operators import approx, classifier, evaluate, features, feeds, profile, sampling
 from corpusflow.operators import clean as cleaning
 from corpusflow.plans import analysis, full_run, labelled
-from corpusflow.sources import exports
+from corpusflow.sources import csvfiles, exports
 from corpusflow.streaming import classify, coverage, intake
 
 # ---------------------------------------------------------------- cleaning
@@ -164,11 +164,9 @@ def build_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_category_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw up to 40 raw articles per category (seed 42) and write them as one headed CSV."""
-    from corpusflow.sources.csvfiles import write_sample
-
     src = tables.table_path(tables_dir, "articles")
     dest = session.derived_path(spark, "category_sample", src)
-    return write_sample(spark, src, dest)
+    return csvfiles.write_sample(spark, src, dest)
 
 
 def clean_sample_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ aggregate that feeds the metrics, the confusion table and the confusions.
 
 from __future__ import annotations
 
-import logging
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,6 @@ from corpusflow.operators import classifier as clf
 from corpusflow.operators import evaluate as ev
 from corpusflow.operators import profile, sampling
 
-log = logging.getLogger(__name__)
-
 
 def split_content(clean: DataFrame, *, seed: int = 42, test_percent: int = 20) -> DataFrame:
     """``(doc_id, category, content, split)`` for every clean row."""
@@ -48,8 +46,6 @@ def fitted_classifier(
 
 
 def _settings_key(s: clf.ClassifierSettings) -> str:
-    import hashlib
-
     return hashlib.sha256(repr(s).encode()).hexdigest()[:12]
 
 

@@ -10,6 +10,7 @@ from corpusflow.operators import clean, feeds
 
 
 def test_scrub_known_cases(spark):
+    # Made-up rows: an exact repeat, a row missing its summary, and labels differing only in case.
     df = articles_frame(
         spark,
         [
@@ -61,6 +62,7 @@ def test_laws_on_odd_tables(spark, odd):
 
 
 def test_validation_reasons(spark):
+    # Made-up rows with deliberately broken fields.
     df = articles_frame(
         spark,
         [(1, None, "s", "<p>!!</p>", "Sports"), (2, "t", "s", "ok", "sports"), (3, "t", None, None, None)],

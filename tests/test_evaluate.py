@@ -56,6 +56,7 @@ def test_per_class_laws(spark):
 
 
 def test_verdict_is_latest_non_null(spark):
+    # Made-up reviews of two items: changed verdicts, a later undecided review, a missing model guess.
     reviews = spark.createDataFrame(
         [
             (1, 10, "2026-03-01 00:00:00", "a", "x", "x"),

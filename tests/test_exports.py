@@ -21,6 +21,7 @@ def _exports(spark, texts):
 
 
 def test_parse_quoting_and_shapes(spark):
+    # A made-up export file with deliberately malformed records (cut short, a stray sixth field).
     text = (
         HEADER + "\r\n"
         '1,"A, b","say ""hi""","line one\nline two", sports \r\n'
@@ -41,6 +42,7 @@ def test_parse_quoting_and_shapes(spark):
 
 
 def test_repeated_index_across_files(spark):
+    # Made-up files in which one index is used twice.
     a = HEADER + "\n7,t,s,b,c\n8,t,s,b,c\n"
     b = HEADER + "\n7,t,s,b,c\n"
     flagged = sorted((r.export_id, r.doc_id, r.reasons) for r in exports.validate_export_records(_exports(spark, [a, b])).collect())
