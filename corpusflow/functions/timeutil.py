@@ -20,3 +20,8 @@ def utc_date(ts: str | Column) -> Column:
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
     return F.floor((F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / 1_000_000).cast("long")
+
+
+def later_than(start: str | Column, end: str | Column, seconds: int) -> Column:
+    """True when ``end`` is more than ``seconds`` after ``start``, compared to the microsecond."""
+    return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) > F.lit(int(seconds) * 1_000_000)

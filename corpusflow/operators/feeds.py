@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.timeutil import seconds_between
+from corpusflow.functions.timeutil import later_than, seconds_between
 
 LATE_AFTER_SECONDS = 3600
 
@@ -24,6 +24,7 @@ def feed_quality_by_feed(new_articles: DataFrame) -> DataFrame:
         F.first(F.col("summary").isNull()).alias("no_summary"),
         F.first(F.col("body").isNull()).alias("no_body"),
         F.first(lag).alias("lag"),
+        F.first(later_than("published_at", "received_at", LATE_AFTER_SECONDS)).alias("late"),
     )
     return items.groupBy("feed").agg(
         F.sum("copies").cast("long").alias("deliveries"),
@@ -31,7 +32,7 @@ def feed_quality_by_feed(new_articles: DataFrame) -> DataFrame:
         (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("redelivered"),
         F.count_if("no_summary").alias("missing_summary"),
         F.count_if("no_body").alias("missing_body"),
-        F.count_if(F.col("lag") > LATE_AFTER_SECONDS).alias("late_items"),
+        F.count_if("late").alias("late_items"),
         F.avg("lag").alias("mean_lag_seconds"),
     )
 
@@ -40,11 +41,12 @@ FEED_QUALITY_BY_FEED_SQL = f"""
 WITH d AS (
   SELECT item_id, any_value(feed) AS feed, count(*) AS copies,
          bool_or(summary IS NULL) AS no_summary, bool_or(body IS NULL) AS no_body,
-         any_value((epoch_us(received_at) - epoch_us(published_at)) // 1000000) AS lag
+         any_value((epoch_us(received_at) - epoch_us(published_at)) // 1000000) AS lag,
+         bool_or(epoch_us(received_at) - epoch_us(published_at) > {LATE_AFTER_SECONDS * 1_000_000}) AS late
   FROM new_articles GROUP BY item_id
 )
 SELECT feed, sum(copies)::BIGINT AS deliveries, count(*) AS items, (sum(copies) - count(*))::BIGINT AS redelivered,
        count(*) FILTER (WHERE no_summary) AS missing_summary, count(*) FILTER (WHERE no_body) AS missing_body,
-       count(*) FILTER (WHERE lag > {LATE_AFTER_SECONDS}) AS late_items, avg(lag) AS mean_lag_seconds
+       count(*) FILTER (WHERE late) AS late_items, avg(lag) AS mean_lag_seconds
 FROM d GROUP BY feed
 """

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpusflow.functions.text import clean_body
-from corpusflow.functions.timeutil import seconds_between, utc_date
+from corpusflow.functions.timeutil import later_than, seconds_between, utc_date
 from corpusflow.sources.keyed_table import KeyedTable
 
 LATE_AFTER_SECONDS = 3600
@@ -119,7 +119,7 @@ def _run_upserts(df: DataFrame, table: KeyedTable, checkpoint: str) -> None:
 
 def hourly_intake(stream: DataFrame) -> DataFrame:
     """Per event-time clock hour and feed: distinct items and those more than an hour late."""
-    late = seconds_between("published_at", "received_at") > LATE_AFTER_SECONDS
+    late = later_than("published_at", "received_at", LATE_AFTER_SECONDS)
     return (
         distinct_submissions(stream)
         .groupBy(F.window("published_at", "1 hour").alias("w"), "feed")
@@ -144,11 +144,16 @@ def daily_late_arrivals(stream: DataFrame) -> DataFrame:
     lag = seconds_between("published_at", "received_at")
     return (
         distinct_submissions(stream)
-        .select(utc_date("received_at").alias("arrival_date"), "feed", lag.alias("lag"))
+        .select(
+            utc_date("received_at").alias("arrival_date"),
+            "feed",
+            lag.alias("lag"),
+            later_than("published_at", "received_at", LATE_AFTER_SECONDS).alias("late"),
+        )
         .groupBy("arrival_date", "feed")
         .agg(
             F.count(F.lit(1)).alias("items"),
-            F.count_if(F.col("lag") > LATE_AFTER_SECONDS).alias("late_items"),
+            F.count_if("late").alias("late_items"),
             F.max("lag").alias("max_lag_seconds"),
             F.avg("lag").alias("mean_lag_seconds"),
         )
@@ -195,6 +200,7 @@ def approx_distinct_items_by_feed_day(
 
 _SQL_DISTINCT_ITEMS = "d AS (SELECT DISTINCT ON (item_id) * FROM new_articles ORDER BY item_id, received_at)"
 _SQL_LAG = "((epoch_us(received_at) - epoch_us(published_at)) // 1000000)"
+_SQL_LATE = f"(epoch_us(received_at) - epoch_us(published_at)) > {LATE_AFTER_SECONDS * 1_000_000}"
 
 STREAM_LAND_NEW_ARTICLES_SQL = f"""
 WITH {_SQL_DISTINCT_ITEMS}
@@ -207,14 +213,14 @@ FROM d
 STREAM_INTAKE_COUNTS_HOURLY_SQL = f"""
 WITH {_SQL_DISTINCT_ITEMS}
 SELECT date_trunc('hour', published_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start, feed, count(*) AS items,
-       count(*) FILTER (WHERE {_SQL_LAG} > {LATE_AFTER_SECONDS}) AS late_items
+       count(*) FILTER (WHERE {_SQL_LATE}) AS late_items
 FROM d GROUP BY 1, 2
 """
 
 STREAM_LATE_ARRIVALS_DAILY_SQL = f"""
 WITH {_SQL_DISTINCT_ITEMS}
 SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date, feed, count(*) AS items,
-       count(*) FILTER (WHERE {_SQL_LAG} > {LATE_AFTER_SECONDS}) AS late_items,
+       count(*) FILTER (WHERE {_SQL_LATE}) AS late_items,
        max({_SQL_LAG})::BIGINT AS max_lag_seconds, avg({_SQL_LAG}) AS mean_lag_seconds
 FROM d GROUP BY 1, 2
 """
