@@ -83,6 +83,11 @@ def cross_category_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cross_category_articles(tables.clean_corpus(spark, tables_dir))
 
 
+def near_duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean articles whose bodies differ only in whitespace runs."""
+    return cleaning.near_duplicate_articles(tables.clean_corpus(spark, tables_dir))
+
+
 def category_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw category labels that differ from a valid name only by case or edge spaces, with row counts."""
     return cleaning.category_label_variants(tables.read_table(spark, tables_dir, "articles"))

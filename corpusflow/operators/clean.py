@@ -351,3 +351,39 @@ WHERE category IS NOT NULL AND category NOT IN ({_CATEGORY_LIST_SQL})
   AND lower(trim(category)) IN ({_CATEGORY_LIST_SQL})
 GROUP BY category
 """
+
+
+def near_duplicate_articles(clean: DataFrame, *, id_col: str = ID_COLUMN) -> DataFrame:
+    """Groups of clean articles whose bodies are equal once whitespace runs collapse to one space and edges trim.
+
+    Exact de-duplication keeps such bodies apart, and they can straddle a
+    train-test split. One row per group with at least two distinct raw bodies:
+    smallest id, articles, distinct bodies (``variants``) and sorted categories.
+    Groups by a fingerprint of the normalised body, so only keys cross the
+    shuffle; the category set is bounded by the label set.
+    """
+    normalised = F.trim(F.regexp_replace("body", r"[ \t\n\x0B\f\r]+", " "))
+    keyed = clean.select(
+        id_col,
+        "category",
+        text_fingerprint(normalised).alias("norm_fp"),
+        text_fingerprint("body").alias("body_fp"),
+    )
+    groups = keyed.groupBy("norm_fp").agg(
+        F.min(id_col).alias("first_doc_id"),
+        F.count(F.lit(1)).alias("articles"),
+        F.count_distinct("body_fp").alias("variants"),
+        F.array_sort(F.collect_set("category")).alias("categories"),
+    )
+    return groups.where(F.col("variants") >= 2).select("first_doc_id", "articles", "variants", "categories")
+
+
+NEAR_DUPLICATE_ARTICLES_SQL = with_clean_corpus(
+    """
+WITH n AS (SELECT doc_id, category, body,
+                  trim(regexp_replace(body, '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')) AS norm FROM clean_corpus)
+SELECT min(doc_id) AS first_doc_id, count(*) AS articles, count(DISTINCT body) AS variants,
+       list_sort(list(DISTINCT category)) AS categories
+FROM n GROUP BY norm HAVING count(DISTINCT body) >= 2
+"""
+)

@@ -96,6 +96,7 @@ def test_quarantine_and_passed_tables(spark, odd, scratch):
         (jobs.validate_article_records, clean.VALIDATE_ARTICLE_RECORDS_SQL),
         (jobs.cross_category_articles, clean.CROSS_CATEGORY_ARTICLES_SQL),
         (jobs.category_label_variants, clean.CATEGORY_LABEL_VARIANTS_SQL),
+        (jobs.near_duplicate_articles, clean.NEAR_DUPLICATE_ARTICLES_SQL),
         (jobs.feed_quality_by_feed, feeds.FEED_QUALITY_BY_FEED_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
