@@ -308,6 +308,11 @@ def predict_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.predict_category(spark, tables_dir)
 
 
+def misclassified_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out articles the classifier gets wrong, for error analysis."""
+    return analysis.misclassified_examples(spark, tables_dir)
+
+
 def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each class's regression coefficient for each vocabulary term."""
     return classifier.coefficients(spark, analysis.fitted_classifier(spark, tables_dir))

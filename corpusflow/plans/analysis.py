@@ -135,6 +135,19 @@ def predict_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def misclassified_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out rows the classifier gets wrong, with the predicted class, its probability and the runner-up."""
+    fitted = fitted_classifier(spark, tables_dir)
+    scored = scored_test_rows(spark, tables_dir, fitted)
+    return scored.where(F.col("predicted_category") != F.col("category")).select(
+        "doc_id",
+        "category",
+        "predicted_category",
+        "probability",
+        clf.runner_up("probabilities", fitted.labels).alias("runner_up"),
+    )
+
+
 def submission_content(new_articles: DataFrame) -> DataFrame:
     """One row per distinct submission with ``content`` = summary and cleaned body (null parts skipped).
 

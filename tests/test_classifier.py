@@ -36,6 +36,12 @@ def test_probabilities_and_accuracy(spark, sf01, fitted):
     assert acc >= 0.5 and acc > base
 
 
+def test_misclassified_are_the_wrong_predictions(spark, sf01):
+    wrong = {r.doc_id for r in jobs.misclassified_examples(spark, sf01).collect()}
+    preds = jobs.predict_category(spark, sf01).collect()
+    assert wrong == {r.doc_id for r in preds if r.predicted_category != r.category}
+
+
 def test_train_evaluate_interpret_row(spark, sf01):
     row = jobs.train_evaluate_interpret(spark, sf01).first()
     assert row.weighted_recall == pytest.approx(row.accuracy)
