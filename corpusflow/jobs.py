@@ -114,6 +114,28 @@ def category_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql("SELECT * FROM category_overview")
 
 
+def count_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles per category of the clean corpus, largest first."""
+    return profile.count_by_category(tables.clean_corpus(spark, tables_dir))
+
+
+def length_stats_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest, shortest and mean cleaned body length per category, longest mean first."""
+    return profile.length_stats_by_category(tables.clean_corpus(spark, tables_dir))
+
+
+def sorted_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The categories of the per-category report, in ascending order, queried through its SQL view."""
+    category_overview(spark, tables_dir)
+    return spark.sql("SELECT category FROM category_overview ORDER BY category")
+
+
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and category of the three clean rows with the smallest ids, queried through the SQL view."""
+    _clean_view(spark, tables_dir)
+    return spark.sql("SELECT doc_id, title, category FROM clean_corpus ORDER BY doc_id LIMIT 3")
+
+
 def word_count_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per article by category."""
     return profile.word_count_stats(tables.clean_corpus(spark, tables_dir))
@@ -174,6 +196,26 @@ def build_category_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csvfiles.write_sample(spark, src, dest)
 
 
+def sample_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per category in the drawn sample, by category name."""
+    return sampling.sample_balance(sampling.stratified_sample(tables.read_table(spark, tables_dir, "articles")))
+
+
+def csv_multiline_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the drawn sample as headed CSV and read it back with the multi-line CSV reader."""
+    build_category_sample(spark, tables_dir)
+    dest = session.derived_path(spark, "category_sample", tables.table_path(tables_dir, "articles"))
+    return csvfiles.read_articles_csv(spark, f"{dest}/csv")
+
+
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean corpus as headed CSV (sorted by category, one file per task) and read it back."""
+    src = tables.table_path(tables_dir, "articles")
+    dest = session.derived_path(spark, "clean_corpus_csv", src)
+    csvfiles.write_articles_csv(tables.clean_corpus(spark, tables_dir), dest)
+    return csvfiles.read_articles_csv(spark, dest)
+
+
 def clean_sample_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per category drawn into the sample and left after cleaning the sample alone."""
     raw = tables.read_table(spark, tables_dir, "articles")
@@ -251,6 +293,11 @@ def _train_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.select("doc_id", "category", "split", features.model_tokens("content").alias("filtered"))
 
 
+def label_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class index and category name of every class of the fitted classifier, in index order."""
+    return classifier.label_table(spark, analysis.fitted_classifier(spark, tables_dir)).orderBy("label")
+
+
 def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class index of each training category, most frequent first."""
     split = analysis.split_content(tables.clean_corpus(spark, tables_dir))

@@ -387,3 +387,11 @@ SELECT min(doc_id) AS first_doc_id, count(*) AS articles, count(DISTINCT body) A
 FROM n GROUP BY norm HAVING count(DISTINCT body) >= 2
 """
 )
+
+
+# The clean corpus as the CSV reader reads it back: ids dropped, empty strings (bodies that clean to
+# nothing) read as null.
+CSV_SINK_SQL = with_clean_corpus(
+    "SELECT nullif(title, '') AS title, nullif(summary, '') AS summary, nullif(body, '') AS body, "
+    "nullif(category, '') AS category FROM clean_corpus"
+)

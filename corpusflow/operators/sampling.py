@@ -72,6 +72,12 @@ def clean_sample_balance(sample: DataFrame, clean_sample: DataFrame, *, category
     )
 
 
+SAMPLE_BALANCE_SQL = (
+    "WITH s AS ("
+    + BUILD_CATEGORY_SAMPLE_SQL.strip()
+    + ")\nSELECT category, count(*) AS rows FROM s GROUP BY category ORDER BY category"
+)
+
 CLEAN_SAMPLE_BALANCE_SQL = (
     "WITH s AS ("
     + BUILD_CATEGORY_SAMPLE_SQL.strip()

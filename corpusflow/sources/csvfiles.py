@@ -47,20 +47,18 @@ def read_articles_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(c).alias(CSV_TO_ARTICLE[c]) for c in CSV_TO_ARTICLE if c in df.columns])
 
 
-def write_articles_csv(df: DataFrame, path: str, *, sort_col: str = "category") -> None:
-    """Write article rows as one headed CSV without the index column, sorted by ``sort_col``; overwrites.
+def write_articles_csv(df: DataFrame, path: str, *, sort_col: str = "category", single_file: bool = False) -> None:
+    """Write article rows as headed CSV without the index column, sorted by ``sort_col``; overwrites.
 
-    Meant for bounded outputs such as samples: the rows are gathered into one
-    file on purpose.
+    The sort is a range-partitioned sort, so the part files are in order.
+    ``single_file`` gathers the rows into one file and is meant for bounded
+    outputs such as samples only.
     """
     out = df.select(*[F.col(c).alias(ARTICLE_TO_CSV[c]) for c in ("title", "summary", "body", "category")])
-    (
-        out.orderBy(ARTICLE_TO_CSV[sort_col], *[F.col(c) for c in out.columns])
-        .coalesce(1)
-        .write.mode("overwrite")
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"})
-        .csv(path)
-    )
+    ordered = out.orderBy(ARTICLE_TO_CSV[sort_col], *[F.col(c) for c in out.columns])
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}).csv(path)
 
 
 def write_sample(
@@ -77,7 +75,14 @@ def write_sample(
     sample = session.materialize(
         sampling.stratified_sample(spark.read.parquet(src), n=n, seed=seed), f"{dest}/rows"
     )
-    write_articles_csv(sample, f"{dest}/csv")
+    write_articles_csv(sample, f"{dest}/csv", single_file=True)
     for row in sampling.sample_balance(sample).collect():
         log.info("sample %s: %d rows", row["category"], row["rows"])
     return sample
+
+
+# DuckDB SQL of the rows the CSV round trip reads back: the drawn sample without ids, where an empty
+# string comes back as null (the reader reads every empty field as missing).
+SQL_READ_BACK = "nullif(title, '') AS title, nullif(summary, '') AS summary, nullif(body, '') AS body, nullif(category, '') AS category"
+
+CSV_MULTILINE_SCAN_SQL = "WITH s AS (" + sampling.BUILD_CATEGORY_SAMPLE_SQL.strip() + f")\nSELECT {SQL_READ_BACK} FROM s"

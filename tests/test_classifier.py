@@ -36,6 +36,13 @@ def test_probabilities_and_accuracy(spark, sf01, fitted):
     assert acc >= 0.5 and acc > base
 
 
+def test_label_names_follow_index_order(spark, sf01, fitted):
+    rows = jobs.label_names(spark, sf01).collect()
+    assert [r.category for r in rows] == fitted.labels
+    index = {r.category: r.label for r in jobs.index_labels(spark, sf01).collect()}
+    assert {r.category: r.label for r in rows} == index
+
+
 def test_misclassified_are_the_wrong_predictions(spark, sf01):
     wrong = {r.doc_id for r in jobs.misclassified_examples(spark, sf01).collect()}
     preds = jobs.predict_category(spark, sf01).collect()

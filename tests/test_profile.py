@@ -80,6 +80,10 @@ def test_share_laws(spark, sf01):
         (jobs.tokenize, profile.TOKENIZE_SQL),
         (jobs.remove_stopwords, profile.REMOVE_STOPWORDS_SQL),
         (jobs.build_content, profile.BUILD_CONTENT_SQL),
+        (jobs.count_by_category, profile.COUNT_BY_CATEGORY_SQL),
+        (jobs.length_stats_by_category, profile.LENGTH_STATS_BY_CATEGORY_SQL),
+        (jobs.sorted_categories, profile.SORTED_CATEGORIES_SQL),
+        (jobs.preview_rows, profile.PREVIEW_ROWS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

@@ -7,7 +7,7 @@ from support import articles_frame, same_rows
 from pyspark.sql import functions as F
 
 from corpusflow import jobs, tables
-from corpusflow.operators import sampling
+from corpusflow.operators import clean, sampling
 from corpusflow.sources import csvfiles
 
 
@@ -64,6 +64,9 @@ def test_sample_missing_source(spark, scratch):
         (jobs.leak_free_split, sampling.LEAK_FREE_SPLIT_SQL),
         (jobs.split_balance, sampling.SPLIT_BALANCE_SQL),
         (jobs.split_leakage_report, sampling.SPLIT_LEAKAGE_REPORT_SQL),
+        (jobs.sample_balance, sampling.SAMPLE_BALANCE_SQL),
+        (jobs.csv_multiline_scan, csvfiles.CSV_MULTILINE_SCAN_SQL),
+        (jobs.csv_sink, clean.CSV_SINK_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
