@@ -9,9 +9,10 @@ over the same files changes nothing.
 Redeliveries are exact copies of an earlier row under the same ``item_id``.
 They are dropped by a streaming ``dropDuplicates`` on ``item_id``, whose state
 (one key per item ever seen) lives in the checkpoint and therefore spans
-micro-batches and restarts. No watermark bounds it, because a redelivery or a
-late row may come any time later and none may be lost; on a cluster, use the
-RocksDB state store provider for this state.
+micro-batches and restarts. By default no watermark bounds it, because a
+redelivery or a late row may come any time later and none may be lost; a
+known redelivery horizon can bound it (see :func:`distinct_submissions`). On
+a cluster, use the RocksDB state store provider for this state.
 
 Sinks are exactly-once: appends go to Spark's file sink (its metadata log
 records each committed batch), and per-window results go to a
