@@ -8,7 +8,6 @@ reads that setting; callers (and tests) set it.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +38,23 @@ def run_folder(spark: SparkSession) -> str:
     return f"{storage_root(spark)}/corpusflow/{app}"
 
 
-def source_key(*paths: str) -> str:
+def _fs_signature(spark: SparkSession, path: str) -> str:
+    """Total size and file count under ``path`` and its own modification time, through Hadoop's file system.
+
+    One content-summary call (a single name-node request on HDFS) rather than
+    a listing of every file.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return "missing"
+    summary = fs.getContentSummary(p)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}"
+
+
+def source_key(spark: SparkSession, *paths: str) -> str:
     """A short stable key for a set of input paths, including their size and modification time.
 
     Outputs derived from inputs are stored under this key, so a changed input
@@ -48,17 +63,13 @@ def source_key(*paths: str) -> str:
     h = hashlib.sha256()
     for p in paths:
         h.update(p.encode())
-        try:
-            st = os.stat(p.removeprefix("file:"))
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
-            pass
+        h.update(_fs_signature(spark, p).encode())
     return h.hexdigest()[:16]
 
 
 def derived_path(spark: SparkSession, name: str, *sources: str) -> str:
     """Location of the derived table ``name`` built from ``sources`` in this application."""
-    return f"{run_folder(spark)}/{name}/{source_key(*sources)}"
+    return f"{run_folder(spark)}/{name}/{source_key(spark, *sources)}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
