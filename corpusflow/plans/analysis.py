@@ -91,12 +91,26 @@ def evaluate_fit(spark: SparkSession, tables_dir: str, fitted: clf.FittedClassif
     )
 
 
+def keep_interpretation(
+    spark: SparkSession, tables_dir: str, fitted: clf.FittedClassifier, result: Evaluation
+) -> str:
+    """Write the fit's confusion cells, label names and term importance next to its model; returns the folder."""
+    base = session.derived_path(
+        spark, f"interpretation/{_settings_key(fitted.settings)}", tables.table_path(tables_dir, "articles")
+    )
+    result.confusion().write.mode("overwrite").parquet(f"{base}/confusion_matrix")
+    result.labels.write.mode("overwrite").parquet(f"{base}/label_names")
+    result.importance.write.mode("overwrite").parquet(f"{base}/token_importance")
+    return base
+
+
 def train_evaluate_interpret(
     spark: SparkSession, tables_dir: str, settings: clf.ClassifierSettings = clf.ClassifierSettings()
 ) -> DataFrame:
     """One row: training rows, scored test rows, classes, vocabulary size and the four test scores."""
     fitted = fitted_classifier(spark, tables_dir, settings)
     result = evaluate_fit(spark, tables_dir, fitted)
+    keep_interpretation(spark, tables_dir, fitted, result)
     return result.metrics.select(
         F.lit(fitted.train_rows).cast("long").alias("train_rows"),
         F.col("pairs").alias("test_rows"),

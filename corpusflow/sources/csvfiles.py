@@ -68,7 +68,7 @@ def write_sample(
 
     Fails with ``FileNotFoundError`` (writing nothing) when ``src`` is missing.
     The drawn rows are kept as Parquet at ``dest/rows`` and returned; the CSV
-    is ``dest/csv``; rows per category are logged.
+    is ``dest/csv``; rows per category are logged and written to ``dest/balance``.
     """
     if not session.path_exists(spark, src):
         raise FileNotFoundError(f"article table not found: {src}")
@@ -76,7 +76,8 @@ def write_sample(
         sampling.stratified_sample(spark.read.parquet(src), n=n, seed=seed), f"{dest}/rows"
     )
     write_articles_csv(sample, f"{dest}/csv", single_file=True)
-    for row in sampling.sample_balance(sample).collect():
+    balance = session.materialize(sampling.sample_balance(sample), f"{dest}/balance")
+    for row in balance.collect():
         log.info("sample %s: %d rows", row["category"], row["rows"])
     return sample
 

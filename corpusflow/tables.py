@@ -48,10 +48,16 @@ def clean_corpus(spark: SparkSession, tables_dir: str, *, force: bool = False) -
 
 
 def land_clean_corpus(spark: SparkSession, tables_dir: str, target: str, *, force: bool = False) -> DataFrame:
-    """Clean ``articles`` into ``target`` (skipped when it exists unless forced) and log raw and clean counts."""
+    """Clean ``articles`` into ``target`` (skipped when it exists unless forced); report raw and clean counts.
+
+    The counts are logged and written as a one-row table at ``<target>_counts``.
+    """
     src = table_path(tables_dir, "articles")
     clean = land_once(spark, lambda: scrub(spark.read.parquet(src)), target, force=force)
     raw_rows = spark.read.parquet(src).count()
     clean_rows = clean.count()
     log.info("clean corpus at %s: %d raw rows, %d clean rows", target, raw_rows, clean_rows)
+    spark.createDataFrame([(raw_rows, clean_rows)], "raw_rows bigint, clean_rows bigint").write.mode(
+        "overwrite"
+    ).parquet(f"{target.rstrip('/')}_counts")
     return clean
