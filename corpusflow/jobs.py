@@ -400,6 +400,18 @@ def ingest_article_exports(spark: SparkSession, tables_dir: str, *, force: bool
     return exports.land_exports(spark, spark.read.parquet(src), target, force=force)
 
 
+def table_ingest(spark: SparkSession, tables_dir: str, *, force: bool = False) -> DataFrame:
+    """Land the parsed export records as the catalog table ``landed_articles`` without their index column.
+
+    The table is kept as it is when it already exists, unless forced.
+    """
+    src = tables.table_path(tables_dir, "article_exports")
+    location = session.derived_path(spark, "named_tables/landed_articles", src)
+    name = "landed_articles_" + location.rstrip("/").rsplit("/", 1)[-1]
+    parsed = exports.parse_exports(spark.read.parquet(src))
+    return exports.land_named_table(spark, parsed, name, location, force=force, drop=("doc_id",))
+
+
 def ingest_exports_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land export files not landed before, as one atomic batch per run."""
     src = tables.table_path(tables_dir, "article_exports")

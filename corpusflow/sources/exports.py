@@ -169,3 +169,17 @@ def ingest_new_exports(spark: SparkSession, exports: DataFrame, target: str) ->
     parse_exports(todo).write.mode("overwrite").parquet(f"{target}/data/batch={batch}")
     ids.withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(f"{target}/_ledger/batch={batch}")
     return read_ingested(spark, target)
+
+
+def land_named_table(
+    spark: SparkSession, df: DataFrame, name: str, location: str, *, force: bool = False, drop: tuple[str, ...] = ()
+) -> DataFrame:
+    """Save ``df`` (without the ``drop`` columns) as the catalog table ``name`` stored at ``location``.
+
+    When the table already exists it is left unchanged unless ``force`` is set.
+    The data lives at ``location`` (a shared folder), not in a local warehouse.
+    """
+    exists = spark.catalog.tableExists(name)
+    if force or not exists:
+        df.drop(*drop).write.mode("overwrite").option("path", location).format("parquet").saveAsTable(name)
+    return spark.table(name)

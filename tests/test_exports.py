@@ -105,3 +105,17 @@ def test_every_record_is_landed(spark, data_root, folder):
     lines = raw.select(F.size(F.split("csv_text", "\n")).alias("n")).agg(F.sum("n")).first()[0]
     assert 0 < landed.count() < lines
     assert flagged.where("fields = 5 AND NOT array_contains(reasons, 'repeated')").count() == 0
+
+
+def test_named_table_skips_unless_forced(spark, sf01, scratch):
+    raw = spark.read.parquet(f"{sf01}/article_exports.parquet")
+    parsed = exports.parse_exports(raw)
+    name = "landed_articles_test_" + os.path.basename(scratch).replace("-", "_")
+    first = exports.land_named_table(spark, parsed, name, f"{scratch}/named", drop=("doc_id",))
+    assert "doc_id" not in first.columns
+    want = sorted(map(tuple, parsed.drop("doc_id").collect()), key=repr)
+    assert sorted(map(tuple, first.collect()), key=repr) == want
+    exports.land_named_table(spark, parsed.limit(1), name, f"{scratch}/named", drop=("doc_id",))
+    assert spark.table(name).count() == len(want)
+    exports.land_named_table(spark, parsed.limit(1), name, f"{scratch}/named", drop=("doc_id",), force=True)
+    assert spark.table(name).count() == 1
