@@ -72,9 +72,7 @@ def validate_article_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine failing raw rows with their reasons; passing rows are written apart for cleaning."""
     src = tables.table_path(tables_dir, "articles")
     base = session.derived_path(spark, "validate_article_records", src)
-    quarantine, _passed = cleaning.split_valid_records(
-        spark.read.parquet(src), f"{base}/quarantine", f"{base}/passed"
-    )
+    quarantine, _passed = cleaning.split_valid_records(spark.read.parquet(src), base)
     return quarantine
 
 

@@ -261,23 +261,24 @@ def validate_article_records(raw: DataFrame, *, categories: Sequence[str] = CATE
 
 
 def split_valid_records(
-    raw: DataFrame, quarantine_path: str, passed_path: str, *, categories: Sequence[str] = CATEGORIES
+    raw: DataFrame, target: str, *, categories: Sequence[str] = CATEGORIES
 ) -> tuple[DataFrame, DataFrame]:
-    """Write failing rows (with reasons) to ``quarantine_path`` and the rest to ``passed_path``.
+    """Check every row once and write failing and passing rows apart in a single pass.
 
-    The checks run once: the tagged rows are written to the quarantine and the
-    passing rows are read back from the same tagged write, split by a filter.
+    The tagged rows are written partitioned by ``quarantined``:
+    ``<target>/quarantined=true`` holds failing rows with their reasons,
+    ``<target>/quarantined=false`` the rows left for cleaning. Returns both as
+    DataFrames: ``(doc_id, category, reasons)`` and the raw columns.
     """
     spark = raw.sparkSession
-    tagged = article_reasons(raw, categories=categories)
-    tagged_path = quarantine_path.rstrip("/") + "_tagged"
-    tagged.write.mode("overwrite").parquet(tagged_path)
-    tagged = spark.read.parquet(tagged_path)
-    tagged.where(F.size("reasons") > 0).select(ID_COLUMN, "category", "reasons").write.mode("overwrite").parquet(
-        quarantine_path
-    )
-    tagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(passed_path)
-    return spark.read.parquet(quarantine_path), spark.read.parquet(passed_path)
+    tagged = article_reasons(raw, categories=categories).withColumn("quarantined", F.size("reasons") > 0)
+    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(target)
+    landed = spark.read.parquet(target)
+    # Partition discovery may read the flag back as text; compare it as text.
+    flag = F.col("quarantined").cast("string") == F.lit("true")
+    quarantine = landed.where(flag).select(ID_COLUMN, "category", "reasons")
+    passed = landed.where(~flag).select(*raw.columns)
+    return quarantine, passed
 
 
 _CATEGORY_LIST_SQL = ", ".join(f"'{c}'" for c in CATEGORIES)

@@ -76,9 +76,10 @@ def test_validation_reasons(spark):
 
 def test_quarantine_and_passed_tables(spark, odd, scratch):
     raw = spark.read.parquet(f"{odd}/articles.parquet")
-    bad, good = clean.split_valid_records(raw, f"{scratch}/q", f"{scratch}/p")
+    bad, good = clean.split_valid_records(raw, f"{scratch}/checked")
     assert bad.count() + good.count() == raw.count()
     assert good.columns == raw.columns
+    assert sorted(r.doc_id for r in bad.collect()) == sorted(r.doc_id for r in clean.validate_article_records(raw).collect())
 
 
 @pytest.mark.parametrize(
