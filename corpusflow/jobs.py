@@ -413,7 +413,7 @@ def table_ingest(spark: SparkSession, tables_dir: str, *, force: bool = False) -
 def ingest_exports_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land export files not landed before, as one atomic batch per run."""
     src = tables.table_path(tables_dir, "article_exports")
-    target = session.derived_path(spark, "ingested_exports", src)
+    target = session.resumable_path(spark, "ingested_exports", src)
     return exports.ingest_new_exports(spark, spark.read.parquet(src), target)
 
 
@@ -467,7 +467,7 @@ def full_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_paths(spark: SparkSession, name: str, *sources: str) -> tuple[str, str]:
-    base = session.derived_path(spark, f"streams/{name}", *sources)
+    base = session.resumable_path(spark, f"streams/{name}", *sources)
     return f"{base}/table", f"{base}/checkpoint"
 
 
@@ -511,9 +511,8 @@ def stream_review_coverage_by_feed(spark: SparkSession, tables_dir: str) -> Data
 def stream_classify_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify submissions as they arrive with the saved classifier."""
     fitted = analysis.fitted_classifier(spark, tables_dir)
-    target, checkpoint = _stream_paths(
-        spark, "classify", tables.table_path(tables_dir, "new_articles"), tables.table_path(tables_dir, "articles")
-    )
+    # Keyed by the saved model too, so a refitted model starts its own prediction table.
+    target, checkpoint = _stream_paths(spark, "classify", tables.table_path(tables_dir, "new_articles"), fitted.extras["saved"])
     return classify.classify_submissions(
         spark, tables_dir, fitted.extras["saved"], fitted.labels, target, checkpoint, pattern="new_articles.parquet"
     )

@@ -72,6 +72,16 @@ def derived_path(spark: SparkSession, name: str, *sources: str) -> str:
     return f"{run_folder(spark)}/{name}/{source_key(spark, *sources)}"
 
 
+def resumable_path(spark: SparkSession, name: str, *sources: str) -> str:
+    """Location of state that must survive changes to ``sources`` (stream checkpoints, incremental targets).
+
+    Keyed by the source paths only, so a rerun after new data arrives finds
+    the same checkpoint or ledger and resumes instead of starting over.
+    """
+    key = hashlib.sha256("\n".join(sources).encode()).hexdigest()[:16]
+    return f"{run_folder(spark)}/{name}/{key}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop's file system so remote stores work."""
     jvm = spark.sparkContext._jvm
