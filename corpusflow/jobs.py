@@ -286,11 +286,6 @@ def review_verdict_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- classifier
 
 
-def _train_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = analysis.split_content(tables.clean_corpus(spark, tables_dir))
-    return split.select("doc_id", "category", "split", features.model_tokens("content").alias("filtered"))
-
-
 def label_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class index and category name of every class of the fitted classifier, in index order."""
     return classifier.label_table(spark, analysis.fitted_classifier(spark, tables_dir)).orderBy("label")
@@ -302,29 +297,23 @@ def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.index_labels(split.where("split = 'train'"))
 
 
-def _vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    src = tables.table_path(tables_dir, "articles")
-    return tables.land_once(
-        spark,
-        lambda: features.fit_vocabulary(_train_docs(spark, tables_dir).where("split = 'train'")),
-        session.derived_path(spark, "vocabulary", src),
-    )
-
-
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 10,000 most frequent training terms after stop-word removal (landed once, reused by the counts)."""
-    return _vocabulary(spark, tables_dir)
+    """The 10,000 most frequent training terms after stop-word removal (landed once, shared with the fit)."""
+    return analysis.landed_vocabulary(spark, tables_dir)
 
 
 def count_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw vocabulary term counts of every clean row, in long form."""
-    return features.count_vectorize(_train_docs(spark, tables_dir), _vocabulary(spark, tables_dir))
+    settings = classifier.ClassifierSettings()
+    docs = analysis.training_tokens(spark, tables_dir, settings)
+    return features.count_vectorize(docs, analysis.landed_vocabulary(spark, tables_dir, settings))
 
 
 def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training standard deviation of each vocabulary term's count."""
-    docs = _train_docs(spark, tables_dir).where("split = 'train'")
-    vocab = _vocabulary(spark, tables_dir)
+    settings = classifier.ClassifierSettings()
+    docs = analysis.training_tokens(spark, tables_dir, settings).where("split = 'train'")
+    vocab = analysis.landed_vocabulary(spark, tables_dir, settings)
     return features.term_deviations(features.count_vectorize(docs, vocab), vocab, docs.count())
 
 

@@ -100,17 +100,24 @@ def build_pipeline(labels: list[str], vocabulary: list[str], settings: Classifie
     return Pipeline(stages=[indexer, tokenizer, remover, vectorizer, scaler, regression])
 
 
-def fit_classifier(train: DataFrame, settings: ClassifierSettings = ClassifierSettings()) -> FittedClassifier:
-    """Fit the pipeline on ``train`` (columns ``doc_id``, label and content)."""
+def fit_classifier(
+    train: DataFrame, settings: ClassifierSettings = ClassifierSettings(), vocabulary: DataFrame | None = None
+) -> FittedClassifier:
+    """Fit the pipeline on ``train`` (columns ``doc_id``, label and content).
+
+    ``vocabulary`` (``token, index``) may be passed when it was already
+    computed from the same training rows by :func:`features.fit_vocabulary`.
+    """
     s = settings
     data = train.select("doc_id", s.label_col, s.content_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         label_rows = features.index_labels(data, category_col=s.label_col).orderBy("label").collect()
         labels = [r[s.label_col] for r in label_rows]
         train_rows = int(sum(r["train_rows"] for r in label_rows))
-        docs = data.select("doc_id", features.model_tokens(s.content_col, s.stop_words()).alias("filtered"))
-        vocab_rows = features.fit_vocabulary(docs, vocab_size=s.vocab_size).orderBy("index").select("token").collect()
-        vocabulary = [r["token"] for r in vocab_rows]
+        if vocabulary is None:
+            docs = data.select("doc_id", features.model_tokens(s.content_col, s.stop_words()).alias("filtered"))
+            vocabulary = features.fit_vocabulary(docs, vocab_size=s.vocab_size)
+        vocabulary = [r["token"] for r in vocabulary.orderBy("index").select("token").collect()]
         model = build_pipeline(labels, vocabulary, s).fit(data)
     finally:
         data.unpersist()
@@ -121,12 +128,15 @@ _FIT_CACHE: dict[tuple, FittedClassifier] = {}
 _FIT_LOCK = threading.Lock()
 
 
-def cached_fit(key: tuple, train_builder, settings: ClassifierSettings = ClassifierSettings()) -> FittedClassifier:
+def cached_fit(
+    key: tuple, train_builder, settings: ClassifierSettings = ClassifierSettings(), vocabulary_builder=None
+) -> FittedClassifier:
     """Fit once per ``key`` (which must identify the training data) and settings within this process."""
     full_key = (key, settings)
     with _FIT_LOCK:
         if full_key not in _FIT_CACHE:
-            _FIT_CACHE[full_key] = fit_classifier(train_builder(), settings)
+            vocab = vocabulary_builder() if vocabulary_builder is not None else None
+            _FIT_CACHE[full_key] = fit_classifier(train_builder(), settings, vocab)
         return _FIT_CACHE[full_key]
 
 

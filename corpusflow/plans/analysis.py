@@ -19,7 +19,7 @@ from corpusflow import session, tables
 from corpusflow.functions.text import clean_body, join_content
 from corpusflow.operators import classifier as clf
 from corpusflow.operators import evaluate as ev
-from corpusflow.operators import profile, sampling
+from corpusflow.operators import features, profile, sampling
 
 
 def split_content(clean: DataFrame, *, seed: int = 42, test_percent: int = 20) -> DataFrame:
@@ -27,6 +27,29 @@ def split_content(clean: DataFrame, *, seed: int = 42, test_percent: int = 20) -
     return sampling.train_test_split(profile.build_content(clean), seed=seed, test_percent=test_percent)
 
 
+def training_tokens(spark: SparkSession, tables_dir: str, settings: clf.ClassifierSettings) -> DataFrame:
+    """``(doc_id, category, split, filtered)``: the classifier's tokens of every clean row."""
+    split = split_content(tables.clean_corpus(spark, tables_dir))
+    return split.select(
+        "doc_id", "category", "split", features.model_tokens("content", settings.stop_words()).alias("filtered")
+    )
+
+
+def landed_vocabulary(
+    spark: SparkSession, tables_dir: str, settings: clf.ClassifierSettings = clf.ClassifierSettings()
+) -> DataFrame:
+    """The vocabulary of the training rows for ``settings``, landed once and shared by the fit and the reports."""
+    src = tables.table_path(tables_dir, "articles")
+    path = session.derived_path(spark, f"vocabulary/{_settings_key(settings)}", src)
+    return tables.land_once(
+        spark,
+        lambda: features.fit_vocabulary(
+            training_tokens(spark, tables_dir, settings).where(F.col("split") == "train"), vocab_size=settings.vocab_size
+        ),
+        path,
+    )
+
+
 def fitted_classifier(
     spark: SparkSession, tables_dir: str, settings: clf.ClassifierSettings = clf.ClassifierSettings()
 ) -> clf.FittedClassifier:
@@ -37,7 +60,7 @@ def fitted_classifier(
     def train() -> DataFrame:
         return split_content(tables.clean_corpus(spark, tables_dir)).where(F.col("split") == "train")
 
-    fitted = clf.cached_fit(key, train, settings)
+    fitted = clf.cached_fit(key, train, settings, lambda: landed_vocabulary(spark, tables_dir, settings))
     model_path = session.derived_path(spark, f"models/{_settings_key(settings)}", src)
     if not fitted.extras.get("saved") and not session.path_exists(spark, f"{model_path}/metadata"):
         fitted.model.write().overwrite().save(model_path)
