@@ -90,20 +90,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file atomically (write then rename) through Hadoop's file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(path)
-    fs = final.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode()))
-    out.close()
-    fs.delete(final, False)
-    fs.rename(tmp, final)
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when ``path`` is missing)."""
     jvm = spark.sparkContext._jvm
