@@ -51,11 +51,13 @@ def write_articles_csv(df: DataFrame, path: str, *, sort_col: str = "category",
     """Write article rows as headed CSV without the index column, sorted by ``sort_col``; overwrites.
 
     The sort is a range-partitioned sort, so the part files are in order.
-    ``single_file`` gathers the rows into one file and is meant for bounded
-    outputs such as samples only.
+    Ties are broken by a 64-bit hash of the texts rather than the texts
+    themselves: the sort stays cheap, and a category holding a large share of
+    the rows still splits across partitions. ``single_file`` gathers the rows
+    into one file and is meant for bounded outputs such as samples only.
     """
     out = df.select(*[F.col(c).alias(ARTICLE_TO_CSV[c]) for c in ("title", "summary", "body", "category")])
-    ordered = out.orderBy(ARTICLE_TO_CSV[sort_col], *[F.col(c) for c in out.columns])
+    ordered = out.orderBy(ARTICLE_TO_CSV[sort_col], F.xxhash64(*[F.col(c) for c in out.columns]))
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}).csv(path)
