@@ -13,3 +13,10 @@ The caller supplies the ``SparkSession``; nothing here starts one.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "jobs"]
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors travel with the job, so workers need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
