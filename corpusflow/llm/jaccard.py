@@ -15,7 +15,7 @@ blocks hold equally many shingles.
 
 Thousands of near copies share most blocks, and comparing all their pairs would
 grow with the square of the group. Only the groups are asked for, so each round
-compares the members of a block with one pivot, and later rounds only look at
+compares the members of a block with a pivot and a neighbour, and later rounds only look at
 blocks whose members are still apart. A last round compares what is left, each
 stray member with those of other groups, and so finds every link that matters.
 A short sketch of fixed size, whose Hamming distance is a lower bound in the
@@ -45,9 +45,12 @@ def _bands(step: float = 1.5) -> np.ndarray:
     return np.array(edges, np.int64)
 
 
-#: Rounds in which the members of a block are compared with one pivot.
+#: Rounds in which the members of a block are compared with a pivot and a neighbour.
 PIVOT_ROUNDS = 2
 
+#: Rows of the table that turns away texts without a partner, 64 bits each.
+FILTER_WORDS = 1 << 17
+
 #: 64-bit words of the sketch of fixed size.
 SKETCH_WORDS = 16
 
@@ -90,31 +93,44 @@ def sketch_blocks(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(codes).view(np.int64)
 
 
-def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_id, blocks)``; a task gives the blocks of a repeated set once."""
+def _describe(docs: DataFrame, width: int) -> DataFrame:
+    """``(doc_id, n_shingles, set_id)`` of every row."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in bytetext.pieces(batch, "text"):
+                own = _sets(data, offsets, width)
+                sizes = pa.array([len(x) for x in own], pa.int64())
+                ids = pa.array([set_hash(x) if len(x) else None for x in own], pa.int64())
+                yield pa.RecordBatch.from_arrays([rows.column(0), sizes, ids], ["doc_id", "n_shingles", "set_id"])
+
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, n_shingles bigint, set_id bigint")
+
+
+def _sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
+    hashes, at = bytetext.words(data, offsets)
+    return [bytetext.shingles(hashes[a:b], width) for a, b in zip(at[:-1], at[1:], strict=True)]
+
+
+def _blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(set_id, blocks)`` of the sets with shingles; a task gives a repeated set once."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for rows, data, offsets in bytetext.pieces(batch, "text"):
-                hashes, at = bytetext.words(data, offsets)
-                sizes, ids, blocks = [], [], []
-                for a, b in zip(at[:-1], at[1:], strict=True):
-                    own = bytetext.shingles(hashes[a:b], width)
-                    sizes.append(len(own))
-                    ids.append(set_hash(own) if len(own) else None)
-                    blocks.append(sketch_blocks(own if ids[-1] not in seen else own[:0], percent))
-                    seen.add(ids[-1])
-                ends = np.cumsum([0, *map(len, blocks)])
-                listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(blocks)))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), listed],
-                    ["doc_id", "n_shingles", "set_id", "blocks"],
-                )
+            for _, data, offsets in bytetext.pieces(batch, "text"):
+                ids, blocks = [], []
+                for own in _sets(data, offsets, width):
+                    if len(own) and (name := set_hash(own)) not in seen:
+                        seen.add(name)
+                        ids.append(name)
+                        blocks.append(sketch_blocks(own, percent))
+                if ids:
+                    ends = pa.array(np.cumsum([0, *map(len, blocks)]), pa.int32())
+                    listed = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(blocks)))
+                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), listed], ["set_id", "blocks"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id bigint, n_shingles bigint, set_id bigint, blocks array<bigint>"
-    )
+    return docs.select("text").mapInArrow(sketch, "set_id bigint, blocks array<bigint>")
 
 
 def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -123,9 +139,7 @@ def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in bytetext.pieces(batch, "text"):
-                hashes, at = bytetext.words(data, offsets)
-                own = [bytetext.shingles(hashes[a:b], width) for a, b in zip(at[:-1], at[1:], strict=True)]
-                own = [x for x in own if len(x)]
+                own = [x for x in _sets(data, offsets, width) if len(x)]
                 if not own:
                     continue
                 ids = pa.array([set_hash(x) for x in own], pa.int64())
@@ -182,15 +196,19 @@ def _group_sets(shared: DataFrame, sets: DataFrame, percent: int, scratch: Scrat
     for turn in range(PIVOT_ROUNDS + 1):
         if turn < PIVOT_ROUNDS:
             order = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(turn), "set_id"), "set_id")
-            pivot = F.first(F.struct("set_id", "component")).over(order)
-            pairs = members.select("set_id", "component", pivot.alias("pivot")).where("component != pivot.component")
-            pairs = pairs.select(*_unordered("set_id", "pivot.set_id")).distinct()
+            one = F.struct("set_id", "component")
+            partners = F.array(F.first(one).over(order), F.lag(one).over(order))
+            pairs = members.select("set_id", "component", partners.alias("partners"))
+            pairs = pairs.select("set_id", "component", F.explode("partners").alias("other")).where("component != other.component")
+            pairs = pairs.select(*_unordered("set_id", "other.set_id")).distinct()
         else:
             known = members.join(sets.select("set_id", "n", "sketch"), "set_id")
             known = scratch.save(known, "known")
-            stray = known.where("component != main").select("block", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "component", "n", "sketch")])
-            other = known.select("block", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "component", "n", "sketch")])
-            pairs = stray.join(other, (stray.block == other.block) & (F.col("component_a") != F.col("component_b")) & _near(percent))
+            columns = ("set_id", "component", "n", "sketch")
+            stray = known.where("component != main").select("block", *[F.col(c).alias(f"{c}_a") for c in columns])
+            other = known.select(F.col("block").alias("same"), *[F.col(c).alias(f"{c}_b") for c in columns])
+            apart = F.col("component_a") != F.col("component_b")
+            pairs = stray.join(other, (F.col("block") == F.col("same")) & apart & _near(percent))
             pairs = pairs.select(*_unordered("set_id_a", "set_id_b")).distinct()
         found = _links(scratch.save(pairs, "pairs"), sets, percent, scratch)
         links = found if links is None else links.unionByName(found)
@@ -204,6 +222,19 @@ def _group_sets(shared: DataFrame, sets: DataFrame, percent: int, scratch: Scrat
     return groups
 
 
+def _maybe_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Most rows of ``docs`` whose id is not ``wanted`` are dropped, and none that is, before their texts are moved.
+
+    The ids are marked in a table of ``FILTER_WORDS`` words at most, so that it
+    can go to every task whatever the number of ids.
+    """
+    place = F.xxhash64("doc_id")
+    word, bit = F.pmod(F.shiftright(place, 6), F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")
+    marks = wanted.select(word.alias("_word"), bit.alias("bit")).groupBy("_word").agg(F.bit_or("bit").alias("_bits"))
+    met = docs.withColumn("_word", word).join(F.broadcast(marks), "_word")
+    return met.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def similar_groups(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -215,20 +246,19 @@ def similar_groups(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Dat
     an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "similar")
-    sketches = scratch.save(_sketch(docs, width, percent), "sketches")
+    documents = scratch.save(_describe(docs, width), "documents")
 
     # Blocks that several sets share. Copies within a task have left one row each, so no copy floods a block.
     order = Window.partitionBy("block").orderBy("set_id")
-    blocks = sketches.select(F.explode("blocks").alias("block"), "set_id")
+    blocks = _blocks(docs, width, percent).select(F.explode("blocks").alias("block"), "set_id")
     blocks = blocks.withColumns({"before": F.min("set_id").over(order), "after": F.lead("set_id").over(order)})
     shared = scratch.save(blocks.where("set_id != before or set_id != after").select("block", "set_id").distinct(), "shared")
-    documents = scratch.save(sketches.drop("blocks"), "documents")
-    scratch.drop("sketches")
 
     # The shingles of one text for each of those sets.
     wanted = scratch.save(shared.select("set_id").distinct(), "wanted")
-    texts = scratch.save(documents.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "texts")
-    texts = docs.select("doc_id", "text").join(texts.select("doc_id"), "doc_id", "left_semi")
+    wanted = documents.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    wanted = scratch.save(wanted.select("doc_id"), "texts")
+    texts = _maybe_in(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id", "left_semi")
     sets = scratch.save(_shingle_sets(texts, width).dropDuplicates(["set_id"]), "sets")
 
     groups = _group_sets(shared, sets, percent, scratch)
