@@ -218,7 +218,10 @@ def _group_sets(shared: DataFrame, sets: DataFrame, percent: int, scratch: Scrat
             own = scratch.save(own.withColumn("component", F.coalesce("component", "set_id")), "own")
             apart = own.groupBy("block", "component").count().groupBy("block")
             apart = apart.agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-            members = scratch.save(own.join(scratch.save(apart.drop("parts"), "apart"), "block"), "members")
+            apart = scratch.save(apart.drop("parts"), "apart")
+            if apart.isEmpty():
+                break
+            members = scratch.save(own.join(apart, "block"), "members")
     return groups
 
 

@@ -148,37 +148,44 @@ def _calibrate(logits: np.ndarray, y: np.ndarray, rejected_share: float) -> tupl
     return best, float(np.quantile(right, rejected_share)) * 0.999 if len(right) else 0.0
 
 
-def predict(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
+def predict(
+    docs: DataFrame,
+    model: LanguageModel,
+    keep: list[str],
+    names: tuple[str, str, str] = ("lang_pred", "score", "accepted"),
+) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``lang_pred``, ``score`` and ``accepted``, one row for each row.
 
+    ``names`` renames the three where ``keep`` has such columns itself.
+
     ``score`` is the calibrated probability of the predicted language and
     ``accepted`` says that it reaches the model's threshold. A null text, or one
     without any letter, gets ``und``, score 0 and is not accepted. Empty tables
     give an empty result.
     """
-    names, weights, bias = model.languages, model.weights.astype(np.float32), model.bias
+    languages, weights, bias = model.languages, model.weights.astype(np.float32), model.bias
     temperature, threshold = model.temperature, model.threshold
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in bytetext.pieces(batch, "_text"):
                 readable = np.asarray(rows.column(rows.schema.get_field_index("_letters")).fill_null(False).to_pylist(), bool)
-                if names:
+                if languages:
                     p = _softmax((ngram_shares(data, offsets) @ weights + bias) / temperature)
                     best = p.argmax(axis=1)
                     score = np.where(readable, p.max(axis=1), 0.0)
-                    found = [names[i] if ok else UNKNOWN for i, ok in zip(best, readable, strict=True)]
+                    found = [languages[i] if ok else UNKNOWN for i, ok in zip(best, readable, strict=True)]
                 else:
                     score, found = np.zeros(len(readable)), [UNKNOWN] * len(readable)
                 kept = [rows.column(i) for i in range(len(keep))]
-                accepted = readable & (score >= threshold) & bool(names)
+                accepted = readable & (score >= threshold) & bool(languages)
                 yield pa.RecordBatch.from_arrays(
                     [*kept, pa.array(found, pa.string()), pa.array(score, pa.float64()), pa.array(accepted)],
                     [*out.names],
                 )
 
     source = docs.select(*keep, F.col("text").alias("_text"), has_letter(F.col("text")).alias("_letters"))
-    out = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
+    out = docs.select(*keep).schema.add(names[0], "string").add(names[1], "double").add(names[2], "boolean")
     return source.mapInArrow(label, out)
 
 
