@@ -55,7 +55,7 @@ def tokenize(c: str | Column) -> Column:
 
     Order and repeats are kept; null gives null and blank text an empty array.
     """
-    return F.filter(F.split(F.lower(_col(c)), WHITESPACE_RUN), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(F.lower(_col(c)), WHITESPACE_RUN), "")
 
 
 def remove_stop_words(tokens: str | Column, words: Sequence[str] | None) -> Column:

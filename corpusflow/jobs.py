@@ -383,7 +383,7 @@ def model_vs_editor_agreement(spark: SparkSession, tables_dir: str) -> DataFrame
 def ingest_article_exports(spark: SparkSession, tables_dir: str, *, force: bool = False) -> DataFrame:
     """Parse every export file into the landed article table (kept as is when landed, unless forced)."""
     src = tables.table_path(tables_dir, "article_exports")
-    target = session.derived_path(spark, "landed_exports", src)
+    target = session.resumable_path(spark, "landed_exports", src)
     return exports.land_exports(spark, spark.read.parquet(src), target, force=force)
 
 
@@ -393,7 +393,7 @@ def table_ingest(spark: SparkSession, tables_dir: str, *, force: bool = False) -
     The table is kept as it is when it already exists, unless forced.
     """
     src = tables.table_path(tables_dir, "article_exports")
-    location = session.derived_path(spark, "named_tables/landed_articles", src)
+    location = session.resumable_path(spark, "named_tables/landed_articles", src)
     name = "landed_articles_" + location.rstrip("/").rsplit("/", 1)[-1]
     parsed = exports.parse_exports(spark.read.parquet(src))
     return exports.land_named_table(spark, parsed, name, location, force=force, drop=("doc_id",))
@@ -437,13 +437,12 @@ def approx_length_percentiles_by_category(spark: SparkSession, tables_dir: str)
 def merge_reviewed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert editor-verdicted submissions into the labelled corpus keyed by item."""
     reviews_src = tables.table_path(tables_dir, "editor_reviews")
-    path = session.derived_path(spark, "labelled_corpus", reviews_src, tables.table_path(tables_dir, "new_articles"))
+    path = session.resumable_path(spark, "labelled_corpus", reviews_src, tables.table_path(tables_dir, "new_articles"))
     return labelled.merge_reviews(
         spark,
         tables.read_table(spark, tables_dir, "new_articles"),
         spark.read.parquet(reviews_src),
         path,
-        batch_id=0,
     )
 
 

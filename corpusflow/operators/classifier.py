@@ -194,8 +194,6 @@ def coefficients(spark, fitted: FittedClassifier) -> DataFrame:
     vocab = spark.createDataFrame([(list(fitted.vocabulary),)], "tokens array<string>").select(
         F.posexplode("tokens").alias("index", "token")
     )
-    if len(fitted.vocabulary) <= features.BROADCAST_VOCAB_LIMIT:
-        vocab = F.broadcast(vocab)
     exploded = per_class.select("category", "label", F.posexplode("coefficients").alias("index", "coefficient"))
     return exploded.join(vocab, "index").select(
         "category", "label", "token", F.col("index").cast("int").alias("index"), "coefficient"

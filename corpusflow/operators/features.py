@@ -21,9 +21,6 @@ from corpusflow.functions.stopwords import SPARK_ENGLISH_STOP_WORDS
 from corpusflow.functions.text import remove_stop_words, tokenize
 from corpusflow.operators.clean import with_clean_corpus
 
-# Vocabularies up to this many terms are broadcast to the term-count join; larger ones shuffle.
-BROADCAST_VOCAB_LIMIT = 2_000_000
-
 
 def model_tokens(content: str = "content", stop_words: Sequence[str] | None = SPARK_ENGLISH_STOP_WORDS):
     """The classifier's token column: tokens of ``content`` without ``stop_words`` (ignoring case)."""
@@ -72,20 +69,14 @@ def count_vectorize(
     docs: DataFrame,
     vocab: DataFrame,
     *,
-    vocab_size: int = 10_000,
     id_col: str = "doc_id",
     tokens_col: str = "filtered",
 ) -> DataFrame:
     """Long-form raw counts ``(doc_id, token, index, n)`` of vocabulary tokens in each row.
 
-    The vocabulary side is broadcast when ``vocab_size`` (its proven upper
-    bound) is at most :data:`BROADCAST_VOCAB_LIMIT`; otherwise it is joined by
-    a shuffle.
+    Spark picks the join by the size of the vocabulary.
     """
-    v = vocab.select("token", "index")
-    if vocab_size <= BROADCAST_VOCAB_LIMIT:
-        v = F.broadcast(v)
-    hits = docs.select(id_col, F.explode(tokens_col).alias("token")).join(v, "token")
+    hits = docs.select(id_col, F.explode(tokens_col).alias("token")).join(vocab.select("token", "index"), "token")
     return hits.groupBy(id_col, "token", "index").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -14,9 +14,12 @@ handling) instead of landing in one window partition.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusflow import session
 from corpusflow.functions.hashing import seeded_hash, split_label, text_fingerprint
 from corpusflow.operators.clean import with_clean_corpus
 
@@ -108,8 +111,14 @@ TRAIN_TEST_SPLIT_SQL = with_clean_corpus(
 
 
 def attach_group_min(df: DataFrame, key: str, id_col: str, out_col: str) -> DataFrame:
-    """Adds ``out_col`` = the smallest ``id_col`` among rows sharing ``key`` (aggregate, then join back)."""
-    mins = df.groupBy(key).agg(F.min(id_col).alias(out_col))
+    """Adds ``out_col`` = the smallest ``id_col`` among rows sharing ``key`` (aggregate, then join back).
+
+    The minima are written first. Both sides of the join then come straight from
+    their shuffles, which lets Spark split the partition of a frequent key.
+    """
+    spark = df.sparkSession
+    path = f"{session.run_folder(spark)}/group_min/{uuid.uuid4().hex}"
+    mins = session.materialize(df.groupBy(key).agg(F.min(id_col).alias(out_col)), path)
     return df.join(mins, key, "inner")
 
 

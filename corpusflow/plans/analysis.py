@@ -188,11 +188,10 @@ def misclassified_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def submission_content(new_articles: DataFrame) -> DataFrame:
     """One row per distinct submission with ``content`` = summary and cleaned body (null parts skipped).
 
-    Redeliveries are identical rows, so one aggregate per item keeps any copy.
+    Redeliveries are identical rows.
     Items with neither summary nor body get no row.
     """
-    cols = [c for c in new_articles.columns if c != "item_id"]
-    items = new_articles.groupBy("item_id").agg(*[F.first(c, ignorenulls=False).alias(c) for c in cols])
+    items = new_articles.distinct()
     return items.where(F.col("summary").isNotNull() | F.col("body").isNotNull()).withColumn(
         "content", join_content("summary", clean_body("body"))
     )

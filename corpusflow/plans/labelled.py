@@ -43,11 +43,22 @@ def labelled_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_reviews(
-    spark: SparkSession, new_articles: DataFrame, reviews: DataFrame, path: str, batch_id: int
+    spark: SparkSession, new_articles: DataFrame, reviews: DataFrame, path: str, batch_id: int | None = None
 ) -> DataFrame:
-    """Upsert the verdicts of one review batch into the labelled table at ``path``; return the table."""
+    """Upsert the verdicts of ``reviews`` into the labelled table at ``path``; return the table.
+
+    Only items whose verdict is new or newer than the table's are written, as
+    the next batch unless ``batch_id`` names one; without any, nothing is.
+    """
     table = labelled_table(spark, path)
-    table.upsert(labelled_rows(new_articles, reviews), batch_id)
+    rows = labelled_rows(new_articles, reviews)
+    batches = table.batch_ids()
+    if batches:
+        known = table.read().select("item_id", F.struct("labelled_at", "review_id").alias("_known"))
+        newer = F.col("_known").isNull() | (F.struct("labelled_at", "review_id") > F.col("_known"))
+        rows = rows.join(known, "item_id", "left").where(newer).drop("_known")
+    if not batches or not rows.isEmpty():
+        table.upsert(rows, (max(batches) + 1 if batches else 0) if batch_id is None else batch_id)
     return read_labelled(spark, path)
 
 

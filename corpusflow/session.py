@@ -30,12 +30,13 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession) -> str:
-    """A folder private to this Spark application under :func:`storage_root`."""
-    try:
-        app = spark.sparkContext.applicationId
-    except Exception:
-        app = spark.conf.get("spark.app.id", "app")
-    return f"{storage_root(spark)}/corpusflow/{app}"
+    """The library's folder under :func:`storage_root`, the same for every application.
+
+    Jobs find here what earlier runs left, also after a restart. That needs
+    ``spark.checkpoint.dir``: a folder set with ``setCheckpointDir`` is new for
+    every session.
+    """
+    return f"{storage_root(spark)}/corpusflow"
 
 
 def _fs_signature(spark: SparkSession, path: str) -> str:
@@ -90,6 +91,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file or nothing."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when ``path`` is missing)."""
     jvm = spark.sparkContext._jvm

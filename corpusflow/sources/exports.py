@@ -121,7 +121,9 @@ def land_exports(spark: SparkSession, exports: DataFrame, target: str, *, force:
 def _committed_batches(spark: SparkSession, target: str) -> list[int]:
     ledger = f"{target}/_ledger"
     return sorted(
-        int(name.split("=", 1)[1]) for name in session.list_dirs(spark, ledger) if name.startswith("batch=")
+        int(name.split("=", 1)[1])
+        for name in session.list_dirs(spark, ledger)
+        if name.startswith("batch=") and session.path_exists(spark, f"{ledger}/{name}/_SUCCESS")
     )
 
 
@@ -151,7 +153,7 @@ def ingest_new_exports(spark: SparkSession, exports: DataFrame, target: str) ->
     A batch commits in two steps: its rows are written to
     ``target/data/batch=N`` (Spark's committer makes that folder appear whole),
     then the batch's file ids are written to ``target/_ledger/batch=N``. Only
-    batches with a ledger entry count, so a run that stops before its ledger
+    batches with a complete ledger entry count, so a run that stops before its ledger
     write leaves nothing visible, and its files are picked up again by the
     next run, which overwrites the half-written folder. Files already in the
     ledger are never landed again.

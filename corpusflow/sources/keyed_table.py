@@ -51,7 +51,10 @@ class KeyedTable:
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix))
 
     def batch_ids(self) -> list[int]:
-        return self._ids("updates", "batch=")
+        """Batches that were written completely."""
+        return [b for b in self._ids("updates", "batch=") if session.path_exists(
+            self.spark, f"{self.path}/updates/batch={b}/_SUCCESS"
+        )]
 
     def snapshot_ids(self) -> list[int]:
         return [s for s in self._ids("snapshots", "upto=") if session.path_exists(
@@ -81,10 +84,9 @@ class KeyedTable:
             parts.append(self.spark.read.parquet(f"{self.path}/snapshots/upto={base}"))
         later = [b for b in self.batch_ids() if (base is None or b > base) and (before is None or b < before)]
         if later:
-            updates = self.spark.read.parquet(f"{self.path}/updates").withColumnRenamed("batch", "_batch")
-            updates = updates.where(F.col("_batch") > (base if base is not None else -1))
-            if before is not None:
-                updates = updates.where(F.col("_batch") < before)
+            folders = [f"{self.path}/updates/batch={b}" for b in later]
+            updates = self.spark.read.option("basePath", f"{self.path}/updates").parquet(*folders)
+            updates = updates.withColumnRenamed("batch", "_batch")
             updates = updates.withColumn("_batch", F.col("_batch").cast("long"))
             if parts:
                 updates = updates.select(*parts[0].columns)

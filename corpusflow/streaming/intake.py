@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corpusflow import session
 from corpusflow.functions.text import clean_body
 from corpusflow.functions.timeutil import later_than, seconds_between, utc_date
 from corpusflow.sources.keyed_table import KeyedTable
@@ -36,7 +37,14 @@ LATE_AFTER_SECONDS = 3600
 def feed_stream(
     spark: SparkSession, source_dir: str, pattern: str = "*.parquet", *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A streaming DataFrame over the Parquet files in ``source_dir`` whose names match ``pattern``."""
+    """A streaming DataFrame over the Parquet files in ``source_dir`` whose names match ``pattern``.
+
+    Where ``pattern`` names a folder, the Parquet files in it are the source, so
+    a table may be one file or a folder of part files. Spark knows files by
+    path: new files are picked up, a file replaced in place is not read again.
+    """
+    if "*" not in pattern and session.is_folder(spark, f"{source_dir.rstrip('/')}/{pattern}"):
+        source_dir, pattern = f"{source_dir.rstrip('/')}/{pattern}", "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -175,7 +183,7 @@ def late_arrivals_daily(
     )
 
 
-def approx_distinct_by_feed_day(stream: DataFrame, *, lg_k: int = 12) -> DataFrame:
+def approx_distinct_by_feed_day(stream: DataFrame, *, lg_k: int = 14) -> DataFrame:
     """Per UTC event date and feed: a HyperLogLog estimate of distinct items (repeats never inflate it).
 
     The state per group is one sketch of ``2^lg_k`` registers, whatever the

@@ -49,3 +49,13 @@ def test_snapshot_then_later_batches(spark, scratch):
     assert got == [(0, "v6"), (1, "v5")] + [(10 + b, "x") for b in range(7)]
     before = sorted(tuple(r) for r in table.read(before=4).collect())
     assert before == [(0, "v2"), (1, "v3")] + [(10 + b, "x") for b in range(4)]
+
+
+def test_half_written_batch_does_not_count(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], order_cols=["v"])
+    table.upsert(spark.createDataFrame([(1, 1)], "k bigint, v bigint"), 0)
+    spark.createDataFrame([(1, 9)], "k bigint, v bigint").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{scratch}/t/updates/batch=1")
+    assert table.batch_ids() == [0]
+    assert [tuple(r) for r in table.read().collect()] == [(1, 1)]

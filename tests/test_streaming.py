@@ -126,3 +126,15 @@ def test_stream_classification_equals_batch_scoring(spark, sf01, scratch):
     want = {r.item_id: (r.predicted_category, round(r.confidence, 9)) for r in batch.collect()}
     assert got == want
     assert streamed.count() == len(got)
+
+
+def test_table_may_be_a_folder_of_part_files(spark, sf01, scratch):
+    whole = spark.read.parquet(f"{sf01}/new_articles.parquet")
+    whole.repartition(3).write.parquet(f"{scratch}/new_articles.parquet")
+    args = (f"{scratch}/landed", f"{scratch}/checkpoint")
+    landed = intake.land_submissions(spark, scratch, *args, pattern="new_articles.parquet")
+    assert landed.count() == whole.select("item_id").distinct().count()
+    more = whole.limit(1).selectExpr("-1L as item_id", *[c for c in whole.columns if c != "item_id"])
+    more.select(*whole.columns).write.mode("append").parquet(f"{scratch}/new_articles.parquet")
+    again = intake.land_submissions(spark, scratch, *args, pattern="new_articles.parquet")
+    assert again.where("item_id = -1").count() == 1
