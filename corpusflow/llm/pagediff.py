@@ -157,9 +157,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     address = F.lower(F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://", ""))
     host = F.regexp_replace(F.regexp_extract(address, r"^[^/?#]*", 0), r"^(www|m)\.", "")
     path = F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1)
-    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
-    ordered = ordered.repartitionByRange(partitions, "host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    ordered = ordered.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = waiting = None  # the last two pages as (id, url, host, lines); the last waits for its neighbour
