@@ -19,7 +19,8 @@ compares the members of a block with a pivot and a neighbour, and later rounds o
 blocks whose members are still apart. A last round compares what is left, each
 stray member with those of other groups, and so finds every link that matters.
 A short sketch of fixed size, whose Hamming distance is a lower bound in the
-same way, turns away most pairs before their shingles are read.
+same way, turns away most pairs before their shingles are read. Long texts that
+share a passage fill it up, so a second sketch that grows with the text follows.
 """
 
 from __future__ import annotations
@@ -126,15 +127,13 @@ def _blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
                         ids.append(name)
                         blocks.append(sketch_blocks(own, percent))
                 if ids:
-                    ends = pa.array(np.cumsum([0, *map(len, blocks)]), pa.int32())
-                    listed = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(blocks)))
-                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), listed], ["set_id", "blocks"])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), _lists(blocks)], ["set_id", "blocks"])
 
     return docs.select("text").mapInArrow(sketch, "set_id bigint, blocks array<bigint>")
 
 
 def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``(set_id, n, sketch, shingles)`` of each text."""
+    """``(set_id, n, sketch, long_sketch, shingles)`` of each text."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,33 +143,58 @@ def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                     continue
                 ids = pa.array([set_hash(x) for x in own], pa.int64())
                 sizes = np.array([len(x) for x in own], np.int64)
-                listed = pa.ListArray.from_arrays(
-                    pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(own).view(np.int64))
-                )
-                bits = np.concatenate([parity_sketch(x) for x in own])
-                sketches = pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, len(bits) + 1, SKETCH_WORDS), pa.int32()), pa.array(bits)
-                )
+                listed = _lists([x.view(np.int64) for x in own])
+                sketches = _lists([parity_sketch(x, SKETCH_WORDS) for x in own])
+                long_sketches = _lists([parity_sketch(x, long_sketch_words(len(x))) for x in own])
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(sizes), sketches, listed], ["set_id", "n", "sketch", "shingles"]
+                    [ids, pa.array(sizes), sketches, long_sketches, listed],
+                    ["set_id", "n", "sketch", "long_sketch", "shingles"],
                 )
 
-    return docs.select("text").mapInArrow(sets, "set_id bigint, n bigint, sketch array<bigint>, shingles array<bigint>")
+    schema = "set_id bigint, n bigint, sketch array<bigint>, long_sketch array<bigint>, shingles array<bigint>"
+    return docs.select("text").mapInArrow(sets, schema)
+
 
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(np.concatenate(arrays)))
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """``SKETCH_WORDS`` words in which every shingle flips one bit."""
-    bit = bytetext.mix(shingles) % np.uint64(64 * SKETCH_WORDS)
-    odd = np.bincount(bit.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+
+def parity_sketch(shingles: np.ndarray, words: int) -> np.ndarray:
+    """``words`` 64-bit words in which every shingle flips one bit."""
+    bit = bytetext.mix(shingles) % np.uint64(64 * words)
+    odd = np.bincount(bit.astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def long_sketch_words(n: int) -> int:
+    """Words of the long sketch of ``n`` shingles: a power of two that gives each at least one bit."""
+    return max(SKETCH_WORDS, 1 << (-(-n // 64) - 1).bit_length())
+
+
 def _near(percent: int) -> Column:
     """Whether sizes and sketches of ``a`` and ``b`` allow a link."""
     apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
     return (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
 
 
+def _folded(sketch: str, words: Column) -> Column:
+    """The long sketch ``sketch`` as it would be with only ``words`` words: its parts, XORed."""
+    return F.aggregate(
+        F.sequence(F.lit(1), F.size(sketch), words),
+        F.array_repeat(F.lit(0).cast("long"), words),
+        lambda acc, at: F.zip_with(acc, F.slice(sketch, at, words), lambda x, y: x.bitwiseXOR(y)),
+    )
+
+
+def _bits_apart() -> Column:
+    """The number of bits in which the long sketches of ``a`` and ``b`` differ."""
+    words = F.least(F.size("long_sketch_a"), F.size("long_sketch_b"))
+    bits = F.zip_with(
+        _folded("long_sketch_a", words), _folded("long_sketch_b", words), lambda x, y: F.bit_count(x.bitwiseXOR(y))
+    )
+    return F.aggregate(bits, F.lit(0), lambda acc, x: acc + x)
+
+
 def _side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
     return sets.select(F.col("set_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
@@ -179,7 +203,11 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) ->
     """The pairs ``(a, b)`` of set ids that are similar enough, found by counting their common shingles."""
     close = pairs.join(_side(sets, "a", "n", "sketch"), "a").join(_side(sets, "b", "n", "sketch"), "b")
     close = scratch.save(close.where(_near(percent)).select("a", "b"), "close")
-    both = close.join(_side(sets, "a", "n", "shingles"), "a").join(_side(sets, "b", "n", "shingles"), "b")
+    close = close.join(_side(sets, "a", "n", "long_sketch"), "a").join(_side(sets, "b", "n", "long_sketch"), "b")
+    near = (100 + percent) * _bits_apart() <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    close = scratch.save(close.where(near).select("a", "b"), "closer")
+    ends = [_maybe_in(sets, close.select(F.col(end).alias("set_id")), "set_id") for end in ("a", "b")]
+    both = close.join(_side(ends[0], "a", "n", "shingles"), "a").join(_side(ends[1], "b", "n", "shingles"), "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     linked = 100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)
     return scratch.save(both.where(linked).select("a", "b"), "linked")
@@ -225,16 +253,16 @@ def _group_sets(shared: DataFrame, sets: DataFrame, percent: int, scratch: Scrat
     return groups
 
 
-def _maybe_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Most rows of ``docs`` whose id is not ``wanted`` are dropped, and none that is, before their texts are moved.
+def _maybe_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Most of ``rows`` whose ``key`` is not ``wanted`` are dropped, and none that is, before they are moved.
 
     The ids are marked in a table of ``FILTER_WORDS`` words at most, so that it
     can go to every task whatever the number of ids.
     """
-    place = F.xxhash64("doc_id")
-    word, bit = F.pmod(F.shiftright(place, 6), F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")
+    place = F.xxhash64(key)
+    word, bit = F.pmod(F.shiftright(place, 6), F.lit(FILTER_WORDS)), F.expr(f"shiftleft(1L, cast(xxhash64({key}) & 63 as int))")
     marks = wanted.select(word.alias("_word"), bit.alias("bit")).groupBy("_word").agg(F.bit_or("bit").alias("_bits"))
-    met = docs.withColumn("_word", word).join(F.broadcast(marks), "_word")
+    met = rows.withColumn("_word", word).join(F.broadcast(marks), "_word")
     return met.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
 
 
@@ -261,7 +289,7 @@ def similar_groups(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Dat
     wanted = scratch.save(shared.select("set_id").distinct(), "wanted")
     wanted = documents.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = scratch.save(wanted.select("doc_id"), "texts")
-    texts = _maybe_in(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id", "left_semi")
+    texts = _maybe_in(docs.select("doc_id", "text"), wanted, "doc_id").join(wanted, "doc_id", "left_semi")
     sets = scratch.save(_shingle_sets(texts, width).dropDuplicates(["set_id"]), "sets")
 
     groups = _group_sets(shared, sets, percent, scratch)

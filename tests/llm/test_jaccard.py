@@ -1,5 +1,6 @@
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from corpusflow.llm import jaccard
@@ -41,6 +42,21 @@ def test_groups_match_comparing_all_pairs(documents, rng, width, percent):
     assert sorted(tuple(r) for r in found.collect()) == brute_force(rows, width, percent)
 
 
+def test_long_texts_of_different_length_and_with_common_passages(documents, rng):
+    base, passage = sentence(rng, 1100).split(), sentence(rng, 500)
+    texts = [" ".join(base), " ".join(base[:1000]), " ".join(base[:800])]  # their long sketches differ in length
+    texts += [f"{sentence(rng, 700)} {passage} {sentence(rng, 300)}" for _ in range(4)]
+    rows = [(i, text, "s") for i, text in enumerate(texts)]
+    found = jaccard.similar_groups(documents(rows))
+    assert sorted(tuple(r) for r in found.collect()) == brute_force(rows, 5, 80)
+
+
+def test_folded_sketch_is_the_shorter_sketch():
+    shingles = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 3000).astype(np.uint64))
+    long, short = jaccard.parity_sketch(shingles, 64), jaccard.parity_sketch(shingles, 16)
+    assert (np.bitwise_xor.reduce(long.reshape(4, 16)) == short).all()
+
+
 def test_empty_table(documents):
     assert jaccard.similar_groups(documents([])).collect() == []
 
