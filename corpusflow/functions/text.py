@@ -69,11 +69,6 @@ def remove_stop_words(tokens: str | Column, words: Sequence[str] | None) -> Colu
     return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(lowered))
 
 
-def word_count(c: str | Column) -> Column:
-    """Number of whitespace-separated words; 0 for blank text, null for null."""
-    return F.size(tokenize(c))
-
-
 def is_blank(c: str | Column) -> Column:
     """True when the text holds nothing but ASCII whitespace (the empty string included)."""
     return F.regexp_replace(_col(c), WHITESPACE_RUN, "") == F.lit("")

@@ -500,7 +500,8 @@ def stream_classify_new_articles(spark: SparkSession, tables_dir: str) -> DataFr
     """Classify submissions as they arrive with the saved classifier."""
     fitted = analysis.fitted_classifier(spark, tables_dir)
     # Keyed by the saved model too, so a refitted model starts its own prediction table.
-    target, checkpoint = _stream_paths(spark, "classify", tables.table_path(tables_dir, "new_articles"), fitted.extras["saved"])
+    saved = analysis.model_path(spark, tables_dir)
+    target, checkpoint = _stream_paths(spark, "classify", tables.table_path(tables_dir, "new_articles"), saved)
     return classify.classify_submissions(
-        spark, tables_dir, fitted.extras["saved"], fitted.labels, target, checkpoint, pattern="new_articles.parquet"
+        spark, tables_dir, saved, fitted.labels, target, checkpoint, pattern="new_articles.parquet"
     )

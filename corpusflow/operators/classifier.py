@@ -10,18 +10,19 @@ pipeline as fitted models, so the fit is reproducible and does not depend on
 partitioning; the scaler and the regression are fitted by Spark ML. The
 result is one ordinary ``PipelineModel`` that scores raw ``content``.
 
-Training data is persisted for the duration of the fit (the regression makes
-one distributed pass per optimiser step) and released afterwards. Only
-model-sized values reach the driver: labels, vocabulary, coefficients.
+The texts are turned into counts once; only labels and counts are persisted for
+the duration of the fit. Only model-sized values reach the driver: labels,
+vocabulary, coefficients.
 """
 
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import (
     CountVectorizerModel,
@@ -31,9 +32,10 @@ from pyspark.ml.feature import (
     StringIndexerModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corpusflow import session
 from corpusflow.functions.stopwords import SPARK_ENGLISH_STOP_WORDS
 from corpusflow.functions.text import WHITESPACE_RUN
 from corpusflow.operators import features
@@ -51,7 +53,7 @@ class ClassifierSettings:
     elastic_net_param: float = 0.0
     standardization: bool = True
     fit_intercept: bool = True
-    family: str = "auto"
+    family: str = "multinomial"
     label_col: str = "category"
     content_col: str = "content"
 
@@ -61,22 +63,22 @@ class ClassifierSettings:
 
 @dataclass
 class FittedClassifier:
-    """A fitted pipeline with its model-sized parts at hand."""
+    """A fitted pipeline with its model-sized parts at hand; ``losses`` has the loss before and after each iteration."""
 
     model: PipelineModel
     labels: list[str]
     vocabulary: list[str]
     settings: ClassifierSettings
     train_rows: int
-    extras: dict = field(default_factory=dict)
+    losses: list[float]
 
     @property
     def regression(self) -> LogisticRegressionModel:
         return next(s for s in self.model.stages if isinstance(s, LogisticRegressionModel))
 
 
-def build_pipeline(labels: list[str], vocabulary: list[str], settings: ClassifierSettings) -> Pipeline:
-    """The unfitted six-stage pipeline around an already fitted label index and vocabulary."""
+def count_stages(labels: list[str], vocabulary: list[str], settings: ClassifierSettings) -> list[Transformer]:
+    """The four stages from text to counts, fitted by their label index and vocabulary."""
     s = settings
     indexer = StringIndexerModel.from_labels(labels, inputCol=s.label_col, outputCol="label", handleInvalid="error")
     tokenizer = RegexTokenizer(
@@ -85,19 +87,7 @@ def build_pipeline(labels: list[str], vocabulary: list[str], settings: Classifie
     )
     remover = StopWordsRemover(inputCol="tokens", outputCol="filtered", stopWords=s.stop_words(), caseSensitive=False)
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="filtered", outputCol="counts")
-    scaler = StandardScaler(inputCol="counts", outputCol="scaled_counts", withMean=False, withStd=True)
-    regression = LogisticRegression(
-        featuresCol="scaled_counts",
-        labelCol="label",
-        maxIter=s.max_iter,
-        tol=s.tol,
-        regParam=s.reg_param,
-        elasticNetParam=s.elastic_net_param,
-        standardization=s.standardization,
-        fitIntercept=s.fit_intercept,
-        family=s.family,
-    )
-    return Pipeline(stages=[indexer, tokenizer, remover, vectorizer, scaler, regression])
+    return [indexer, tokenizer, remover, vectorizer]
 
 
 def fit_classifier(
@@ -109,35 +99,77 @@ def fit_classifier(
     computed from the same training rows by :func:`features.fit_vocabulary`.
     """
     s = settings
-    data = train.select("doc_id", s.label_col, s.content_col).persist(StorageLevel.MEMORY_AND_DISK)
+    label_rows = features.index_labels(train, category_col=s.label_col).orderBy("label").collect()
+    labels = [r[s.label_col] for r in label_rows]
+    if vocabulary is None:
+        docs = train.select("doc_id", features.model_tokens(s.content_col, s.stop_words()).alias("filtered"))
+        vocabulary = features.fit_vocabulary(docs, vocab_size=s.vocab_size)
+    words = [r["token"] for r in vocabulary.orderBy("index").select("token").collect()]
+    stages = count_stages(labels, words, s)
+    counts = PipelineModel(stages).transform(train).select("label", "counts").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        label_rows = features.index_labels(data, category_col=s.label_col).orderBy("label").collect()
-        labels = [r[s.label_col] for r in label_rows]
-        train_rows = int(sum(r["train_rows"] for r in label_rows))
-        if vocabulary is None:
-            docs = data.select("doc_id", features.model_tokens(s.content_col, s.stop_words()).alias("filtered"))
-            vocabulary = features.fit_vocabulary(docs, vocab_size=s.vocab_size)
-        vocabulary = [r["token"] for r in vocabulary.orderBy("index").select("token").collect()]
-        model = build_pipeline(labels, vocabulary, s).fit(data)
+        scaler = StandardScaler(inputCol="counts", outputCol="scaled_counts", withMean=False, withStd=True).fit(counts)
+        regression = LogisticRegression(
+            featuresCol="scaled_counts",
+            labelCol="label",
+            maxIter=s.max_iter,
+            tol=s.tol,
+            regParam=s.reg_param,
+            elasticNetParam=s.elastic_net_param,
+            standardization=s.standardization,
+            fitIntercept=s.fit_intercept,
+            family=s.family,
+        ).fit(scaler.transform(counts))
     finally:
-        data.unpersist()
-    return FittedClassifier(model=model, labels=labels, vocabulary=vocabulary, settings=s, train_rows=train_rows)
+        counts.unpersist()
+    return FittedClassifier(
+        model=PipelineModel([*stages, scaler, regression]),
+        labels=labels,
+        vocabulary=words,
+        settings=s,
+        train_rows=sum(r["train_rows"] for r in label_rows),
+        losses=[float(x) for x in regression.summary.objectiveHistory],
+    )
+
+
+def save_classifier(spark: SparkSession, fitted: FittedClassifier, path: str) -> None:
+    """Write the pipeline to ``path``, then what it does not hold itself to ``path/fit``, which marks it complete."""
+    fitted.model.write().overwrite().save(path)
+    fit = spark.createDataFrame([(fitted.train_rows, fitted.losses)], "train_rows long, losses array<double>")
+    fit.write.parquet(f"{path}/fit")
 
 
-_FIT_CACHE: dict[tuple, FittedClassifier] = {}
-_FIT_LOCK = threading.Lock()
+def load_classifier(spark: SparkSession, path: str, settings: ClassifierSettings) -> FittedClassifier:
+    """The classifier that :func:`save_classifier` wrote to ``path``, fitted with ``settings``."""
+    model, fit = PipelineModel.load(path), spark.read.parquet(f"{path}/fit").first()
+    return FittedClassifier(
+        model=model,
+        labels=list(model.stages[0].labelsArray[0]),
+        vocabulary=list(model.stages[3].vocabulary),
+        settings=settings,
+        train_rows=fit["train_rows"],
+        losses=fit["losses"],
+    )
+
 
+_KEPT: dict[str, FittedClassifier] = {}
+_KEPT_LOCK = threading.Lock()
 
-def cached_fit(
-    key: tuple, train_builder, settings: ClassifierSettings = ClassifierSettings(), vocabulary_builder=None
+
+def kept_classifier(
+    spark: SparkSession, path: str, settings: ClassifierSettings, fit: Callable[[], FittedClassifier]
 ) -> FittedClassifier:
-    """Fit once per ``key`` (which must identify the training data) and settings within this process."""
-    full_key = (key, settings)
-    with _FIT_LOCK:
-        if full_key not in _FIT_CACHE:
-            vocab = vocabulary_builder() if vocabulary_builder is not None else None
-            _FIT_CACHE[full_key] = fit_classifier(train_builder(), settings, vocab)
-        return _FIT_CACHE[full_key]
+    """The classifier saved at ``path``; ``fit`` makes it when there is none.
+
+    ``path`` must stand for the training data and the settings.
+    """
+    with _KEPT_LOCK:
+        if not session.path_exists(spark, f"{path}/fit/_SUCCESS"):
+            _KEPT[path] = fit()
+            save_classifier(spark, _KEPT[path], path)
+        elif path not in _KEPT:
+            _KEPT[path] = load_classifier(spark, path, settings)
+        return _KEPT[path]
 
 
 def label_table(spark, fitted: FittedClassifier) -> DataFrame:
@@ -181,14 +213,11 @@ def coefficients(spark, fitted: FittedClassifier) -> DataFrame:
 
     The coefficient matrix (classes x vocabulary, model-sized) leaves the
     driver as one array per class and is exploded in the JVM, then joined to
-    the vocabulary by index. With two classes Spark keeps one coefficient row
-    (for class 1); it is reported under that class.
+    the vocabulary by index.
     """
     matrix = fitted.regression.coefficientMatrix.toArray()
-    n_rows = matrix.shape[0]
-    class_ids = list(range(n_rows)) if n_rows == len(fitted.labels) else [len(fitted.labels) - 1]
     per_class = spark.createDataFrame(
-        [(fitted.labels[c], float(c), matrix[r].tolist()) for r, c in enumerate(class_ids)],
+        [(name, float(c), matrix[c].tolist()) for c, name in enumerate(fitted.labels)],
         "category string, label double, coefficients array<double>",
     )
     vocab = spark.createDataFrame([(list(fitted.vocabulary),)], "tokens array<string>").select(
@@ -222,30 +251,22 @@ def top_coefficients_by_category(coefs: DataFrame, *, k: int = 10) -> DataFrame:
 
 def regression_summary(spark, fitted: FittedClassifier) -> DataFrame:
     """Per class: intercept and coefficient norms, with the fit's iterations and final loss."""
-    reg = fitted.regression
-    matrix = reg.coefficientMatrix.toArray()
-    intercepts = reg.interceptVector.toArray()
-    try:
-        history = list(reg.summary.objectiveHistory)
-    except Exception:
-        history = []
-    iterations = len(history) - 1 if history else None
-    final_loss = float(history[-1]) if history else None
-    rows = []
-    class_ids = list(range(matrix.shape[0])) if matrix.shape[0] == len(fitted.labels) else [len(fitted.labels) - 1]
-    for r, cls in enumerate(class_ids):
-        coef = matrix[r]
-        rows.append(
-            (
-                fitted.labels[cls],
-                float(cls),
-                float(intercepts[r]) if r < len(intercepts) else None,
-                float((coef**2).sum() ** 0.5),
-                int((coef != 0).sum()),
-                iterations,
-                final_loss,
-            )
+    matrix = fitted.regression.coefficientMatrix.toArray()
+    intercepts = fitted.regression.interceptVector.toArray()
+    iterations = len(fitted.losses) - 1 if fitted.losses else None
+    final_loss = fitted.losses[-1] if fitted.losses else None
+    rows = [
+        (
+            name,
+            float(c),
+            float(intercepts[c]),
+            float((matrix[c] ** 2).sum() ** 0.5),
+            int((matrix[c] != 0).sum()),
+            iterations,
+            final_loss,
         )
+        for c, name in enumerate(fitted.labels)
+    ]
     return spark.createDataFrame(
         rows,
         "category string, label double, intercept double, coefficient_norm double, nonzero_terms long, "

@@ -83,16 +83,15 @@ def count_vectorize(
 def term_deviations(counts: DataFrame, vocab: DataFrame, n_rows: int, *, id_col: str = "doc_id") -> DataFrame:
     """Per vocabulary term, the sample standard deviation (divisor N - 1) of its count over ``n_rows`` rows.
 
-    Rows without the term count 0; the deviation is 0 when ``n_rows < 2``.
+    Rows without the term count 0; the deviation is 0 when ``n_rows < 2``. The
+    squared distances from the mean are summed over the rows with the term, and
+    those of the zeros are added, so nothing cancels at large row counts.
     """
-    sums = counts.groupBy("token").agg(
-        F.sum("n").cast("double").alias("s"), F.sum(F.col("n") * F.col("n")).cast("double").alias("ss")
-    )
-    n = float(n_rows)
-    var = (F.coalesce("ss", F.lit(0.0)) - F.coalesce("s", F.lit(0.0)) * F.coalesce("s", F.lit(0.0)) / F.lit(n)) / F.lit(
-        max(n - 1.0, 1.0)
-    )
-    std = F.when(F.lit(n_rows) < 2, F.lit(0.0)).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
+    rows, mean = F.count("n"), F.avg("n")
+    squares = F.var_pop("n") * rows + mean * mean * rows * (F.lit(n_rows) - rows) / F.lit(float(max(n_rows, 1)))
+    sums = counts.groupBy("token").agg(squares.alias("squares"))
+    std = F.sqrt(F.coalesce("squares", F.lit(0.0)) / F.lit(max(n_rows - 1.0, 1.0)))
+    std = F.lit(0.0) if n_rows < 2 else std
     return vocab.select("token", "index").join(sums, "token", "left").select("token", "index", std.alias("std"))
 
 

@@ -34,18 +34,20 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly ``min(n, group size)`` rows per category value, chosen by seeded hash then id.
 
-    Rows with a null category are left out. The ``row_number`` filter runs as a
-    per-task ``WindowGroupLimit`` before the shuffle, so at most ``n`` rows per
-    category and task move, however large a category is.
+    Rows with a null category are left out. The ids are drawn first, from ids
+    and categories alone, and at most ``n`` per category and task move,
+    however large a category is. Then the rows of the drawn ids are fetched;
+    of rows that repeat an id, as many as were drawn.
     """
-    w = Window.partitionBy(category_col).orderBy(F.col("_h"), F.col(id_col))
-    return (
-        raw.where(F.col(category_col).isNotNull())
-        .withColumn("_h", seeded_hash(seed, id_col))
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= n)
-        .drop("_h", "_rank")
-    )
+    spark = raw.sparkSession
+    w = Window.partitionBy(category_col).orderBy(seeded_hash(seed, id_col), F.col(id_col))
+    ids = raw.where(F.col(category_col).isNotNull()).select(category_col, id_col)
+    drawn = ids.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n)
+    drawn = drawn.groupBy(F.col(category_col).alias("_category"), F.col(id_col).alias("_id")).agg(F.count("*").alias("_drawn"))
+    drawn = session.materialize(drawn, f"{session.run_folder(spark)}/drawn_ids/{uuid.uuid4().hex}")
+    rows = raw.join(drawn, (F.col(category_col) == F.col("_category")) & F.col(id_col).eqNullSafe(F.col("_id")))
+    same_id = Window.partitionBy("_category", "_id").orderBy(F.xxhash64(*raw.columns))
+    return rows.withColumn("_copy", F.row_number().over(same_id)).where("_copy <= _drawn").select(*raw.columns)
 
 
 BUILD_CATEGORY_SAMPLE_SQL = """

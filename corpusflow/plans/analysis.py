@@ -1,9 +1,8 @@
 """Train, evaluate and interpret the category classifier; score new submissions.
 
 The classifier is fitted on the training side of the seeded hash split of
-the clean corpus, once per training set and settings in a process, and the
-fitted pipeline is saved under the shared folder so later jobs can score with
-it. Evaluation reduces predictions to one small ``(actual, predicted, n)``
+the clean corpus, once per training set and settings, and saved under the
+shared folder, where later jobs and applications find it. Evaluation reduces predictions to one small ``(actual, predicted, n)``
 aggregate that feeds the metrics, the confusion table and the confusions.
 """
 
@@ -53,19 +52,20 @@ def landed_vocabulary(
 def fitted_classifier(
     spark: SparkSession, tables_dir: str, settings: clf.ClassifierSettings = clf.ClassifierSettings()
 ) -> clf.FittedClassifier:
-    """The classifier fitted on the training rows of ``articles``' clean corpus (once per process)."""
-    src = tables.table_path(tables_dir, "articles")
-    key = ("articles-train", session.derived_path(spark, "clean_corpus", src))
+    """The classifier fitted on the training rows of ``articles``' clean corpus, once per version of it and settings."""
+
+    def fit() -> clf.FittedClassifier:
+        train = split_content(tables.clean_corpus(spark, tables_dir)).where(F.col("split") == "train")
+        return clf.fit_classifier(train, settings, landed_vocabulary(spark, tables_dir, settings))
+
+    return clf.kept_classifier(spark, model_path(spark, tables_dir, settings), settings, fit)
 
-    def train() -> DataFrame:
-        return split_content(tables.clean_corpus(spark, tables_dir)).where(F.col("split") == "train")
 
-    fitted = clf.cached_fit(key, train, settings, lambda: landed_vocabulary(spark, tables_dir, settings))
-    model_path = session.derived_path(spark, f"models/{_settings_key(settings)}", src)
-    if not fitted.extras.get("saved") and not session.path_exists(spark, f"{model_path}/metadata"):
-        fitted.model.write().overwrite().save(model_path)
-    fitted.extras["saved"] = model_path
-    return fitted
+def model_path(
+    spark: SparkSession, tables_dir: str, settings: clf.ClassifierSettings = clf.ClassifierSettings()
+) -> str:
+    """Where the classifier for ``settings`` and the present ``articles`` is saved."""
+    return session.derived_path(spark, f"models/{_settings_key(settings)}", tables.table_path(tables_dir, "articles"))
 
 
 def _settings_key(s: clf.ClassifierSettings) -> str:

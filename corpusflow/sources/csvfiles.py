@@ -57,9 +57,8 @@ def write_articles_csv(df: DataFrame, path: str, *, sort_col: str = "category",
     into one file and is meant for bounded outputs such as samples only.
     """
     out = df.select(*[F.col(c).alias(ARTICLE_TO_CSV[c]) for c in ("title", "summary", "body", "category")])
-    ordered = out.orderBy(ARTICLE_TO_CSV[sort_col], F.xxhash64(*[F.col(c) for c in out.columns]))
-    if single_file:
-        ordered = ordered.coalesce(1)
+    order = [F.col(ARTICLE_TO_CSV[sort_col]), F.xxhash64(*[F.col(c) for c in out.columns])]
+    ordered = out.repartition(1).sortWithinPartitions(*order) if single_file else out.orderBy(*order)
     ordered.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}).csv(path)
 
 
@@ -70,7 +69,7 @@ def write_sample(
 
     Fails with ``FileNotFoundError`` (writing nothing) when ``src`` is missing.
     The drawn rows are kept as Parquet at ``dest/rows`` and returned; the CSV
-    is ``dest/csv``; rows per category are logged and written to ``dest/balance``.
+    is ``dest/csv``; rows per category are written to ``dest/balance``.
     """
     if not session.path_exists(spark, src):
         raise FileNotFoundError(f"article table not found: {src}")
@@ -78,9 +77,8 @@ def write_sample(
         sampling.stratified_sample(spark.read.parquet(src), n=n, seed=seed), f"{dest}/rows"
     )
     write_articles_csv(sample, f"{dest}/csv", single_file=True)
-    balance = session.materialize(sampling.sample_balance(sample), f"{dest}/balance")
-    for row in balance.collect():
-        log.info("sample %s: %d rows", row["category"], row["rows"])
+    session.materialize(sampling.sample_balance(sample), f"{dest}/balance")
+    log.info("sample written to %s", dest)
     return sample
 
 

@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,43 +31,39 @@ from corpusflow import session
 N_FIELDS = 5
 OUTPUT_COLUMNS = ("doc_id", "title", "summary", "body", "category", "export_id")
 
-RECORD_SCHEMA = (
-    "export_id long, record_no int, fields int, f0 string, f1 string, f2 string, f3 string, f4 string"
-)
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(sys.maxsize)
-    for pdf in batches:
-        out: dict[str, list] = {k: [] for k in ("export_id", "record_no", "fields", "f0", "f1", "f2", "f3", "f4")}
-        for export_id, text in zip(pdf["export_id"], pdf["csv_text"]):
-            reader = csv.reader(io.StringIO(text, newline=""))
-            header_seen = False
-            no = 0
-            for rec in reader:
-                if not rec:
-                    continue
-                if not header_seen:
-                    header_seen = True
+# Stands for a carriage return that ends no record while a file is parsed; no valid text holds it.
+_BARE_RETURN = "\udc0d"
+
+
+def _record_parser(kept: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function that turns batches of files into their records, a frame for each file, with the first ``kept`` fields."""
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        for pdf in batches:
+            for export_id, text in zip(pdf["export_id"], pdf["csv_text"], strict=True):
+                text = re.sub("\r(?!\n)", _BARE_RETURN, text or "")
+                records = [r for r in csv.reader(io.StringIO(text, newline="")) if r][1:]
+                if not records:
                     continue
-                out["export_id"].append(int(export_id))
-                out["record_no"].append(no)
-                out["fields"].append(len(rec))
-                for i in range(N_FIELDS):
-                    v = rec[i] if i < len(rec) else None
-                    out[f"f{i}"].append(v if v else None)
-                no += 1
-        yield pd.DataFrame(out)
+                out = {"export_id": export_id, "record_no": range(len(records)), "fields": [len(r) for r in records]}
+                for i in range(kept):
+                    values = [r[i] if i < len(r) else "" for r in records]
+                    out[f"f{i}"] = [v.replace(_BARE_RETURN, "\r") or None for v in values]
+                yield pd.DataFrame(out)
+
+    return parse
 
 
-def parse_export_records(exports: DataFrame) -> DataFrame:
+def parse_export_records(exports: DataFrame, *, kept: int = N_FIELDS) -> DataFrame:
     """One row per CSV record of every export file, before padding or cutting is visible.
 
     Columns: ``export_id``, ``record_no`` (0-based, after the header),
-    ``fields`` (the record's field count) and ``f0`` .. ``f4`` (the first five
-    fields, null when empty or missing).
+    ``fields`` (the record's field count) and ``f0``, ``f1`` and so on (the
+    first ``kept`` fields, null when empty or missing).
     """
-    return exports.select("export_id", "csv_text").mapInPandas(_parse_batches, RECORD_SCHEMA)
+    schema = ", ".join(["export_id long, record_no int, fields int", *[f"f{i} string" for i in range(kept)]])
+    return exports.select("export_id", "csv_text").mapInPandas(_record_parser(kept), schema)
 
 
 def records_to_articles(records: DataFrame) -> DataFrame:
@@ -88,13 +86,16 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 def validate_export_records(exports: DataFrame) -> DataFrame:
     """Records with a wrong field count or an index that begins another record too, with their reasons.
 
-    Index use is counted by one aggregate and joined back, so a heavily
-    repeated index splits across tasks (adaptive skew-join handling) instead
-    of landing in one window partition.
+    Each file is parsed once, for its indexes and field counts only. These and
+    the repeated indexes are written first, so both sides of the join come
+    straight from their shuffles and Spark can split a frequent index.
     """
-    records = parse_export_records(exports)
-    used = records.where(F.col("f0").isNotNull()).groupBy("f0").agg(F.count(F.lit(1)).alias("uses"))
-    tagged = records.join(used, "f0", "left").select(
+    spark = exports.sparkSession
+    base = f"{session.run_folder(spark)}/record_checks/{uuid.uuid4().hex}"
+    records = session.materialize(parse_export_records(exports, kept=1), f"{base}/records")
+    uses = records.where(F.col("f0").isNotNull()).groupBy("f0").agg(F.count(F.lit(1)).alias("uses"))
+    repeated = session.materialize(uses.where(F.col("uses") >= 2), f"{base}/repeated")
+    tagged = records.join(repeated, "f0", "left").select(
         "export_id",
         F.expr("try_cast(f0 AS BIGINT)").alias("doc_id"),
         F.col("fields").cast("int").alias("fields"),
@@ -103,7 +104,7 @@ def validate_export_records(exports: DataFrame) -> DataFrame:
                 F.array(
                     F.when(F.col("fields") < N_FIELDS, F.lit("short")),
                     F.when(F.col("fields") > N_FIELDS, F.lit("long")),
-                    F.when(F.coalesce(F.col("uses"), F.lit(0)) >= 2, F.lit("repeated")),
+                    F.when(F.col("uses").isNotNull(), F.lit("repeated")),
                 )
             )
         ).alias("reasons"),

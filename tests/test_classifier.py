@@ -117,3 +117,23 @@ def test_full_run_reports_every_step(spark, sf01):
     figures = {r.name: r.value for r in rows}
     assert figures["clean_rows"] <= figures["raw_rows"]
     assert figures["accuracy"] >= 0.5
+
+
+def test_saved_classifier_is_loaded_not_fitted_again(spark, sf01, fitted):
+    def fit():
+        raise AssertionError("fitted again")
+
+    path = analysis.model_path(spark, sf01)
+    assert clf.kept_classifier(spark, path, fitted.settings, fit) is fitted
+    loaded = clf.load_classifier(spark, path, fitted.settings)
+    assert (loaded.labels, loaded.vocabulary, loaded.train_rows) == (fitted.labels, fitted.vocabulary, fitted.train_rows)
+    assert loaded.losses == fitted.losses and len(loaded.losses) > 1
+    assert (loaded.regression.coefficientMatrix.toArray() == fitted.regression.coefficientMatrix.toArray()).all()
+
+
+def test_two_classes_have_a_coefficient_row_each(spark):
+    rows = [(i, "cat" if i % 2 else "dog", f"{'meow' if i % 2 else 'woof'} word{i % 3}") for i in range(12)]
+    train = spark.createDataFrame(rows, "doc_id long, category string, content string")
+    fitted = clf.fit_classifier(train, clf.ClassifierSettings(max_iter=5))
+    assert {r.category for r in clf.coefficients(spark, fitted).collect()} == {"cat", "dog"}
+    assert clf.predict(fitted, train).where("category = predicted_category").count() == 12

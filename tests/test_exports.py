@@ -119,3 +119,14 @@ def test_named_table_skips_unless_forced(spark, sf01, scratch):
     assert spark.table(name).count() == len(want)
     exports.land_named_table(spark, parsed.limit(1), name, f"{scratch}/named", drop=("doc_id",), force=True)
     assert spark.table(name).count() == 1
+
+
+def test_bare_carriage_returns_end_no_record(spark):
+    # A made-up export file with carriage returns inside an unquoted and a quoted field.
+    text = HEADER + '\r\n1,a\rb,"c\rd\r\ne",f,g\r\n2,t,s,b,c\r\n'
+    rows = exports.parse_exports(_exports(spark, [text])).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "a\rb", "c\rd\r\ne", "f", "g", 1), (2, "t", "s", "b", "c", 1)]
+
+
+def test_files_without_records_give_none(spark):
+    assert exports.parse_exports(_exports(spark, [None, "", HEADER, HEADER + "\n"])).count() == 0

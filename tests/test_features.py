@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import statistics
+
 import pytest
 from support import same_rows
 from pyspark.ml.feature import StandardScaler
@@ -60,3 +62,14 @@ def test_single_row_has_zero_deviation(spark):
 )
 def test_matches_duckdb_sql(spark, sf01, job, sql):
     assert same_rows(job(spark, sf01), sf01, sql)
+
+
+def test_deviation_keeps_its_precision_at_many_rows(spark):
+    counts = spark.createDataFrame([(1, "a", 3), (2, "a", 5), (1, "b", 1)], "doc_id long, token string, n long")
+    vocab = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "token string, index int")
+    few = {r.token: r["std"] for r in features.term_deviations(counts, vocab, 4).collect()}
+    assert few == pytest.approx({"a": statistics.stdev([3, 5, 0, 0]), "b": statistics.stdev([1, 0, 0, 0]), "c": 0.0})
+    large = spark.createDataFrame([(i, "a", 10**9 + i % 2) for i in range(1000)], "doc_id long, token string, n long")
+    found = features.term_deviations(large, vocab.where("token = 'a'"), 1000).first()["std"]
+    assert found == pytest.approx(statistics.stdev([i % 2 for i in range(1000)]))
+    assert {r["std"] for r in features.term_deviations(counts, vocab, 1).collect()} == {0.0}

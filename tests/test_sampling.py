@@ -74,3 +74,15 @@ def test_sample_missing_source(spark, scratch):
 def test_matches_duckdb_sql(spark, data_root, folder, job, sql):
     tables_dir = f"{data_root}/{folder}"
     assert same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_sample_draws_exactly_n_rows_of_repeated_and_missing_ids(spark):
+    rows = [(7, f"t{i}", "s", "b", "alpha") for i in range(5)] + [(None, f"t{i}", "s", "b", "beta") for i in range(3)]
+    sample = sampling.stratified_sample(articles_frame(spark, rows), n=2)
+    assert {r.category: r["rows"] for r in sampling.sample_balance(sample).collect()} == {"alpha": 2, "beta": 2}
+
+
+def test_sample_csv_is_sorted_by_category(spark, sf01, scratch):
+    csvfiles.write_sample(spark, f"{sf01}/articles.parquet", scratch)
+    found = [r.category for r in csvfiles.read_articles_csv(spark, f"{scratch}/csv").collect()]
+    assert len(set(found)) > 10 and found == sorted(found)

@@ -119,7 +119,7 @@ def test_stream_classification_equals_batch_scoring(spark, sf01, scratch):
     for upto in (2, 4):
         _deliver(spark, staged, feed, upto)
         streamed = classify.classify_submissions(
-            spark, feed, fitted.extras["saved"], fitted.labels, f"{scratch}/preds", f"{scratch}/ckpt"
+            spark, feed, analysis.model_path(spark, sf01), fitted.labels, f"{scratch}/preds", f"{scratch}/ckpt"
         )
     batch = analysis.score_submissions(fitted, spark.read.parquet(f"{sf01}/new_articles.parquet"))
     got = {r.item_id: (r.predicted_category, round(r.confidence, 9)) for r in streamed.collect()}

@@ -17,6 +17,7 @@ from corpusflow.functions.text import (
     strip_special_chars,
     tokenize,
 )
+from corpusflow.operators import profile
 
 CLEAN_CASES = [
     ("<p>Hello, World!</p>", "hello world"),
@@ -90,3 +91,11 @@ def test_blank_shortcut_agrees(spark):
 def test_filter_is_a_hash_lookup(spark):
     df = spark.createDataFrame([("x",)], "t string").where(~F.lower("t").isin(stopwords.report_stop_words()))
     assert "INSET" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_report_list_of_another_language(spark):
+    words = stopwords.report_stop_words(["zzextra"], language="italian")
+    assert {"della", "twelve", "zzextra"} <= set(words) and "myself" not in words
+    assert len(words) == len(set(words))
+    clean = spark.createDataFrame([("alpha", "della casa casa della")], "category string, body string")
+    assert [r.token for r in profile.term_counts_by_category(clean, stop_words=words).collect()] == ["casa"]
