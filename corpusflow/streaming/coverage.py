@@ -6,8 +6,9 @@ single streaming aggregation: the item's feed (known once the submission is
 seen), whether it has any review, and whether any review settled it with a
 verdict. The aggregation state (one row per item) lives in the checkpoint,
 so it survives restarts and no late review is ever dropped. Each batch
-upserts the changed items' current status into a keyed item table; the
-per-feed report is an aggregate over that table.
+upserts the changed items' current status into a keyed item table. Once a run
+has taken in what arrived, the counts per feed are upserted into a table of
+their own, which readers can use without touching the items.
 """
 
 from __future__ import annotations
@@ -65,12 +66,17 @@ def review_coverage_by_feed(
     reviews_pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Fold both streams into the item status table, then report coverage per feed."""
+    """Fold both streams into the item status table, then bring the table of counts per feed up to date and return it.
+
+    The counts are kept in ``status_table/by_feed``.
+    """
     subs = feed_stream(spark, submissions_dir, submissions_pattern, max_files_per_trigger=max_files_per_trigger)
     revs = feed_stream(spark, reviews_dir, reviews_pattern, max_files_per_trigger=max_files_per_trigger)
     table = KeyedTable(spark, status_table, ["item_id"])
     _run_upserts(item_status(item_events(subs, revs)), table, checkpoint)
-    return coverage_by_feed(table.read(schema=ITEM_STATUS_SCHEMA))
+    by_feed = KeyedTable(spark, f"{status_table}/by_feed", ["feed"])
+    by_feed.upsert(coverage_by_feed(table.read(schema=ITEM_STATUS_SCHEMA)), max(by_feed.batch_ids(), default=-1) + 1)
+    return by_feed.read()
 
 
 # DuckDB SQL of the same result over the whole tables.

@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from corpusflow.plans import analysis
+from corpusflow.sources.keyed_table import KeyedTable
 from corpusflow.streaming import classify, coverage, intake
 
 
@@ -110,6 +111,8 @@ def test_review_coverage_with_late_reviews(spark, sf01, scratch):
         _deliver(spark, revs, rev_dir, 3)
     result = coverage.review_coverage_by_feed(spark, sub_dir, rev_dir, f"{scratch}/status", f"{scratch}/ckpt")
     assert _table_rows(result) == _expected(sf01, coverage.STREAM_REVIEW_COVERAGE_BY_FEED_SQL)
+    kept = KeyedTable(spark, f"{scratch}/status/by_feed", ["feed"]).read()
+    assert _table_rows(kept) == _table_rows(result)
 
 
 def test_stream_classification_equals_batch_scoring(spark, sf01, scratch):
