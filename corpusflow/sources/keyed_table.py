@@ -50,9 +50,9 @@ class KeyedTable:
         names = session.list_dirs(self.spark, f"{self.path}/{folder}")
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix))
 
-    def batch_ids(self) -> list[int]:
-        """Batches that were written completely."""
-        return [b for b in self._ids("updates", "batch=") if session.path_exists(
+    def batch_ids(self, after: int = -1) -> list[int]:
+        """Batches later than ``after`` that were written completely."""
+        return [b for b in self._ids("updates", "batch=") if b > after and session.path_exists(
             self.spark, f"{self.path}/updates/batch={b}/_SUCCESS"
         )]
 
@@ -66,7 +66,7 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(f"{self.path}/updates/batch={int(batch_id)}")
         snaps = self.snapshot_ids()
         last = snaps[-1] if snaps else -1
-        pending = [b for b in self.batch_ids() if b > last]
+        pending = self.batch_ids(after=last)
         if self.compact_every and len(pending) >= self.compact_every:
             self.compact(max(pending))
 
@@ -82,7 +82,7 @@ class KeyedTable:
         parts = []
         if base is not None:
             parts.append(self.spark.read.parquet(f"{self.path}/snapshots/upto={base}"))
-        later = [b for b in self.batch_ids() if (base is None or b > base) and (before is None or b < before)]
+        later = [b for b in self.batch_ids(after=-1 if base is None else base) if before is None or b < before]
         if later:
             folders = [f"{self.path}/updates/batch={b}" for b in later]
             updates = self.spark.read.option("basePath", f"{self.path}/updates").parquet(*folders)
