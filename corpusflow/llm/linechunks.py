@@ -1,12 +1,14 @@
 """Remove passages of lines that other documents already have, by content-defined chunks.
 
-A rolling hash over the hashes of neighbouring lines says where a chunk begins,
-so the same passage is cut in the same places wherever it stands, and inserted
-lines before it shift nothing. A passage rarely begins and ends with a chunk;
-therefore the beginnings and endings of chunks count as candidates too. A long
-line is a chunk of its own.
-
-Candidates travel as hashes. Only those whose hash occurs more than once are
+From every line on, the shortest run of lines that is long enough to be a
+passage is a chunk, and so is the shortest such run up to every line. Where a
+chunk begins and ends depends on its own lines only, so the same passage has
+the same chunks wherever it stands. They cover all of its lines: a line too
+near the end to begin a chunk is in the one that ends with the passage. What
+two documents share is therefore found from its first line to its last. A long
+line is a chunk of its own as well.
+
+Chunks travel as hashes. Only those whose hash occurs more than once are
 read again and compared byte by byte; hashes that stand for different bytes
 are left alone. The document with the smallest id keeps the passage.
 """
@@ -25,25 +27,15 @@ from corpusflow.llm import bytetext
 from corpusflow.llm.scratch import Scratch
 
 
-def candidate_spans(lines: np.ndarray, words: np.ndarray, *, min_words: int, long_line: int, every: int) -> list[tuple[int, int]]:
-    """``(first line, line after the last)`` of the candidates among lines with these hashes and word counts."""
-    n = len(lines)
-    rolling = bytetext.mix(lines + np.concatenate([np.zeros(1, np.uint64), lines[:-1]]) * np.uint64(0x9E3779B97F4A7C15))
-    begins = rolling % np.uint64(every) == 0
-    alone = words >= long_line
-    begins |= alone
-    begins[1:] |= alone[:-1]
-    begins[0] = True
+def candidate_spans(words: np.ndarray, *, min_words: int, long_line: int) -> tuple[np.ndarray, np.ndarray]:
+    """First lines, and lines after the last, of the chunks among lines with these word counts."""
+    n, at = len(words), np.arange(len(words) + 1)
     total = np.concatenate([[0], np.cumsum(words)])
-    edges = [*np.flatnonzero(begins).tolist(), n]
-    found = []
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        if b - a == 1:
-            found += [(a, b)] * bool(alone[a])
-            continue
-        heads = {(a, e) for e in range(a + 2, b + 1)}
-        found += sorted(heads | {(s, b) for s in range(a, b - 1)})
-    return [(a, b) for a, b in found if total[b] - total[a] >= min_words]
+    ends = np.maximum(at + 2, np.searchsorted(total, total + min_words))
+    starts = np.minimum(at - 2, np.searchsorted(total, total - min_words, "right") - 1)
+    onward, back, alone = ends <= n, starts >= 0, np.flatnonzero(words >= long_line)
+    first, after = np.concatenate([at[onward], starts[back], alone]), np.concatenate([ends[onward], at[back], alone + 1])
+    return np.divmod(np.unique(first * (n + 1) + after), n + 1)
 
 
 def _spans(docs: DataFrame, **sizes: int) -> DataFrame:
@@ -58,9 +50,8 @@ def _spans(docs: DataFrame, **sizes: int) -> DataFrame:
                 words = np.searchsorted(first_words, stops) - np.searchsorted(first_words, starts)
                 row, span, start, stop = [], [], [], []
                 for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
-                    own = candidate_spans(lines[a:b], words[a:b], **sizes) if b > a else []
-                    if own:
-                        p, q = np.array(own).T + a
+                    p, q = (x + a for x in candidate_spans(words[a:b], **sizes))
+                    if len(p):
                         code = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines[a:b] * bytetext.powers(b - a))])
                         code = (code[q - a] - code[p - a]) * bytetext.inverse_powers(b - a)[p - a]
                         row.append(np.full(len(p), i))
@@ -84,15 +75,14 @@ def _with_marks(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
 
 
 def drop_repeated_passages(
-    docs: DataFrame, *, min_words: int = 10, long_line: int = 50, every: int = 3, copy_share: float = 1.0
+    docs: DataFrame, *, min_words: int = 10, long_line: int = 50, copy_share: float = 1.0
 ) -> DataFrame:
     """The rows of ``docs(doc_id, text, ...)`` without the passages that a smaller ``doc_id`` has, and ``removed_bytes``.
 
-    A passage is a chunk of at least two lines and ``min_words`` words, or one
-    line of at least ``long_line`` words. ``every`` is the mean number of lines
-    of a chunk. Inside one document the first occurrence stays. Lines are what
-    ``\\n`` separates, and empty lines count for nothing; a removed passage goes
-    with the line break after it.
+    A passage is any run of at least two lines and ``min_words`` words, or one
+    line of at least ``long_line`` words. Inside one document the first
+    occurrence stays. Lines are what ``\\n`` separates, and empty lines count for
+    nothing; a removed passage goes with the line break after it.
 
     A text of which more than ``copy_share`` repeats elsewhere is a copy of a
     document rather than a document with copied passages, and stays whole; the
@@ -102,7 +92,7 @@ def drop_repeated_passages(
     """
     scratch = Scratch(docs.sparkSession, "passages")
     docs = docs.drop("removed_bytes")
-    spans = scratch.save(_spans(docs, min_words=min_words, long_line=long_line, every=every), "spans")
+    spans = scratch.save(_spans(docs, min_words=min_words, long_line=long_line), "spans")
     repeated = spans.groupBy("span").agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper")).where("n > 1")
     repeated = scratch.save(repeated.drop("n"), "repeated")
     marked = scratch.save(spans.join(repeated, "span"), "marked")

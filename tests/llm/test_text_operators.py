@@ -15,15 +15,23 @@ def test_repeated_passages_stay_only_in_the_first_document(documents, rng):
     texts = {i: t for i, t, _ in rows}
     assert len(found) == len(rows) and all(found[i]["text"] == texts[i] for i in (0, 900, 901, 902, None))
     for i in range(1, 6):
-        left = found[i]["text"].split("\n")
-        assert set(own[i]) <= set(left) and long_line not in left
-        assert len(left) <= 6 + 3  # at most the ends of the passage are left
+        assert found[i]["text"] == "\n".join([*own[i], ""])
         assert found[i]["removed_bytes"] == len(texts[i].encode()) - len(found[i]["text"].encode())
     whole = linechunks.drop_repeated_passages(documents(rows), copy_share=0.3).collect()
     assert {r["doc_id"]: r["text"] for r in whole} == texts
     assert linechunks.drop_repeated_passages(documents([])).collect() == []
 
 
+def test_short_passages_go_from_the_first_line_to_the_last(documents, rng):
+    sizes = [(14, 14), (3, 8), (20, 20, 20), (8, 8, 1), (1, 1, 9), (15, 2, 15, 20), (4, 3, 2, 1), (12, 12, 12, 12, 12)]
+    passages = ["\n".join(sentence(rng, n) for n in own) for own in sizes * 5]
+    around = [[sentence(rng, 9), sentence(rng, 30)] for _ in passages]
+    rows = [(i, f"{sentence(rng, 9)}\n{p}\n{sentence(rng, 20)}", "s") for i, p in enumerate(passages)]
+    rows += [(100 + i, "\n".join([around[i][0], p, around[i][1]]), "s") for i, p in enumerate(passages)]
+    found = {r["doc_id"]: r["text"] for r in linechunks.drop_repeated_passages(documents(rows)).collect()}
+    assert found == {i: "\n".join(around[i - 100]) if i >= 100 else text for i, text, _ in rows}
+
+
 def test_first_occurrence_within_a_document_stays():
     marks = [(0, 4, 7, True), (2, 6, 7, True), (8, 12, 7, True)]
     assert linechunks.without(b"a\nb\na\nb\na\nb\nc", marks) == b"a\nb\na\nb\nc"
