@@ -9,8 +9,9 @@ two documents share is therefore found from its first line to its last. A long
 line is a chunk of its own as well.
 
 Chunks travel as hashes. Only those whose hash occurs more than once are
-read again and compared byte by byte; hashes that stand for different bytes
-are left alone. The document with the smallest id keeps the passage.
+read again and compared byte by byte, empty lines aside; where a hash stands
+for different bytes, each of them is a passage of its own. The document with
+the smallest id keeps the passage.
 """
 
 from __future__ import annotations
@@ -67,6 +68,12 @@ def _spans(docs: DataFrame, **sizes: int) -> DataFrame:
     return texts.mapInArrow(cut, "doc_id bigint, text_id bigint, span bigint, start bigint, stop bigint")
 
 
+def _marks(marked: DataFrame) -> DataFrame:
+    """``(doc_id, text_id, marks)`` of the texts with repeated spans; a mark is ``(start, stop, span, keeps)``."""
+    mark = F.struct("start", "stop", "span", F.col("doc_id").eqNullSafe(F.col("keeper")).alias("keeps"))
+    return marked.groupBy("doc_id", "text_id").agg(F.collect_set(mark).alias("marks"))
+
+
 def _with_marks(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
     """``docs`` with the column ``_marks`` of the same text under the same id."""
     marks = marks.select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id"), F.col("marks").alias("_marks"))
@@ -97,17 +104,22 @@ def drop_repeated_passages(
     repeated = scratch.save(repeated.drop("n"), "repeated")
     marked = scratch.save(spans.join(repeated, "span"), "marked")
 
-    # Byte comparison: a hash that stands for more than one text marks nothing.
-    mark = F.struct("start", "stop", "span", F.col("doc_id").eqNullSafe(F.col("keeper")).alias("keeps"))
-    marks = scratch.save(marked.groupBy("doc_id", "text_id").agg(F.collect_set(mark).alias("marks")), "marks")
+    # Byte comparison: where a hash stands for more than one text, equal bytes are grouped instead.
+    marks = scratch.save(_marks(marked), "marks")
     texts = _with_marks(docs.select("doc_id", "text"), marks, "inner")
-    read = texts.select(F.encode("text", "UTF-8").alias("bytes"), F.explode("_marks").alias("mark"))
-    piece = F.substring("bytes", F.col("mark.start").cast("int") + 1, (F.col("mark.stop") - F.col("mark.start")).cast("int"))
-    pieces = read.select("mark.span", piece.alias("piece")).distinct()
+    read = texts.select("doc_id", F.xxhash64("text").alias("text_id"), "text", F.explode("_marks").alias("mark"))
+    start, stop = F.col("mark.start").cast("int"), F.col("mark.stop").cast("int")
+    piece = F.substring(F.encode("text", "UTF-8"), start + 1, stop - start).cast("string")
+    piece = F.regexp_replace(piece, "\n{2,}", "\n")
+    read = read.select("doc_id", "text_id", "mark.span", "mark.start", "mark.stop", piece.alias("piece"))
+    pieces = read.select("span", "piece").distinct()
     differing = scratch.save(pieces.groupBy("span").count().where("count > 1").select("span"), "differing")
     if not differing.isEmpty():
-        marked = marked.join(differing, "span", "left_anti")
-        marks = scratch.save(marked.groupBy("doc_id", "text_id").agg(F.collect_set(mark).alias("marks")), "marks")
+        apart = scratch.save(read.join(differing, "span", "left_semi").distinct(), "apart")
+        kinds = apart.groupBy("span", "piece").agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper")).where("n > 1")
+        kinds = scratch.save(kinds.withColumn("kind", F.monotonically_increasing_id()).drop("n"), "kinds")
+        apart = apart.join(kinds, ["span", "piece"]).withColumn("span", F.col("kind")).select(*marked.columns)
+        marks = scratch.save(_marks(marked.join(differing, "span", "left_anti").unionByName(apart)), "marks")
 
     schema = StructType([*docs.schema.fields, StructField("removed_bytes", LongType())])
     names, text_at = schema.names, docs.columns.index("text")

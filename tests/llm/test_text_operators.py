@@ -1,5 +1,7 @@
 import re
 
+import numpy as np
+
 from corpusflow.llm import langid, linechunks, mixing, packing, pagediff, quality
 from tests.llm.conftest import sentence
 
@@ -32,6 +34,20 @@ def test_short_passages_go_from_the_first_line_to_the_last(documents, rng):
     assert found == {i: "\n".join(around[i - 100]) if i >= 100 else text for i, text, _ in rows}
 
 
+def test_passages_with_other_spacing_or_an_equal_hash_are_told_apart_by_their_bytes(documents, rng):
+    lines, ends = [sentence(rng, 12) for _ in range(3)], [sentence(rng, 9) for _ in range(8)]
+    rows = [(i, "\n\n\n".join(lines) if i == 2 else "\n".join(lines), "s") for i in range(4)]
+    # Made up so that the two lines have one polynomial hash modulo 2**64 (a Thue-Morse sequence and its complement).
+    bits = [i.bit_count() % 2 for i in range(1 << 12)]
+    alike = [" ".join("ab"[b ^ flip] for b in bits) for flip in (0, 1)]
+    rows += [(4 + i, alike[i % 2], "s") for i in range(4)]
+    rows = [(i, f"{text}\n{ends[i]}", "s") for i, text, _ in rows]
+    found = {r["doc_id"]: r["text"] for r in linechunks.drop_repeated_passages(documents(rows)).collect()}
+    assert found == {i: text if i in (0, 4, 5) else ends[i] for i, text, _ in rows}
+    hashes = [linechunks.bytetext.span_hashes(np.frombuffer(x.encode(), np.uint8), np.array([0]), np.array([len(x)])) for x in alike]
+    assert hashes[0] == hashes[1]
+
+
 def test_first_occurrence_within_a_document_stays():
     marks = [(0, 4, 7, True), (2, 6, 7, True), (8, 12, 7, True)]
     assert linechunks.without(b"a\nb\na\nb\na\nb\nc", marks) == b"a\nb\na\nb\nc"
