@@ -9,9 +9,6 @@ from corpusflow.llm import annhash, jaccard, langid, linechunks, mixing, packing
 from corpusflow.llm.scratch import Scratch
 from corpusflow.tables import read_table
 
-#: Texts of which more than this share repeats elsewhere are left to document-level de-duplication.
-COPY_SHARE = 1 / 3
-
 
 def _fold(folds: int) -> Column:
     """The part of the documents, from 0, that a document's id puts it in."""
