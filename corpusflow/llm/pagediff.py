@@ -41,13 +41,22 @@ FRAME = set("nav header footer aside form button select dialog menu template nos
 #: Elements without an end tag.
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Words of class, id and role attributes that name a part of the frame.
-FRAME_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|advertisement|banner|breadcrumbs?|comments?|comment-list|complementary|consent|contentinfo|"
-    r"cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|"
-    r"share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])"
+#: Classes, ids and roles that name a part of the frame.
+FRAME_NAMES = set(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies cookie-banner "
+    "cookie-bar cookie-consent cookie-notice footer header main-menu main-nav menu modal nav nav-menu navbar navigation newsletter "
+    "notice page-footer popup promo share share-buttons sharing sidebar site-footer site-header site-nav social social-links "
+    "social-share sponsored subscribe toolbar widget widget-area".split()
 )
 
+#: Names of parts that hold articles of their own, such as comments, and never the page's.
+ASIDE_NAMES = set(
+    "comment comments comments-area comment-list commentlist disqus disqus_thread related related-posts replies respond".split()
+)
+
+#: What a form holds only if the whole page is inside it.
+PAGE_PARTS = re.compile(r"<(?:article|main|nav|header|footer|h1)\b", re.I)
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
@@ -55,9 +64,16 @@ TOKEN = re.compile(
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def wraps_page(page: str, start: int) -> bool:
+    """Whether the form that begins at ``start`` holds the page's parts or most of the page."""
+    end = page.lower().find("</form", start)
+    end = len(page) if end < 0 else end
+    return 2 * (end - start) > len(page) or bool(PAGE_PARTS.search(page, start, end))
+
+
 def page_lines(page: str) -> list[Line]:
     """Every line of text on the page, in order."""
-    open_: list[tuple[str, bool, bool]] = []  # name, inside the frame, inside an article
+    open_: list[tuple[str, int, int]] = []  # name, inside the frame (2: in a part that cannot hold the article), inside main (1) or an article (2)
     out: list[Line] = []
     words: list[str] = []
 
@@ -65,8 +81,8 @@ def page_lines(page: str) -> list[Line]:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            framed, article = open_[-1][1:] if open_ else (False, False)
-            out.append((text, "article" if article and not framed else "/".join(x[0] for x in open_), framed))
+            framed, inside = open_[-1][1:] if open_ else (0, 0)
+            out.append((text, "article" if inside and not framed else "/".join(x[0] for x in open_), framed > 0))
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -85,12 +101,21 @@ def page_lines(page: str) -> list[Line]:
         elif name not in EMPTY and not attributes.endswith("/"):
             if name in ("p", "li", "td", "th", "tr", "option", "dt", "dd") and open_ and open_[-1][0] == name:
                 open_.pop()
-            _, framed, article = open_[-1] if open_ else ("", False, False)
-            named = " ".join("".join(x) for x in NAMED.findall(attributes)).lower() if attributes else ""
-            main = name in ("article", "main") or 'role="main"' in attributes
-            framed = framed or (name in FRAME and not (article and name == "header"))
-            framed = framed or (bool(named) and not main and name != "body" and name != "html" and bool(FRAME_WORDS.search(named)))
-            open_.append((name, framed, article or main))
+            _, framed, inside = open_[-1] if open_ else ("", 0, 0)
+            named = set(" ".join("".join(x) for x in NAMED.findall(attributes)).lower().split()) if attributes else set()
+            if name == "main" or "main" in named and 'role="main"' in attributes:
+                framed, inside = (framed if inside else 0), max(inside, 1)
+            elif name == "article":
+                # An article inside another one is a comment or a teaser.
+                framed, inside = (framed if inside == 2 or framed == 2 else 0), 2
+            elif name in FRAME and not (inside and name == "header") and not (name == "form" and wraps_page(page, at)):
+                framed = 2
+            elif name not in ("body", "html") and named:
+                if named & ASIDE_NAMES:
+                    framed = 2
+                elif named & FRAME_NAMES - ({"header"} if inside else set()):
+                    framed = max(framed, 1)
+            open_.append((name, framed, inside))
     words.append(page[at:])
     end_line()
     return out

@@ -136,6 +136,17 @@ def test_main_text_of_pages(spark):
     assert pagediff.extract_main_text(table.where("false")).collect() == []
 
 
+def test_wrappers_of_a_page_do_not_hide_its_article():
+    article = '<article><div class="entry-header"><h1>Head</h1></div><p>Body</p><form>Your mail</form></article>'
+    comments = '<div id="comments"><article class="comment">Nice!</article></div>'
+    around = ["<form action=x>%s</form>", '<div class="has-sidebar">%s</div>', '<div class="content sidebar">%s</div>', "<main><form>%s</form></main>"]
+    for wrapper in [*around, '<section class="elementor-widget">%s</section>']:
+        page = f"<html><body>{wrapper % ('<nav>Menu</nav>' + article + comments)}</body></html>"
+        assert pagediff.main_text(pagediff.page_lines(page), []) == "Head\nBody"
+    plain = "<body><form id=aspnetForm><div id=menu>Menu</div><div>Body without an article</div></form></body>"
+    assert pagediff.main_text(pagediff.page_lines(plain), []) == "Body without an article"
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert pagediff.shared_lines([1, 2, 3, 4, 5], [9, 2, 4, 3, 5]) in ({1, 2, 4}, {1, 3, 4})
     assert pagediff.shared_lines([7, 7, 7], [7, 7]) == {0, 1} and pagediff.shared_lines([], [1]) == set()
