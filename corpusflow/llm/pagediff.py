@@ -3,10 +3,11 @@
 Pages of one site are put in the order of their URL paths, and each is compared
 with the page next to it. Both are lists of lines; the longest common
 subsequence aligns them, and lines that the two share are the site's frame and
-go. A line outside an article counts as shared when it fills the same place of
+go. A line in a stated frame counts as shared when it fills the same place of
 the same frame (a menu entry in the menu), whatever it says. Lines inside an
-element that marks an article are compared by their text with the frame only,
-so two copies of an article on one site do not erase each other.
+``article`` element are not compared and always stay, so two copies of an
+article on one site do not erase each other, nor does a menu entry erase the
+heading it leads to. Lines elsewhere, also in ``main``, are compared.
 
 Some frames cannot be learnt from a neighbour, because a site has one page or
 its neighbour has another layout. Elements whose purpose HTML itself states
@@ -82,7 +83,7 @@ def page_lines(page: str) -> list[Line]:
         words.clear()
         if text:
             framed, inside = open_[-1][1:] if open_ else (0, 0)
-            out.append((text, "article" if inside and not framed else "/".join(x[0] for x in open_), framed > 0))
+            out.append((text, "article" if inside == 2 and not framed else "/".join(x[0] for x in open_), framed > 0))
 
     at = 0
     for token in TOKEN.finditer(page):

@@ -147,6 +147,11 @@ def test_wrappers_of_a_page_do_not_hide_its_article():
     assert pagediff.main_text(pagediff.page_lines(plain), []) == "Body without an article"
 
 
+def test_lines_of_main_that_pages_share_go():
+    pages = [pagediff.page_lines(f"<main><p>Only page {i} says this much</p><p>Tell a friend</p></main>") for i in (1, 2)]
+    assert pagediff.main_text(*pages) == "Only page 1 says this much"
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert pagediff.shared_lines([1, 2, 3, 4, 5], [9, 2, 4, 3, 5]) in ({1, 2, 4}, {1, 3, 4})
     assert pagediff.shared_lines([7, 7, 7], [7, 7]) == {0, 1} and pagediff.shared_lines([], [1]) == set()
