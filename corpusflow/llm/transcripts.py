@@ -74,7 +74,7 @@ class SpeakerModel:
 
 
 def fit(labelled: DataFrame) -> SpeakerModel:
-    """Count a model from ``labelled(text, states)``, one of ``STATES`` for each line of the text.
+    """Count a model from ``labelled(text, states)``, one of ``STATES`` for each line of the text, or null if it is not known.
 
     Every chance starts from a small count, so a table without rows gives a
     model that knows only that a turn has to begin and that markers tell roles.
@@ -88,10 +88,14 @@ def fit(labelled: DataFrame) -> SpeakerModel:
                     continue
                 state_before, line_before = None, None
                 for line, state in zip(text.split("\n"), states, strict=False):
-                    now = STATES.index(state)
-                    seen["first" if state_before is None else "after", now if state_before is None else state_before, now] += 1
-                    for name, value in zip(SEEN, read_line(line, line_before)[0], strict=True):
-                        seen[name, now, value] += 1
+                    now = None if state is None else STATES.index(state)
+                    if now is not None:
+                        if line_before is None:
+                            seen["first", now, now] += 1
+                        elif state_before is not None:
+                            seen["after", state_before, now] += 1
+                        for name, value in zip(SEEN, read_line(line, line_before)[0], strict=True):
+                            seen[name, now, value] += 1
                     state_before, line_before = now, line
         yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["kind", "state", "value", "n"])
 
