@@ -57,8 +57,14 @@ def largest_embedding_products(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``bin_id, position, doc_id, start, length``: which part of which document goes into which training sequence."""
-    return packing.pack(read_table(spark, tables_dir, "documents"))
+    """``bin_id, position, doc_id, start, length``: which part of which document goes into which training sequence.
+
+    No sequence has parts of two near copies.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source", F.xxhash64("doc_id", "text").alias("row_id"))
+    groups = jaccard.similar_groups(docs.select(F.col("row_id").alias("doc_id"), "text")).where("n_shingles > 0")
+    groups = groups.select(F.col("doc_id").alias("row_id"), "component_id").distinct()
+    return packing.pack(docs.join(groups, "row_id", "left"), cluster="component_id")
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

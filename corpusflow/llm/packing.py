@@ -59,21 +59,30 @@ def best_fit(sizes: list[int], clusters: list[int], sources: list[int], capacity
 
 
 def pack(
-    docs: DataFrame, *, capacity: int = 8192, source_share: float = 0.5, shard_rows: int = 2000, seed: int = 23
+    docs: DataFrame,
+    *,
+    capacity: int = 8192,
+    source_share: float = 0.5,
+    shard_rows: int = 2000,
+    seed: int = 23,
+    cluster: str | None = None,
 ) -> DataFrame:
     """``(bin_id, position, doc_id, start, length)`` for every piece of ``docs(doc_id, text, source)``.
 
     Lengths are characters. A text longer than ``capacity`` is cut into pieces
     of that length and a rest; joining the pieces of a document by ``start``
-    gives back its text. Documents with equal texts are a cluster of which a
-    bin takes one piece; of one source a bin takes no further piece once that
-    fills ``source_share`` of it. Null and empty texts take no room and are in
+    gives back its text. Documents with equal values in the column ``cluster``
+    are a cluster of which a bin takes one piece; without that column, or where
+    it is null, equal texts are. Of one source a bin takes no further piece once
+    that fills ``source_share`` of it. Null and empty texts take no room and are in
     no bin. Rows with equal ids are packed separately.
     """
-    length = F.length("text")
+    length, copies = F.length("text"), F.xxhash64("text")
+    if cluster:
+        copies = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(copies)
     pieces = docs.where(length > 0).select(
         "doc_id",
-        F.xxhash64("text").alias("cluster"),
+        copies.alias("cluster"),
         F.xxhash64("source").alias("from_source"),
         length.alias("size"),
         F.explode(F.sequence(F.lit(0).cast("long"), length.cast("long") - 1, F.lit(capacity).cast("long"))).alias("start"),

@@ -2,7 +2,7 @@ import re
 
 import numpy as np
 
-from corpusflow.llm import langid, linechunks, mixing, packing, pagediff, quality
+from corpusflow.llm import jobs, langid, linechunks, mixing, packing, pagediff, quality
 from tests.llm.conftest import sentence
 
 ODD = [(900, None, "a"), (901, "", "a"), (902, "\n\n", None), (None, "no id at all", "b")]
@@ -70,6 +70,16 @@ def test_packed_pieces_give_back_every_text(documents, rng):
     assert packing.pack(documents([])).collect() == []
 
 
+def test_near_copies_are_packed_apart(spark, documents, rng, tmp_path):
+    text = sentence(rng, 100)
+    rows = [(i, f"{text} {sentence(rng, 1)} {i}", "s") for i in range(12)] + [(20 + i, sentence(rng, 40), f"s{i}") for i in range(12)]
+    documents([*rows, *ODD]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.pack_documents(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in found} == {i for i, t, _ in [*rows, *ODD] if t}
+    bins = [r["bin_id"] for r in found if (r["doc_id"] or 0) < 12 and r["doc_id"] is not None]
+    assert len(bins) == len(set(bins)) == 12
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     assert packing.best_fit([7, 6, 3, 3], [1, 2, 1, 3], [1, 2, 3, 4], 10, 10) == [0, 1, 1, 0]
     assert packing.best_fit([5, 4, 4], [1, 2, 3], [1, 1, 2], 10, 5) == [0, 1, 0]
