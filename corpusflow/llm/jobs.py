@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm import annhash, jaccard, langid, linechunks, mixing, packing, pagediff, quality, topk
+from corpusflow.llm import annhash, bytepairs, jaccard, langid, linechunks, mixing, packing, pagediff, quality, resampling, topk
 from corpusflow.llm.scratch import Scratch
 from corpusflow.tables import read_table
 
@@ -82,3 +84,24 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = langid.predict(docs, langid.fit(docs.where(_fold(4) != 2)), ["doc_id"])
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, n_features, weight, score, rank``: the twentieth of the documents that is most like the benchmark's texts has a rank."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def encode_and_decode(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of every document's token ids and of the bytes they stand for.
+
+    ``rank_file`` defaults to the multilingual vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    """
+    ranks = bytepairs.read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = bytepairs.decode(bytepairs.encode(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
