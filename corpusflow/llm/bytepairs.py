@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
-from functools import cache, lru_cache
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,10 @@ from corpusflow.llm import bytetext
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces of up to this many characters are remembered by a task, this many of them.
-REMEMBERED_LENGTH, REMEMBERED = 48, 1 << 16
+REMEMBERED_LENGTH, REMEMBERED = 32, 1 << 18
+
+#: Stands for the rank of a pair that the vocabulary does not have.
+NO_RANK = 1 << 60
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,42 +44,37 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """The token ids of one piece; all single bytes must have a rank."""
     if piece in ranks:
         return (ranks[piece],)
-    n = len(piece)
-    leaves, nothing = 1 << (n - 1).bit_length(), 1 << 62
+    n, rank_of = len(piece), ranks.get
+    leaves = 1 << (n - 1).bit_length()
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     # A pair is its rank times n plus its position, so the smallest is the leftmost of the lowest rank.
-    tree = [nothing] * (2 * leaves)
-    for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
-        if rank is not None:
-            tree[leaves + i] = rank * n + i
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(i: int, pair: int) -> None:
-        node = leaves + i
-        tree[node] = pair
-        while node > 1:
-            least = min(tree[node], tree[node ^ 1])
-            node >>= 1
-            if tree[node] == least:
-                break
-            tree[node] = least
-
-    def pair_at(i: int) -> int:
-        rank = ranks.get(piece[i : after[after[i]]]) if after[i] < n else None
-        return nothing if rank is None else rank * n + i
-
-    while tree[1] != nothing:
-        i = tree[1] % n
+    level = [rank_of(piece[i : i + 2], NO_RANK) * n + i for i in range(n - 1)] + [NO_RANK] * (leaves - n + 1)
+    tree = level
+    while len(level) > 1:
+        level = list(map(min, level[::2], level[1::2]))
+        tree = level + tree
+    tree.insert(0, NO_RANK)  # the root is at 1, and below each node are those at twice its place
+    while (least := tree[1]) < NO_RANK:
+        i = least % n
         gone = after[i]
-        after[i] = after[gone]
-        if after[i] < n:
-            before[after[i]] = i
-        update(gone, nothing)
-        update(i, pair_at(i))
-        if before[i] >= 0:
-            update(before[i], pair_at(before[i]))
+        end = after[i] = after[gone]
+        changed = [(gone, NO_RANK), (i, NO_RANK)]
+        if end < n:
+            before[end] = i
+            changed[1] = (i, rank_of(piece[i : after[end]], NO_RANK) * n + i)
+        if i:
+            changed.append((before[i], rank_of(piece[before[i] : end], NO_RANK) * n + before[i]))
+        for position, pair in changed:
+            node = leaves + position
+            tree[node] = pair
+            while node > 1:
+                beside = tree[node ^ 1]
+                if beside < pair:
+                    pair = beside
+                node >>= 1
+                if tree[node] == pair:
+                    break
+                tree[node] = pair
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : after[i]]])
@@ -83,6 +82,22 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple(ids)
 
 
+class Remembered(dict):
+    """The ids of pieces, merged when first asked for; short ones are remembered until there are too many."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = merge(piece.encode(), self.ranks)
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 @cache
 def newer_characters() -> str:
     """A character class of what ``regex`` takes for letters and digits, but the tokenizer library, with older tables, does not."""
@@ -120,15 +135,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, pattern: str = PATTERN)
     sent, newer = docs.sparkSession.sparkContext.broadcast(ranks), newer_characters()
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, split = sent.value, splitter(pattern, newer)
-        remembered = lru_cache(REMEMBERED)(lambda piece: merge(piece.encode(), known))
+        remembered, split = Remembered(sent.value), splitter(pattern, newer)
         for batch in batches:
             for rows, _, _ in bytetext.pieces(batch, "text"):
                 ids: list[int] = []
                 ends = [0]
                 for text in rows.column(1).to_pylist():
-                    for piece in split(text) if text else ():
-                        ids += remembered(piece) if len(piece) <= REMEMBERED_LENGTH else merge(piece.encode(), known)
+                    ids.extend(chain.from_iterable(map(remembered.__getitem__, split(text or ""))))
                     ends.append(len(ids))
                 found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([rows.column(0), found], ["doc_id", "ids"])
