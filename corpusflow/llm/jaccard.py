@@ -298,6 +298,7 @@ def similar_groups(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Dat
     grouped = scratch.save(grouped.withColumn("component", F.coalesce("component", "set_id")), "grouped")
     least = scratch.save(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "least_id")
     named = scratch.save(grouped.join(least, "component").select("set_id", "component_id"), "named")
+    scratch.keep_only("documents", "named")
     return documents.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -37,8 +37,15 @@ class LanguageModel:
     threshold: float
 
 
+#: Texts whose n-grams are counted at once, which bounds a worker's memory.
+COUNTED = 256
+
+
 def _ngram_buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of the 3 and of the 4 bytes that begin at each byte, after lower-casing and with white space as one symbol."""
+    """Bucket of the 3 and of the 4 bytes that begin at each byte of one text, after lower-casing and with white space as one symbol.
+
+    White space follows the text.
+    """
     b = bytetext.LOWER[data].astype(np.uint32)
     b[bytetext.SPACE[data]] = 32
     accented = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)  # capitals of Latin-1 in UTF-8
@@ -52,17 +59,22 @@ def _ngram_buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ngram_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each text, the share of its n-grams in each bucket."""
+    """For each text, the share of its n-grams in each bucket; neighbouring texts do not matter."""
     out = np.zeros((len(offsets) - 1, BUCKETS), np.float32)
-    grams = _ngram_buckets(data) if len(data) else ()
     for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
-        for g in grams if b > a else ():
-            out[i] += np.bincount(g[a:b], minlength=BUCKETS)
         if b > a:
-            out[i] /= 2 * (b - a)
+            out[i] = np.bincount(np.concatenate(_ngram_buckets(data[a:b])), minlength=BUCKETS) / (2 * (b - a))
     return out
 
 
+def _counted(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Parts of a batch with the n-gram shares of their texts."""
+    for rows, data, offsets in bytetext.pieces(batch, column):
+        for first in range(0, rows.num_rows, COUNTED):
+            own = offsets[first : first + COUNTED + 1]
+            yield rows.slice(first, COUNTED), ngram_shares(data[own[0] : own[-1]], own - own[0])
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -117,9 +129,9 @@ def fit(
 
     def shares_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in bytetext.pieces(batch, "text"):
-                x = ngram_shares(data, offsets).astype(np.float16)
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([r.tobytes() for r in x], pa.binary())], ["lang", "x"])
+            for rows, x in _counted(batch, "text"):
+                packed = pa.array([r.tobytes() for r in x.astype(np.float16)], pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column(0), packed], ["lang", "x"])
 
     rows = sorted((r["lang"], bytes(r["x"])) for r in sample.mapInArrow(shares_of, "lang string, x binary").collect())
     x = np.stack([np.frombuffer(r[1], np.float16) for r in rows]).astype(np.float32) if rows else np.zeros((0, BUCKETS), np.float32)
@@ -165,28 +177,24 @@ def predict(
     """
     languages, weights, bias = model.languages, model.weights.astype(np.float32), model.bias
     temperature, threshold = model.temperature, model.threshold
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in bytetext.pieces(batch, "_text"):
-                readable = np.asarray(rows.column(rows.schema.get_field_index("_letters")).fill_null(False).to_pylist(), bool)
-                if languages:
-                    p = _softmax((ngram_shares(data, offsets) @ weights + bias) / temperature)
-                    best = p.argmax(axis=1)
-                    score = np.where(readable, p.max(axis=1), 0.0)
-                    found = [languages[i] if ok else UNKNOWN for i, ok in zip(best, readable, strict=True)]
-                else:
-                    score, found = np.zeros(len(readable)), [UNKNOWN] * len(readable)
-                kept = [rows.column(i) for i in range(len(keep))]
-                accepted = readable & (score >= threshold) & bool(languages)
-                yield pa.RecordBatch.from_arrays(
-                    [*kept, pa.array(found, pa.string()), pa.array(score, pa.float64()), pa.array(accepted)],
-                    [*out.names],
-                )
-
-    source = docs.select(*keep, F.col("text").alias("_text"), has_letter(F.col("text")).alias("_letters"))
-    out = docs.select(*keep).schema.add(names[0], "string").add(names[1], "double").add(names[2], "boolean")
-    return source.mapInArrow(label, out)
+    kind = pa.struct([("language", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])
+
+    # Only the answers come back from Python; the other columns stay where they are.
+    @F.arrow_udf("language string, score double, accepted boolean")
+    def label(texts: pa.Array, letters: pa.Array) -> pa.Array:
+        found = [pa.array([], kind)]
+        for rows, x in _counted(pa.RecordBatch.from_arrays([texts, letters], ["text", "letters"]), "text"):
+            readable = rows.column(1).fill_null(False).to_numpy(zero_copy_only=False) & bool(languages)
+            p = _softmax((x @ weights + bias) / temperature) if languages else np.zeros((len(x), 1))
+            score = np.where(readable, p.max(axis=1), 0.0).astype(np.float64)
+            names = [languages[i] if ok else UNKNOWN for i, ok in zip(p.argmax(axis=1), readable, strict=True)]
+            columns = [pa.array(names, pa.string()), pa.array(score), pa.array(readable & (score >= threshold))]
+            found.append(pa.StructArray.from_arrays(columns, fields=list(kind)))
+        return pa.concat_arrays(found)
+
+    answers = docs.select(*keep, label("text", has_letter(F.col("text"))).alias("_answer"))
+    parts = [F.col(f"_answer.{part}").alias(name) for part, name in zip(("language", "score", "accepted"), names, strict=True)]
+    return answers.select(*keep, *parts)
 
 
 def has_letter(text: Column) -> Column:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm.scratch import Scratch
 
-#: Means above this repeat the surplus for certain and only draw the rest, which keeps the table of chances short.
+#: Counts with a larger mean are the sum of several draws, which keeps the table of chances short and exact.
 LARGEST_DRAWN = 32
 
 
-def uniform(seed: int, *columns: str) -> Column:
+def uniform(seed: int, *columns: str | Column) -> Column:
     """A number from 0 up to 1 that depends only on ``seed`` and the columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
 
@@ -67,15 +67,17 @@ def mix_sources(
     share. An existing column ``copy`` is replaced.
     """
     scratch = Scratch(docs.sparkSession, "mix")
-    surplus = F.floor(F.greatest(F.col("rate") - LARGEST_DRAWN, F.lit(0.0)))
-    rates = repetition_rates(docs, weights, flatten=flatten).withColumn("_surplus", surplus)
-    rates = rates.select(F.col("source").alias("_source"), "_surplus", poisson_chances(F.col("rate") - F.col("_surplus")).alias("_chances"))
+    draws = F.greatest(F.ceil(F.col("rate") / LARGEST_DRAWN), F.lit(1)).cast("int")
+    rates = repetition_rates(docs, weights, flatten=flatten).withColumn("_draws", draws)
+    rates = rates.select(F.col("source").alias("_source"), "_draws", poisson_chances(F.col("rate") / F.col("_draws")).alias("_chances"))
     rates = scratch.save(rates, "rates")  # so that Spark knows its size when it picks the join
     columns = [c for c in docs.columns if c != "copy"]
-    drawn = docs.withColumn("_draw", uniform(seed, "doc_id", "text"))
+    drawn = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
     drawn = drawn.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-    count = F.col("_surplus") + F.size(F.filter("_chances", lambda c: c <= F.col("_draw")))
-    copies = drawn.withColumn("_count", count.cast("int")).where("_count > 0")
+    # Sums of independent Poisson numbers are Poisson numbers.
+    one = lambda k: F.size(F.filter("_chances", lambda c: c <= uniform(seed, "_document", k)))
+    count = F.aggregate(F.sequence(F.lit(1), "_draws"), F.lit(0), lambda total, k: total + one(k))
+    copies = drawn.withColumn("_count", count).where("_count > 0")
     copies = copies.select(*columns, F.explode(F.sequence(F.lit(1), "_count")).alias("copy"))
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy", F.length("text"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,35 +1,50 @@
 """Pack documents into training sequences of fixed length, best fit first, without conflicts inside a sequence.
 
-A sequence (bin) should waste little room, should not hold two copies of one
-text, and should not be filled by a single source. Every bin carries the bits
+A sequence (bin) should waste little room, should not hold two near copies of
+one text, and should not be filled by a single source. Every bin carries the bits
 of its duplicate clusters and of the sources that have used up their part of
-it. Pieces are placed longest first into the fullest bin that has room; if the
+it. A text has several cluster bits, each from the smallest of its word
+shingles under another order, so texts with most shingles in common share a bit. Pieces are placed longest first into the fullest bin that has room; if the
 bits rule that bin out, the search goes on to the next larger room until a bin
 is compatible, and only then is a new one opened.
 
 Documents are dealt at random over shards of bounded size that are packed side
-by side. Only lengths travel; the result says which characters of which
+by side. Only lengths and bits travel; the result says which characters of which
 document go where.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.llm import bytetext
 from corpusflow.llm.scratch import Scratch
 
 #: A cluster or source is one bit of this many; two that share a bit are kept apart too, which is safe.
-BITS = 1 << 12
+BITS = 1 << 15
 
+#: Orders of the shingles. Of texts that share 80% of them, 1 pair in 400,000 has another smallest one in all.
+ORDERS = bytetext.mix(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
 
-def best_fit(sizes: list[int], clusters: list[int], sources: list[int], capacity: int, source_room: int) -> list[int]:
+
+def cluster_bits(words: np.ndarray, width: int = 5) -> np.ndarray:
+    """The bits of the clusters that a text with these word hashes is in; all texts without words are in one."""
+    shingles = bytetext.shingles(words, width)
+    smallest = [(shingles * order).min() for order in ORDERS] if len(shingles) else [0]
+    return np.unique(bytetext.mix(np.array(smallest, np.uint64)) % np.uint64(BITS)).astype(np.int32)
+
+
+def best_fit(sizes: list[int], clusters: list[list[int]], sources: list[int], capacity: int, source_room: int) -> list[int]:
     """The bin of each piece. Pieces should come longest first; none may be longer than ``capacity``.
 
-    A bin takes one piece of each cluster, and a source no longer once its
+    ``clusters`` lists the cluster bits of each piece. A bin takes one piece of each cluster, and a source no longer once its
     pieces there fill ``source_room``.
     """
     rooms: list[tuple[int, int]] = []  # (room left, bin), in order
@@ -38,7 +53,7 @@ def best_fit(sizes: list[int], clusters: list[int], sources: list[int], capacity
     used: dict[tuple[int, int], int] = {}
     out = []
     for size, cluster, source in zip(sizes, clusters, sources, strict=True):
-        cluster_bit, source_bit = 1 << cluster, 1 << source
+        cluster_bit, source_bit = sum(1 << bit for bit in cluster), 1 << source
         at = bisect_left(rooms, (size, -1))
         while at < len(rooms) and (held[rooms[at][1]] & cluster_bit or full[rooms[at][1]] & source_bit):
             at += 1
@@ -65,39 +80,40 @@ def pack(
     source_share: float = 0.5,
     shard_rows: int = 2000,
     seed: int = 23,
-    cluster: str | None = None,
 ) -> DataFrame:
     """``(bin_id, position, doc_id, start, length)`` for every piece of ``docs(doc_id, text, source)``.
 
     Lengths are characters. A text longer than ``capacity`` is cut into pieces
     of that length and a rest; joining the pieces of a document by ``start``
-    gives back its text. Documents with equal values in the column ``cluster``
-    are a cluster of which a bin takes one piece; without that column, or where
-    it is null, equal texts are. Of one source a bin takes no further piece once
+    gives back its text. A bin takes one piece of a group of near copies, which
+    share 80% of their shingles of five words. Of one source a bin takes no further piece once
     that fills ``source_share`` of it. Null and empty texts take no room and are in
     no bin. Rows with equal ids are packed separately.
     """
-    length, copies = F.length("text"), F.xxhash64("text")
-    if cluster:
-        copies = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(copies)
-    pieces = docs.where(length > 0).select(
-        "doc_id",
-        copies.alias("cluster"),
-        F.xxhash64("source").alias("from_source"),
-        length.alias("size"),
-        F.explode(F.sequence(F.lit(0).cast("long"), length.cast("long") - 1, F.lit(capacity).cast("long"))).alias("start"),
-    )
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in bytetext.pieces(batch, "text"):
+                words, at = bytetext.words(data, offsets)
+                bits = [cluster_bits(words[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+                listed = pa.ListArray.from_arrays(np.cumsum([0, *map(len, bits)], dtype=np.int32), np.concatenate(bits))
+                yield pa.RecordBatch.from_arrays([*rows.columns[:3], listed], ["doc_id", "from_source", "size", "clusters"])
+
+    texts = docs.select("doc_id", F.xxhash64("source").alias("from_source"), F.length("text").cast("long").alias("size"), "text")
+    marked = texts.where("size > 0").mapInArrow(mark, "doc_id bigint, from_source bigint, size bigint, clusters array<int>")
+    starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(capacity).cast("long"))
+    pieces = marked.select("*", F.explode(starts).alias("start"))
     pieces = pieces.withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(capacity)).cast("long")).drop("size")
     pieces = Scratch(docs.sparkSession, "pack").save(pieces, "pieces")
     shards = max(1, -(-pieces.count() // shard_rows))
     # Copies that a mix made have equal ids and texts; the input partition sets them apart.
-    place = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "cluster", "start", F.spark_partition_id()), F.lit(shards))
+    place = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "clusters", "start", F.spark_partition_id()), F.lit(shards))
     room = max(1, int(capacity * source_share))
 
     def fill(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["length", "cluster", "doc_id", "start"], ascending=[False, True, True, True])
-        bits = [(shard[c] % BITS).tolist() for c in ("cluster", "from_source")]
-        shard["bin_id"] = best_fit(shard["length"].tolist(), *bits, capacity, room)
+        shard = shard.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
+        sources = (shard["from_source"] % BITS).tolist()
+        shard["bin_id"] = best_fit(shard["length"].tolist(), [c.tolist() for c in shard["clusters"]], sources, capacity, room)
         shard["position"] = shard.groupby("bin_id").cumcount()
         shard["bin_id"] += int(key[0]) << 32
         return shard[["bin_id", "position", "doc_id", "start", "length"]]

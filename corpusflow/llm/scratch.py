@@ -23,23 +23,25 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.root = f"{session.storage_root(spark)}/corpusflow/work/{name}-{uuid.uuid4().hex}"
-        self._made: dict[str, str] = {}
-        self._count = 0
+        self._made: list[tuple[str, str]] = []
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return it read back; its shuffle files go once it is written."""
-        path = f"{self.root}/{self._count:03d}-{name}"
-        self._count += 1
+        path = f"{self.root}/{uuid.uuid4().hex[:8]}-{name}"
         before = self.spark.conf.get(CLEAN_SHUFFLES, "false")
         self.spark.conf.set(CLEAN_SHUFFLES, "true")
         try:
             df.write.parquet(path)
         finally:
             self.spark.conf.set(CLEAN_SHUFFLES, before)
-        self._made[name] = path
+        self._made.append((name, path))
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def drop(self, name: str) -> None:
-        """Delete a table that this run wrote and no longer reads."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._made.pop(name))
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    def keep_only(self, *names: str) -> None:
+        """Delete the tables that this run wrote under other names; nothing may read them any more."""
+        context = self.spark.sparkContext
+        for name, written in self._made:
+            if name not in names:
+                path = context._jvm.org.apache.hadoop.fs.Path(written)
+                path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        self._made = [(name, path) for name, path in self._made if name in names]

@@ -81,8 +81,8 @@ def test_near_copies_are_packed_apart(spark, documents, rng, tmp_path):
 
 
 def test_best_fit_takes_the_tightest_bin_without_conflict():
-    assert packing.best_fit([7, 6, 3, 3], [1, 2, 1, 3], [1, 2, 3, 4], 10, 10) == [0, 1, 1, 0]
-    assert packing.best_fit([5, 4, 4], [1, 2, 3], [1, 1, 2], 10, 5) == [0, 1, 0]
+    assert packing.best_fit([7, 6, 3, 3], [[1], [2, 9], [1], [3]], [1, 2, 3, 4], 10, 10) == [0, 1, 1, 0]
+    assert packing.best_fit([5, 4, 4], [[1], [2], [3]], [1, 1, 2], 10, 5) == [0, 1, 0]
 
 
 def test_mix_reaches_the_target_shares_and_is_repeatable(documents):
@@ -99,6 +99,14 @@ def test_mix_reaches_the_target_shares_and_is_repeatable(documents):
     assert mixing.mix_sources(documents([])).collect() == []
 
 
+def test_large_rates_are_poisson_numbers_too(documents):
+    rows = [(i, "word " * 20, "small") for i in range(400)] + [(1000 + i, "word " * 2000, "big") for i in range(400)]
+    mixed = mixing.mix_sources(documents(rows), {"small": 1.0}).groupBy("doc_id").count().collect()
+    counts = [r["count"] for r in mixed] + [0] * (400 - len(mixed))
+    mean = sum(counts) / 400
+    assert abs(mean - 101) < 2.5 and 0.8 < sum((c - mean) ** 2 for c in counts) / 400 / mean < 1.25
+
+
 def test_languages_and_quality_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     model = langid.fit(docs.where("doc_id % 4 != 2"))
@@ -111,6 +119,24 @@ def test_languages_and_quality_on_held_out_documents(spark, data_root):
     assert sum((r["score"] >= 0.3) == (r["quality"] == 1) for r in scores) / len(scores) > 0.93
 
 
+def test_a_text_is_predicted_alike_whatever_stands_beside_it(documents):
+    words = {"de": "der und nicht das ist auf", "fr": "le des est dans pour que", "es": "el los una por con para"}
+    labelled = documents([(0, "x", "s")]).sparkSession.createDataFrame(
+        [(i, " ".join(words[lang].split()[i % 5 :]), lang) for lang in words for i in range(100)], "doc_id long, text string, lang string"
+    )
+    model = langid.fit(labelled)
+    texts = ["el", "le", "x", "der", "é", "una"] * 3
+    answers = lambda rows: {r["doc_id"]: tuple(r) for r in langid.predict(documents(rows).coalesce(1), model, ["doc_id"]).collect()}
+    rows = [(i, text, "s") for i, text in enumerate(texts)]
+    together = answers(rows)
+    assert answers(rows[::-1]) == together
+    alone = {i: answers([row])[i] for i, row in enumerate(rows[:6])}
+    assert all(together[i][1] == alone[i][1] and abs(together[i][2] - alone[i][2]) < 1e-6 for i in alone)
+    data = np.frombuffer("Día\tNº".encode(), np.uint8)
+    both = langid.ngram_shares(np.concatenate([data, data[:4]]), np.array([0, len(data), len(data) + 4]))
+    assert (both[0] == langid.ngram_shares(data, np.array([0, len(data)]))[0]).all()
+
+
 def test_models_without_labels_and_odd_texts(documents):
     table = documents([*ODD, (1, "12 34", "s"), (2, "ok", "s")])
     model = langid.fit(table)
