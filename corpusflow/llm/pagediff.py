@@ -20,13 +20,13 @@ import html
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-#: Text, place (the path of elements, or ``article`` inside one) and whether it stands in a stated frame.
+#: Text, place (a hash of the path of elements, or ``article`` inside one) and whether it stands in a stated frame.
 Line = tuple[str, str, bool]
 
 #: Elements that begin and end a block of text.
@@ -55,35 +55,43 @@ ASIDE_NAMES = set(
     "comment comments comments-area comment-list commentlist disqus disqus_thread related related-posts replies respond".split()
 )
 
-#: What a form holds only if the whole page is inside it.
-PAGE_PARTS = re.compile(r"<(?:article|main|nav|header|footer|h1)\b", re.I)
+#: What a form holds only if the whole page is inside it; the last two are signs of servers that put every page into one.
+PAGE_PARTS = re.compile(r"<(?:article|main|nav|header|footer|h1)\b|\b(?:__VIEWSTATE|aspnetForm)\b", re.I)
+FORM_END = re.compile("</form", re.I)
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>",
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def wraps_page(page: str, start: int) -> bool:
-    """Whether the form that begins at ``start`` holds the page's parts or most of the page."""
-    end = page.lower().find("</form", start)
-    end = len(page) if end < 0 else end
-    return 2 * (end - start) > len(page) or bool(PAGE_PARTS.search(page, start, end))
+def forms_of_page(page: str) -> Callable[[int], bool]:
+    """A function that says whether the form which begins at a place holds the page's parts."""
+    parts, ends = ([m.start() for m in x.finditer(page)] for x in (PAGE_PARTS, FORM_END))
+
+    def wraps(start: int) -> bool:
+        part, end = bisect_left(parts, start), bisect_left(ends, start)
+        return part < len(parts) and (end == len(ends) or parts[part] < ends[end])
+
+    return wraps
 
 
 def page_lines(page: str) -> list[Line]:
     """Every line of text on the page, in order."""
-    open_: list[tuple[str, int, int]] = []  # name, inside the frame (2: in a part that cannot hold the article), inside main (1) or an article (2)
+    # Name, inside the frame (2: in a part that cannot hold the article), inside main (1) or an article (2), and place.
+    open_: list[tuple[str, int, int, str]] = []
+    names: Counter[str] = Counter()
     out: list[Line] = []
     words: list[str] = []
+    wraps_page = forms_of_page(page)
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            framed, inside = open_[-1][1:] if open_ else (0, 0)
-            out.append((text, "article" if inside == 2 and not framed else "/".join(x[0] for x in open_), framed > 0))
+            _, framed, inside, place = open_[-1] if open_ else ("", 0, 0, "")
+            out.append((text, "article" if inside == 2 and not framed else place, framed > 0))
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -95,28 +103,31 @@ def page_lines(page: str) -> list[Line]:
         if name in BLOCKS or name in FRAME:
             end_line()
         if closing:
-            for depth in range(len(open_) - 1, -1, -1):
-                if open_[depth][0] == name:
-                    del open_[depth:]
+            while names[name]:
+                last = open_.pop()[0]
+                names[last] -= 1
+                if last == name:
                     break
         elif name not in EMPTY and not attributes.endswith("/"):
             if name in ("p", "li", "td", "th", "tr", "option", "dt", "dd") and open_ and open_[-1][0] == name:
                 open_.pop()
-            _, framed, inside = open_[-1] if open_ else ("", 0, 0)
+                names[name] -= 1
+            _, framed, inside, place = open_[-1] if open_ else ("", 0, 0, "")
             named = set(" ".join("".join(x) for x in NAMED.findall(attributes)).lower().split()) if attributes else set()
             if name == "main" or "main" in named and 'role="main"' in attributes:
                 framed, inside = (framed if inside else 0), max(inside, 1)
             elif name == "article":
                 # An article inside another one is a comment or a teaser.
                 framed, inside = (framed if inside == 2 or framed == 2 else 0), 2
-            elif name in FRAME and not (inside and name == "header") and not (name == "form" and wraps_page(page, at)):
+            elif name in FRAME and not (inside and name == "header") and not (name == "form" and wraps_page(token.start())):
                 framed = 2
             elif name not in ("body", "html") and named:
                 if named & ASIDE_NAMES:
                     framed = 2
                 elif named & FRAME_NAMES - ({"header"} if inside else set()):
                     framed = max(framed, 1)
-            open_.append((name, framed, inside))
+            open_.append((name, framed, inside, f"{name} {hash(place)}"))
+            names[name] += 1
     words.append(page[at:])
     end_line()
     return out
@@ -177,26 +188,43 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     White space within a line becomes one space, character references are
     decoded and lines are joined by ``\\n``. A null or empty page has an empty
     text. Pages are spread by host, path and id, so a site of any size is split
-    over tasks; the page at such a border is compared with its other neighbour.
-    Rows with equal ids are separate pages.
+    over tasks; each task also gets the pages next to its own, so results do not
+    depend on where the borders are. Rows with equal ids are separate pages.
     """
     address = F.lower(F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://", ""))
     host = F.regexp_replace(F.regexp_extract(address, r"^[^/?#]*", 0), r"^(www|m)\.", "")
     path = F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1)
-    ordered = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
-    ordered = ordered.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    place = F.struct(host.alias("host"), path.alias("path"), F.coalesce("page_id", F.lit(-1)).alias("page_id"))
+
+    # Borders come from the addresses alone; there is one row for each range.
+    count = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = pages.select(place.alias("place")).repartitionByRange(count, "place")
+    ranges = places.groupBy(F.spark_partition_id().alias("range")).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    ranges = [(_literal(r["first"]), _literal(r["last"])) for r in ranges.orderBy("range").collect()]
+    # A page goes to its own range; if it stands at a border, also to the range beyond, as a neighbour only.
+    beyond = [(i - 1, first) for i, (first, _) in enumerate(ranges)] + [(i + 1, last) for i, (_, last) in enumerate(ranges)]
+    own = F.size(F.filter(F.array(*[first for first, _ in ranges]), lambda first: first <= F.col("place"))) - 1 if ranges else F.lit(0)
+    copies = F.array(F.struct(own.alias("range"), F.lit(True).alias("own")))
+    if ranges:
+        listed = F.array(*[F.struct(F.lit(i).alias("range"), at.alias("place")) for i, at in beyond])
+        near = F.filter(listed, lambda b: b["place"] == F.col("place"))
+        copies = F.concat(copies, F.transform(near, lambda b: F.struct(b["range"].alias("range"), F.lit(False).alias("own"))))
+    located = pages.select("page_id", "url", "html", place.alias("place"))
+    ordered = located.select("page_id", "url", "html", "place.host", "place.path", F.explode(copies).alias("to"))
+    ordered = ordered.select("page_id", "url", "html", "host", "to.range", "to.own", "path").repartitionByRange("range")
+    ordered = ordered.sortWithinPartitions("range", "host", "path", "page_id", F.xxhash64("html"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = waiting = None  # the last two pages as (id, url, host, lines); the last waits for its neighbour
+        before = waiting = None  # the last two pages as (id, url, (host, range), own, lines); the last waits for its neighbour
         for batch in _with_end(batches):
             done = []
-            rows = zip(*(c.to_pylist() for c in batch.columns), strict=True) if batch else [(None,) * 5]
-            for page_id, url, page, host_, _ in rows:
-                current = (page_id, url, host_, page_lines(page or "")) if batch else None
-                if waiting:
+            rows = zip(*(c.to_pylist() for c in batch.columns[:6]), strict=True) if batch else [(None,) * 6]
+            for page_id, url, page, host_, range_, own_ in rows:
+                current = (page_id, url, (host_, range_), own_, page_lines(page or "")) if batch else None
+                if waiting and waiting[3]:
                     near = current if current and current[2] == waiting[2] else before
-                    lines = near[3] if near and near[2] == waiting[2] else []
-                    done.append((waiting[0], waiting[1], main_text(waiting[3], lines)))
+                    lines = near[4] if near and near[2] == waiting[2] else []
+                    done.append((waiting[0], waiting[1], main_text(waiting[4], lines)))
                 before, waiting = waiting, current
             if done:
                 ids, urls, texts = zip(*done, strict=True)
@@ -209,6 +237,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, "page_id bigint, url string, text string, n_chars bigint")
 
 
+def _literal(place: Row) -> Column:
+    return F.struct(*[F.lit(value).alias(name) for name, value in place.asDict().items()])
+
+
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     yield from batches
     yield None

@@ -1,4 +1,5 @@
 import re
+import time
 
 import numpy as np
 
@@ -192,3 +193,47 @@ def test_shared_lines_are_a_longest_common_subsequence():
     assert pagediff.shared_lines([1, 2, 3, 4, 5], [9, 2, 4, 3, 5]) in ({1, 2, 4}, {1, 3, 4})
     assert pagediff.shared_lines([7, 7, 7], [7, 7]) == {0, 1} and pagediff.shared_lines([], [1]) == set()
     assert re.match(pagediff.TOKEN, "<!-- a > b -->").group(0) == "<!-- a > b -->"
+
+
+def test_quotes_forms_and_many_forms_on_a_page():
+    text = lambda page: pagediff.main_text(pagediff.page_lines(page), [])
+    assert text("<p title=it's>One</p><p>Two</p><p>It's three</p>") == "One\nTwo\nIt's three"
+    assert text('<p title = "a > b" lang=\'x>y\'>One</p><a x="1" y="2') == 'One\n<a x="1" y="2'
+    form = "<form><p>Tell us what you think, at whatever length you like</p><input name=x></form>"
+    assert text(f"<p>Short</p>{form}") == "Short"
+    assert text('<form><input name="__VIEWSTATE"><p>Short</p></form>') == "Short"
+    start = time.monotonic()
+    assert text("<p>Short</p>" + "<form action=x>a" * 20_000) == "Short"
+    assert time.monotonic() - start < 5
+
+
+def test_neighbours_do_not_depend_on_the_number_of_ranges(spark, rng):
+    # Made-up pages without any element that states its purpose.
+    lines = [sentence(rng, 4) for _ in range(12)]
+    rows = []
+    for i in range(150):
+        frame = lines[i // 40 : i // 40 + 4]
+        body = "".join(f"<div>{x}</div>" for x in [*frame[:2], sentence(rng, 6), *frame[2:], rng.choice(lines)])
+        rows.append((i, f"https://h{i % 7 // 3}.example/{rng.choice('abc')}/{i % 50}", body))
+    rows += [rows[3], (None, None, "<p>No id</p>"), (500, "x", None)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for count in (1, 5, 64):
+            spark.conf.set("spark.sql.shuffle.partitions", count)
+            found.append(sorted(map(str, pagediff.extract_main_text(table).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2] and len(found[0]) == len(rows)
+
+
+def test_shared_lines_are_a_longest_common_subsequence(rng):
+    for _ in range(200):
+        a, b = ([f"{rng.randint(0, 9)}" for _ in range(rng.randint(0, 12))] for _ in range(2))
+        a, b = list(dict.fromkeys(a)), list(dict.fromkeys(b))  # lines that occur once can meet one line only
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        shared = [a[i] for i in sorted(pagediff.shared_lines(a, b))]
+        assert len(shared) == best[-1][-1] and shared == [x for x in b if x in shared]
