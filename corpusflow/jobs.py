@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow import session, tables
-from corpusflow.operators import approx, classifier, evaluate, features, feeds, profile, sampling
+from corpusflow.operators import approx, classifier, contrast, evaluate, features, feeds, profile, sampling, subtopics
 from corpusflow.operators import clean as cleaning
-from corpusflow.plans import analysis, full_run, labelled
-from corpusflow.sources import csvfiles, exports
+from corpusflow.plans import analysis, full_run, labelled, selection, submissions
+from corpusflow.sources import csvfiles, exports, extended
 from corpusflow.streaming import classify, coverage, intake
 
 # ---------------------------------------------------------------- cleaning
@@ -184,6 +184,24 @@ def build_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.build_content(tables.clean_corpus(spark, tables_dir))
 
 
+def distinctive_terms_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 terms that set each category apart from the rest of the corpus."""
+    return contrast.distinctive_terms(contrast.all_term_counts(tables.clean_corpus(spark, tables_dir)))
+
+
+def category_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared terms and cosine similarity of every two categories, most alike first."""
+    counts = contrast.all_term_counts(tables.clean_corpus(spark, tables_dir))
+    path = session.derived_path(spark, "all_term_counts", tables.table_path(tables_dir, "articles"))
+    return contrast.category_similarity(session.materialize(counts, path))
+
+
+def subtopics_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subtopics inside each category with their typical terms, and how clearly they are apart."""
+    path = session.derived_path(spark, "subtopics", tables.table_path(tables_dir, "articles"))
+    return subtopics.subtopics_by_category(tables.clean_corpus(spark, tables_dir), path)
+
+
 # ---------------------------------------------------------------- samples and splits
 
 
@@ -377,9 +395,46 @@ def model_vs_editor_agreement(spark: SparkSession, tables_dir: str) -> DataFrame
     return analysis.model_vs_editor_agreement(spark, tables_dir)
 
 
+def tune_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated accuracy of each regularisation strength; the best one is fitted, saved and tested once."""
+    return selection.tune_classifier(spark, tables_dir)
+
+
+def audit_article_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A category for every clean article, suggested by a classifier that saw neither it nor its copies."""
+    path = session.derived_path(spark, "category_audit", tables.table_path(tables_dir, "articles"))
+    return selection.audit_categories(tables.clean_corpus(spark, tables_dir), path)
+
+
+def retrain_with_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether editors' labels on submissions improve the classifier; the better one is saved for later scoring."""
+    return selection.retrain_with_feedback(spark, tables_dir, merge_reviewed_articles(spark, tables_dir))
+
+
+def editor_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submissions without an editor's verdict, those the classifier is least sure about first."""
+    fitted = analysis.fitted_classifier(spark, tables_dir)
+    new_articles, reviews = (tables.read_table(spark, tables_dir, name) for name in ("new_articles", "editor_reviews"))
+    return submissions.editor_review_queue(fitted, new_articles, reviews)
+
+
+def unknown_terms_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each day's submitted text the classifier's vocabulary lacks."""
+    return submissions.unknown_terms_by_day(
+        tables.read_table(spark, tables_dir, "new_articles"), analysis.landed_vocabulary(spark, tables_dir)
+    )
+
+
 # ---------------------------------------------------------------- exports
 
 
+def refresh_clean_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extend the clean corpus with the articles of export files not read before; return all of it."""
+    articles, files = (tables.table_path(tables_dir, name) for name in ("articles", "article_exports"))
+    target = session.resumable_path(spark, f"extended_corpus/{session.source_key(spark, articles)}", files)
+    return extended.extend_clean_corpus(spark, spark.read.parquet(articles), spark.read.parquet(files), target)
+
+
 def ingest_article_exports(spark: SparkSession, tables_dir: str, *, force: bool = False) -> DataFrame:
     """Parse every export file into the landed article table (kept as is when landed, unless forced)."""
     src = tables.table_path(tables_dir, "article_exports")

@@ -18,7 +18,8 @@ vocabulary, coefficients.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -98,7 +99,17 @@ def fit_classifier(
     ``vocabulary`` (``token, index``) may be passed when it was already
     computed from the same training rows by :func:`features.fit_vocabulary`.
     """
-    s = settings
+    return fit_classifiers(train, [settings], vocabulary)[0]
+
+
+def fit_classifiers(
+    train: DataFrame, settings: Sequence[ClassifierSettings], vocabulary: DataFrame | None = None
+) -> list[FittedClassifier]:
+    """A classifier for each of ``settings``, which may differ in what the regression uses only.
+
+    The texts are counted once and the regressions are fitted side by side.
+    """
+    s = settings[0]
     label_rows = features.index_labels(train, category_col=s.label_col).orderBy("label").collect()
     labels = [r[s.label_col] for r in label_rows]
     if vocabulary is None:
@@ -109,26 +120,35 @@ def fit_classifier(
     counts = PipelineModel(stages).transform(train).select("label", "counts").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         scaler = StandardScaler(inputCol="counts", outputCol="scaled_counts", withMean=False, withStd=True).fit(counts)
-        regression = LogisticRegression(
-            featuresCol="scaled_counts",
-            labelCol="label",
-            maxIter=s.max_iter,
-            tol=s.tol,
-            regParam=s.reg_param,
-            elasticNetParam=s.elastic_net_param,
-            standardization=s.standardization,
-            fitIntercept=s.fit_intercept,
-            family=s.family,
-        ).fit(scaler.transform(counts))
+        scaled = scaler.transform(counts)
+        with ThreadPoolExecutor(len(settings)) as pool:
+            regressions = list(pool.map(lambda own: _regression(own).fit(scaled), settings))
     finally:
         counts.unpersist()
-    return FittedClassifier(
-        model=PipelineModel([*stages, scaler, regression]),
-        labels=labels,
-        vocabulary=words,
-        settings=s,
-        train_rows=sum(r["train_rows"] for r in label_rows),
-        losses=[float(x) for x in regression.summary.objectiveHistory],
+    return [
+        FittedClassifier(
+            model=PipelineModel([*stages, scaler, regression]),
+            labels=labels,
+            vocabulary=words,
+            settings=own,
+            train_rows=sum(r["train_rows"] for r in label_rows),
+            losses=[float(x) for x in regression.summary.objectiveHistory],
+        )
+        for own, regression in zip(settings, regressions, strict=True)
+    ]
+
+
+def _regression(s: ClassifierSettings) -> LogisticRegression:
+    return LogisticRegression(
+        featuresCol="scaled_counts",
+        labelCol="label",
+        maxIter=s.max_iter,
+        tol=s.tol,
+        regParam=s.reg_param,
+        elasticNetParam=s.elastic_net_param,
+        standardization=s.standardization,
+        fitIntercept=s.fit_intercept,
+        family=s.family,
     )
 
 

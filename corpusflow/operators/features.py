@@ -97,14 +97,14 @@ def term_deviations(counts: DataFrame, vocab: DataFrame, n_rows: int, *, id_col:
 
 # ---------------------------------------------------------------- DuckDB SQL of the same results
 
-_SQL_MODEL_STOP = ", ".join("'" + w.replace("'", "''") + "'" for w in SPARK_ENGLISH_STOP_WORDS)
+SQL_MODEL_STOP_WORDS = ", ".join("'" + w.replace("'", "''") + "'" for w in SPARK_ENGLISH_STOP_WORDS)
 _SQL_SPLIT = "CASE WHEN ('0x' || substr(md5('42:' || doc_id::VARCHAR), 1, 8))::BIGINT % 100 >= 80 THEN 'test' ELSE 'train' END"
 
-_SQL_MODEL_TOKENS = with_clean_corpus(
+SQL_MODEL_TOKENS = with_clean_corpus(
     f"""
 WITH s AS (SELECT doc_id, category, concat_ws(' ', summary, body) AS content, {_SQL_SPLIT} AS split FROM clean_corpus),
 tk AS (SELECT doc_id, split, unnest(list_filter(regexp_split_to_array(lower(content), '[ \\t\\n\\x0B\\f\\r]'),
-              lambda x: x <> '' AND lower(x) NOT IN ({_SQL_MODEL_STOP}))) AS token FROM s),
+              lambda x: x <> '' AND lower(x) NOT IN ({SQL_MODEL_STOP_WORDS}))) AS token FROM s),
 n AS (SELECT count(*) AS n FROM s WHERE split = 'train'),
 dt AS (SELECT doc_id, token, count(*) AS n FROM tk WHERE split = 'train' GROUP BY doc_id, token),
 tc AS (SELECT token, sum(n)::BIGINT AS term_count, count(*) AS doc_count FROM dt GROUP BY token),
@@ -121,10 +121,10 @@ SELECT category, (row_number() OVER (ORDER BY train_rows DESC, category) - 1)::D
 """
 )
 
-FIT_VOCABULARY_SQL = _SQL_MODEL_TOKENS + "SELECT token, index, term_count, doc_count FROM vocab"
+FIT_VOCABULARY_SQL = SQL_MODEL_TOKENS + "SELECT token, index, term_count, doc_count FROM vocab"
 
 COUNT_VECTORIZE_SQL = (
-    _SQL_MODEL_TOKENS
+    SQL_MODEL_TOKENS
     + """
 SELECT tk.doc_id, tk.token, vocab.index, count(*) AS n
 FROM tk JOIN vocab ON tk.token = vocab.token GROUP BY tk.doc_id, tk.token, vocab.index
@@ -132,7 +132,7 @@ FROM tk JOIN vocab ON tk.token = vocab.token GROUP BY tk.doc_id, tk.token, vocab
 )
 
 SCALE_FEATURES_SQL = (
-    _SQL_MODEL_TOKENS
+    SQL_MODEL_TOKENS
     + """,
 c AS (SELECT tk.doc_id, tk.token, count(*)::DOUBLE AS n FROM tk JOIN vocab ON tk.token = vocab.token
       WHERE tk.split = 'train' GROUP BY tk.doc_id, tk.token),

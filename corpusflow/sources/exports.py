@@ -119,7 +119,8 @@ def land_exports(spark: SparkSession, exports: DataFrame, target: str, *, force:
     return spark.read.parquet(target)
 
 
-def _committed_batches(spark: SparkSession, target: str) -> list[int]:
+def committed_batches(spark: SparkSession, target: str) -> list[int]:
+    """Numbers of the batches under ``target`` whose ledger entry is complete."""
     ledger = f"{target}/_ledger"
     return sorted(
         int(name.split("=", 1)[1])
@@ -130,7 +131,7 @@ def _committed_batches(spark: SparkSession, target: str) -> list[int]:
 
 def landed_export_ids(spark: SparkSession, target: str) -> DataFrame:
     """``(export_id, batch)`` of every file landed by committed runs of :func:`ingest_new_exports`."""
-    batches = _committed_batches(spark, target)
+    batches = committed_batches(spark, target)
     if not batches:
         return spark.createDataFrame([], "export_id long, batch int")
     return spark.read.parquet(*[f"{target}/_ledger/batch={b}" for b in batches]).select(
@@ -140,7 +141,7 @@ def landed_export_ids(spark: SparkSession, target: str) -> DataFrame:
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The incrementally landed table: data of committed batches only."""
-    batches = _committed_batches(spark, target)
+    batches = committed_batches(spark, target)
     if not batches:
         return spark.createDataFrame([], ", ".join(
             f"{c} {'bigint' if c in ('doc_id', 'export_id') else 'string'}" for c in OUTPUT_COLUMNS
@@ -162,7 +163,7 @@ def ingest_new_exports(spark: SparkSession, exports: DataFrame, target: str) ->
     done = landed_export_ids(spark, target).select("export_id")
     pending = exports.join(done, "export_id", "left_anti")
     staged_ids = pending.select("export_id").distinct()
-    batch = (max(_committed_batches(spark, target)) + 1) if _committed_batches(spark, target) else 0
+    batch = (max(committed_batches(spark, target)) + 1) if committed_batches(spark, target) else 0
     ids_path = f"{target}/_staging/batch={batch}"
     staged_ids.write.mode("overwrite").parquet(ids_path)
     ids = spark.read.parquet(ids_path)
@@ -180,9 +181,14 @@ def land_named_table(
     """Save ``df`` (without the ``drop`` columns) as the catalog table ``name`` stored at ``location``.
 
     When the table already exists it is left unchanged unless ``force`` is set.
-    The data lives at ``location`` (a shared folder), not in a local warehouse.
+    The data lives at ``location`` (a shared folder), not in a local warehouse,
+    and decides whether the table exists: a new application, whose catalog
+    may be empty, registers it again.
     """
-    exists = spark.catalog.tableExists(name)
-    if force or not exists:
+    landed = session.path_exists(spark, f"{location.rstrip('/')}/_SUCCESS")
+    if landed and not force:
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, path=location, source="parquet")
+    else:
         df.drop(*drop).write.mode("overwrite").option("path", location).format("parquet").saveAsTable(name)
     return spark.table(name)
