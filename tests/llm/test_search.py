@@ -37,7 +37,7 @@ def test_most_of_the_nearest_are_found(vectors):
     for q in (i for i in exact if i % 20 == 0):
         best = {r[2] for r in ranking(exact.items(), q, 10, lambda v, q=q: float(v @ exact[q]))}
         own = [r for r in found if r["query_id"] == q]
-        assert [r["rank"] for r in own] == list(range(1, 11)) or len(own) == 10
+        assert sorted(r["rank"] for r in own) == list(range(1, 11))
         assert all(abs(r["score"] - exact[q] @ exact[r["vec_id"]]) < 1e-9 for r in own)
         hit, total = hit + len(best & {r["vec_id"] for r in own}), total + 10
     assert hit / total >= 0.9
