@@ -9,20 +9,27 @@ from corpusflow import jobs
 from corpusflow.operators import clean, feeds
 
 
-def test_scrub_known_cases(spark):
-    # Made-up rows: an exact repeat, a row missing its summary, and labels differing only in case.
+def test_scrub_cleans_the_body_only_and_keeps_what_differs(spark):
+    # Made-up rows.
+    harbour = ("Le Café", "Ça va?", "Quay <a\nhref='x'>9</a>:\tthe Café's  open", "travel")
     df = articles_frame(
         spark,
         [
-            (1, "T", "S", "<p>Hello, World!</p>", "a"),
-            (2, "T", "S", "<p>Hello, World!</p>", "a"),
-            (3, "T", None, "body", "a"),
-            (4, "T", "S", "MixedCase TEXT", "b"),
-            (5, "T", "S", "MixedCase TEXT", "B"),
+            (31, *harbour),
+            (12, *harbour),
+            (13, *harbour[:3], None),
+            (14, *harbour[:3], "travel "),
+            (15, "", "", "<br/>&amp;", "food"),
+            (16, "Le Café", "Ça va?", "1 < 2 and 3 > 2", "food"),
         ],
     )
-    rows = sorted(tuple(r) for r in clean.scrub(df).collect())
-    assert rows == [(1, "T", "S", "hello world", "a"), (4, "T", "S", "mixedcase text", "b"), (5, "T", "S", "mixedcase text", "B")]
+    body = "quay 9\tthe cafs  open"
+    assert sorted(tuple(r) for r in clean.scrub(df).collect()) == [
+        (12, "Le Café", "Ça va?", body, "travel"),
+        (14, "Le Café", "Ça va?", body, "travel "),
+        (15, "", "", "amp", "food"),
+        (16, "Le Café", "Ça va?", "1  2", "food"),
+    ]
 
 
 def test_label_variants(spark):
