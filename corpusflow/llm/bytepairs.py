@@ -5,13 +5,15 @@ own. A segment tree over the byte positions of a piece holds the rank of the
 pair that begins at each position; its root is the lowest rank, leftmost first.
 A merge changes the pairs of the token and of the one before it only, so it
 costs a few updates along the tree, and a piece of any length takes
-``n log n`` steps.
+``n log n`` steps. Short pieces, which are nearly all, are merged side by side:
+their trees are the rows of one array.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cache
 from itertools import chain
 
@@ -27,8 +29,8 @@ from corpusflow.llm import bytetext
 #: How the published byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces of up to this many characters are remembered by a task, this many of them.
-REMEMBERED_LENGTH, REMEMBERED = 32, 1 << 18
+#: Pieces of up to this many bytes are merged side by side, and remembered by a task, about this many of them; the last is how many trees fit the processor's cache.
+SHORT, REMEMBERED, AT_ONCE = 32, 1 << 17, 1 << 12
 
 #: Stands for the rank of a pair that the vocabulary does not have.
 NO_RANK = 1 << 60
@@ -82,20 +84,98 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple(ids)
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Ranks of tokens, and of every pair of tokens that make one: ``pairs`` is sorted and ``pair_ranks`` goes with it."""
+
+    ranks: dict[bytes, int]
+    size: int
+    pairs: np.ndarray
+    pair_ranks: np.ndarray
+
+    @staticmethod
+    def of(ranks: dict[bytes, int]) -> Vocabulary:
+        size, found = max(ranks.values()) + 1, {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    found[left * size + right] = rank
+        pairs = np.array(sorted(found), np.int64)
+        return Vocabulary(ranks, size, pairs, np.array([found[x] for x in pairs.tolist()], np.int64))
+
+    def pair_keys(self, left: np.ndarray, right: np.ndarray, position: np.ndarray, leaves: int) -> np.ndarray:
+        """What the trees hold for pairs of ids: rank times ``leaves`` plus position, or ``NO_RANK``."""
+        if not len(self.pairs):
+            return np.full(left.shape, NO_RANK)
+        pair = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at] * leaves + position, NO_RANK)
+
+
+def merge_side_by_side(pieces: Sequence[bytes], vocabulary: Vocabulary, leaves: int) -> list[tuple[int, ...]]:
+    """The token ids of pieces of at most ``leaves`` bytes, a power of two; see :func:`merge`."""
+    single = np.array([vocabulary.ranks[bytes([i])] for i in range(256)], np.int64)
+    ids = single[np.frombuffer(b"".join(p.ljust(leaves, b"\0") for p in pieces), np.uint8).reshape(-1, leaves)]
+    sizes, places = np.array([len(p) for p in pieces]), np.arange(leaves)
+    live = places < sizes[:, None]
+    after, before = np.tile(places + 1, (len(pieces), 1)), np.tile(places - 1, (len(pieces), 1))
+    tree = np.full((len(pieces), 2 * leaves), NO_RANK)
+    first = vocabulary.pair_keys(ids[:, :-1], ids[:, 1:], places[:-1], leaves)
+    tree[:, leaves:-1] = np.where(live[:, 1:], first, NO_RANK)
+    width = leaves
+    while width > 1:
+        tree[:, width // 2 : width] = np.minimum(tree[:, width : 2 * width : 2], tree[:, width + 1 : 2 * width : 2])
+        width //= 2
+    row = np.flatnonzero(tree[:, 1] < NO_RANK)
+    while len(row):
+        rank, i = np.divmod(tree[row, 1], leaves)
+        gone = after[row, i]
+        end = after[row, gone]
+        ids[row, i] = rank  # the rank of a pair is the id of the token that it makes
+        live[row, gone] = False
+        after[row, i] = end
+        more, end = end < sizes[row], np.minimum(end, leaves - 1)
+        before[row[more], end[more]] = i[more]
+        left = np.maximum(before[row, i], 0)
+        tree[row, leaves + gone] = NO_RANK
+        tree[row, leaves + left] = vocabulary.pair_keys(ids[row, left], rank, left, leaves)
+        # Last, as the first token of a piece has no left neighbour and stands for it above.
+        tree[row, leaves + i] = np.where(more, vocabulary.pair_keys(rank, ids[row, end], i, leaves), NO_RANK)
+        node = leaves + np.stack([gone, left, i])
+        while node[0, 0] > 1:
+            node >>= 1
+            tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+        row = row[tree[row, 1] < NO_RANK]
+    found, ends = ids[live].tolist(), np.cumsum(live.sum(axis=1)).tolist()
+    return [tuple(found[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
+
 class Remembered(dict):
-    """The ids of pieces, merged when first asked for; short ones are remembered until there are too many."""
+    """The ids of short pieces; a long one is merged each time it is asked for."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.ranks = ranks
+        self.vocabulary = vocabulary
+
+    def learn(self, pieces: set[str]) -> None:
+        """Merge those of ``pieces`` that are short and not known; forget all others when there are too many."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        ranks, waiting = self.vocabulary.ranks, {8: [], 16: [], SHORT: []}
+        for piece in pieces - self.keys():
+            data = piece.encode()
+            if data in ranks:
+                self[piece] = (ranks[data],)
+            elif len(data) <= SHORT:
+                waiting[8 if len(data) <= 8 else 16 if len(data) <= 16 else SHORT].append((piece, data))
+        for leaves, own in waiting.items():
+            for first in range(0, len(own), AT_ONCE):
+                names, data = zip(*own[first : first + AT_ONCE], strict=True)
+                self.update(zip(names, merge_side_by_side(data, self.vocabulary, leaves), strict=True))
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = merge(piece.encode(), self.ranks)
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = ids
-        return ids
+        return merge(piece.encode(), self.vocabulary.ranks)
 
 
 @cache
@@ -112,12 +192,16 @@ def newer_characters() -> str:
     return "[" + "".join(f"\\U{r[0]:08x}-\\U{r[-1]:08x}" for r in runs) + "]" if runs else r"(?!)"
 
 
-def splitter(pattern: str, newer: str) -> Callable[[str], list[str]]:
-    """A function that splits a text into the matches of ``pattern``, with characters of the class ``newer`` as symbols."""
+def splitter(pattern: str, newer: str) -> Callable[[str, int], list[str]]:
+    """A function that splits a text into the matches of ``pattern``, with characters of the class ``newer`` as symbols.
+
+    It also takes the largest UTF-8 byte of the text, or of more texts, which mostly rules such characters out.
+    """
     parts, symbols = regex.compile(pattern), regex.compile(newer)
+    least = chr(int(newer[3:11], 16)).encode()[0] if newer.startswith("[") else 256
 
-    def split(text: str) -> list[str]:
-        if text.isascii() or not symbols.search(text):
+    def split(text: str, largest: int) -> list[str]:
+        if largest < least or not symbols.search(text):
             return parts.findall(text)
         return [text[m.start() : m.end()] for m in parts.finditer(symbols.sub("\0", text))]
 
@@ -132,16 +216,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, pattern: str = PATTERN)
     documents; other columns are ignored, and an empty table gives an empty
     result. The ranks are sent to every executor once.
     """
-    sent, newer = docs.sparkSession.sparkContext.broadcast(ranks), newer_characters()
+    sent, newer = docs.sparkSession.sparkContext.broadcast(Vocabulary.of(ranks)), newer_characters()
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered, split = Remembered(sent.value), splitter(pattern, newer)
         for batch in batches:
-            for rows, _, _ in bytetext.pieces(batch, "text"):
-                ids: list[int] = []
+            for rows, data, _ in bytetext.pieces(batch, "text"):
+                largest, ids = int(data.max(initial=0)), []
                 ends = [0]
-                for text in rows.column(1).to_pylist():
-                    ids.extend(chain.from_iterable(map(remembered.__getitem__, split(text or ""))))
+                texts = [split(text or "", largest) for text in rows.column(1).to_pylist()]
+                remembered.learn(set(chain.from_iterable(texts)))
+                for pieces in texts:
+                    ids.extend(chain.from_iterable(map(remembered.__getitem__, pieces)))
                     ends.append(len(ids))
                 found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([rows.column(0), found], ["doc_id", "ids"])
