@@ -86,12 +86,16 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Ranks of tokens, and of every pair of tokens that make one: ``pairs`` is sorted and ``pair_ranks`` goes with it."""
+    """Ranks of tokens, and of every pair of tokens that make one: ``pairs`` is sorted and ``pair_ranks`` goes with it.
+
+    ``byte_pairs`` has the rank of every two bytes, or ``NO_RANK``.
+    """
 
     ranks: dict[bytes, int]
     size: int
     pairs: np.ndarray
     pair_ranks: np.ndarray
+    byte_pairs: np.ndarray
 
     @staticmethod
     def of(ranks: dict[bytes, int]) -> Vocabulary:
@@ -102,7 +106,8 @@ class Vocabulary:
                 if left is not None and right is not None:
                     found[left * size + right] = rank
         pairs = np.array(sorted(found), np.int64)
-        return Vocabulary(ranks, size, pairs, np.array([found[x] for x in pairs.tolist()], np.int64))
+        byte_pairs = np.array([ranks.get(bytes([a, b]), NO_RANK) for a in range(256) for b in range(256)], np.int64)
+        return Vocabulary(ranks, size, pairs, np.array([found[x] for x in pairs.tolist()], np.int64), byte_pairs)
 
     def pair_keys(self, left: np.ndarray, right: np.ndarray, position: np.ndarray, leaves: int) -> np.ndarray:
         """What the trees hold for pairs of ids: rank times ``leaves`` plus position, or ``NO_RANK``."""
@@ -116,13 +121,14 @@ class Vocabulary:
 def merge_side_by_side(pieces: Sequence[bytes], vocabulary: Vocabulary, leaves: int) -> list[tuple[int, ...]]:
     """The token ids of pieces of at most ``leaves`` bytes, a power of two; see :func:`merge`."""
     single = np.array([vocabulary.ranks[bytes([i])] for i in range(256)], np.int64)
-    ids = single[np.frombuffer(b"".join(p.ljust(leaves, b"\0") for p in pieces), np.uint8).reshape(-1, leaves)]
+    data = np.frombuffer(b"".join(p.ljust(leaves, b"\0") for p in pieces), np.uint8).reshape(-1, leaves)
+    ids = single[data]
     sizes, places = np.array([len(p) for p in pieces]), np.arange(leaves)
     live = places < sizes[:, None]
     after, before = np.tile(places + 1, (len(pieces), 1)), np.tile(places - 1, (len(pieces), 1))
     tree = np.full((len(pieces), 2 * leaves), NO_RANK)
-    first = vocabulary.pair_keys(ids[:, :-1], ids[:, 1:], places[:-1], leaves)
-    tree[:, leaves:-1] = np.where(live[:, 1:], first, NO_RANK)
+    first = vocabulary.byte_pairs[data[:, :-1].astype(np.int64) << 8 | data[:, 1:]]
+    tree[:, leaves:-1] = np.where(live[:, 1:] & (first < NO_RANK), first * leaves + places[:-1], NO_RANK)
     width = leaves
     while width > 1:
         tree[:, width // 2 : width] = np.minimum(tree[:, width : 2 * width : 2], tree[:, width + 1 : 2 * width : 2])
