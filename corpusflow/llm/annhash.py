@@ -81,15 +81,15 @@ def nearest_vectors(
     projections: int = 64,
     collisions: float = 0.8,
     verified: float = 0.2,
-    block_rows: int = 8192,
-    query_rows: int = 512,
+    block_bytes: int = 16 << 20,
     seed: int = 5,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: about the top ``hits`` by inner product, scores exact in double precision.
 
     ``table`` has ``vec_id`` and ``embedding``; ``queries`` is a condition on
     ``vec_id``. Vectors that are null, zero or hold a null or non-finite
-    component take no part. A vector is verified once it collides on the share
+    component take no part; those of another length than the query's are not
+    near it. A vector is verified once it collides on the share
     ``collisions`` of the projections; windows widen until the share
     ``verified`` of a block is. More of either raises recall and cost. Ties go
     to the smaller id.
@@ -102,6 +102,4 @@ def nearest_vectors(
             query_ids, asked, ids, held, hits=hits, projections=projections, collisions=collisions, verified=verified, seed=seed
         )
 
-    return search_in_blocks(
-        vectors, queries, search, hits=hits, score_type="double", block_rows=block_rows, query_rows=query_rows
-    )
+    return search_in_blocks(vectors, queries, search, hits=hits, score_type="double", block_bytes=block_bytes)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm.vectors import best_hits, search_in_blocks, usable
 
-#: Vectors that are scored together, and the share of the squared lengths that the first coordinates should carry.
-STEP = 512
+#: Vectors and queries that are scored together, and the share of the squared lengths that the first coordinates should carry.
+STEP, QUERIES = 512, 2048
 HEAD_SHARE = 0.6
 
 
@@ -36,8 +36,18 @@ def pruned_search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
     values, axes = np.linalg.eigh(vectors.T.astype(np.float64) @ vectors.astype(np.float64))
     axes, carried = axes[:, ::-1], np.cumsum(values[::-1]) / max(values.sum(), 1e-300)
     head = min(int(np.searchsorted(carried, HEAD_SHARE)) + 1, vectors.shape[1])
-    turned, asked = vectors @ axes[:, :head], queries @ axes[:, :head]
+    axes, turned = axes[:, :head], vectors @ axes[:, :head]
     rest = np.sqrt(np.maximum(norms**2 - (turned**2).sum(axis=1), 0))
+    found = []
+    for a in range(0, len(queries), QUERIES):
+        asked = queries[a : a + QUERIES]
+        rows, near, scores = _walk(query_ids[a : a + QUERIES], asked, asked @ axes, ids, vectors, norms, turned, rest, hits)
+        found.append((rows + a, near, scores))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _walk(query_ids, queries, asked, ids, vectors, norms, turned, rest, hits: int):
+    """Search vectors that are sorted by falling ``norms``; ``asked`` and ``turned`` are the rotated heads of both sides."""
     lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
     asked_rest = np.sqrt(np.maximum(lengths**2 - (asked**2).sum(axis=1), 0))
     best = np.full((len(queries), hits), -np.inf)  # the scores so far, in rising order
@@ -72,13 +82,14 @@ def pruned_search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
 
 
 def largest_products(
-    table: DataFrame, queries: Column, *, hits: int = 5, scale: int = 256, block_rows: int = 8192, query_rows: int = 2048
+    table: DataFrame, queries: Column, *, hits: int = 5, scale: int = 256, block_bytes: int = 16 << 20
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: exact top ``hits`` by inner product of the vectors ``floor(scale * x)``.
 
     ``table`` has ``vec_id`` and ``embedding``; ``queries`` is a condition on
     ``vec_id``. Null vectors and those with a null or non-finite component take
-    no part; an all-zero vector does. Ties go to the smaller id, and a query
+    no part; an all-zero vector does. Vectors of another length than the query's
+    have no product with it. Ties go to the smaller id, and a query
     with fewer candidates than ``hits`` gets them all.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
@@ -87,6 +98,4 @@ def largest_products(
     def search(query_ids, asked, ids, held):
         return pruned_search(query_ids, asked, ids, held, hits)
 
-    return search_in_blocks(
-        vectors, queries, search, hits=hits, score_type="bigint", block_rows=block_rows, query_rows=query_rows
-    )
+    return search_in_blocks(vectors, queries, search, hits=hits, score_type="bigint", block_bytes=block_bytes)

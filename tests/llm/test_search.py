@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusflow.llm import annhash, topk
+from corpusflow.llm.vectors import block_count
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +23,7 @@ def ranking(rows, query, hits, value):
 def test_integer_products_are_exact(vectors):
     rows, table = vectors
     whole = {i: np.floor(256 * np.array(v, np.float64)).astype(int) for i, v in rows} | {1020: np.zeros(16, int)}
-    found = topk.largest_products(table, F.col("vec_id") % 20 == 0, hits=5, block_rows=300, query_rows=20)
+    found = topk.largest_products(table, F.col("vec_id") % 20 == 0, hits=5, block_bytes=20 * 16 * 8)
     expected = []
     for q in (i for i in whole if i % 20 == 0):
         expected += ranking(whole.items(), q, 5, lambda v, q=q: int(v @ whole[q]))
@@ -31,7 +32,7 @@ def test_integer_products_are_exact(vectors):
 
 def test_most_of_the_nearest_are_found(vectors):
     rows, table = vectors
-    found = annhash.nearest_vectors(table, F.col("vec_id") % 20 == 0, hits=10, block_rows=500).collect()
+    found = annhash.nearest_vectors(table, F.col("vec_id") % 20 == 0, hits=10, block_bytes=500 * 16 * 8).collect()
     exact = {i: np.array(v, np.float64) for i, v in rows}
     hit = total = 0
     for q in (i for i in exact if i % 20 == 0):
@@ -49,3 +50,17 @@ def test_few_or_no_candidates(vectors, search):
     few = search(table.where("vec_id in (0, 1, 2, 1000)"), F.col("vec_id") == 0)
     assert sorted(r["vec_id"] for r in few.collect()) == [1, 2]
     assert search(table.where("false"), F.col("vec_id") == 0).collect() == []
+
+
+@pytest.mark.parametrize("search", [annhash.nearest_vectors, topk.largest_products])
+def test_vectors_of_another_length_are_no_candidates(spark, search):
+    rows = [(i, [float(i + 1)] * (2 if i % 3 else 4)) for i in range(12)]
+    found = search(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") < 2, hits=20).collect()
+    near = {q: [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] for q in (0, 1)}
+    assert near == {0: [9, 6, 3], 1: [11, 10, 8, 7, 5, 4, 2]}
+
+
+def test_blocks_fill_cores_only_while_they_are_large():
+    assert block_count(50_000, 512, 16 << 20, 8) == 8
+    assert block_count(5_000, 512, 16 << 20, 8) == 1
+    assert block_count(100_000_000, 512, 16 << 20, 8) == 3052

@@ -57,7 +57,10 @@ def test_first_occurrence_within_a_document_stays():
 def test_packed_pieces_give_back_every_text(documents, rng):
     rows = [(i, sentence(rng, rng.randint(1, 90)), "hot" if i % 3 else f"s{i % 7}") for i in range(200)]
     rows += [(i, "the same text", "hot") for i in range(200, 240)] + [(500, "é漢" * 700, "s"), (500, "x", "s"), *ODD]
-    found = packing.pack(documents(rows), capacity=300, shard_rows=60).collect()
+    found = packing.pack(documents(rows), capacity=300, shard_rows=60, with_text=True).collect()
+    whole = {(i, s, t[s : s + 300]) for i, t, _ in rows if t for s in range(0, len(t), 300)}
+    assert {(r["doc_id"], r["start"], r["text"]) for r in found} == whole
+    assert all(len(r["text"]) == r["length"] for r in found)
     texts = sorted((i or -1, t) for i, t, _ in rows if t)
     pieces = sorted(((r["doc_id"] or -1), r["start"], r["length"]) for r in found)
     assert sum(n for _, _, n in pieces) == sum(len(t) for _, t in texts)
