@@ -80,6 +80,7 @@ def pack(
     source_share: float = 0.5,
     shard_rows: int = 2000,
     seed: int = 23,
+    with_text: bool = False,
 ) -> DataFrame:
     """``(bin_id, position, doc_id, start, length)`` for every piece of ``docs(doc_id, text, source)``.
 
@@ -88,7 +89,8 @@ def pack(
     gives back its text. A bin takes one piece of a group of near copies, which
     share 80% of their shingles of five words. Of one source a bin takes no further piece once
     that fills ``source_share`` of it. Null and empty texts take no room and are in
-    no bin. Rows with equal ids are packed separately.
+    no bin. Rows with equal ids are packed separately. ``with_text`` adds the
+    piece itself as a last column ``text``.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,10 +99,11 @@ def pack(
                 words, at = bytetext.words(data, offsets)
                 bits = [cluster_bits(words[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
                 listed = pa.ListArray.from_arrays(np.cumsum([0, *map(len, bits)], dtype=np.int32), np.concatenate(bits))
-                yield pa.RecordBatch.from_arrays([*rows.columns[:3], listed], ["doc_id", "from_source", "size", "clusters"])
+                yield pa.RecordBatch.from_arrays([*rows.columns[:4], listed], ["doc_id", "text_id", "from_source", "size", "clusters"])
 
-    texts = docs.select("doc_id", F.xxhash64("source").alias("from_source"), F.length("text").cast("long").alias("size"), "text")
-    marked = texts.where("size > 0").mapInArrow(mark, "doc_id bigint, from_source bigint, size bigint, clusters array<int>")
+    text_id, size = F.xxhash64("text").alias("text_id"), F.length("text").cast("long").alias("size")
+    texts = docs.select("doc_id", text_id, F.xxhash64("source").alias("from_source"), size, "text").where("size > 0")
+    marked = texts.mapInArrow(mark, "doc_id bigint, text_id bigint, from_source bigint, size bigint, clusters array<int>")
     starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(capacity).cast("long"))
     pieces = marked.select("*", F.explode(starts).alias("start"))
     pieces = pieces.withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(capacity)).cast("long")).drop("size")
@@ -116,7 +119,15 @@ def pack(
         shard["bin_id"] = best_fit(shard["length"].tolist(), [c.tolist() for c in shard["clusters"]], sources, capacity, room)
         shard["position"] = shard.groupby("bin_id").cumcount()
         shard["bin_id"] += int(key[0]) << 32
-        return shard[["bin_id", "position", "doc_id", "start", "length"]]
-
-    schema = "bin_id bigint, position bigint, doc_id bigint, start bigint, length bigint"
-    return pieces.withColumn("shard", place).groupBy("shard").applyInPandas(fill, schema)
+        return shard[["bin_id", "position", "doc_id", "start", "length", "text_id"]]
+
+    schema = "bin_id bigint, position bigint, doc_id bigint, start bigint, length bigint, text_id bigint"
+    packed = pieces.withColumn("shard", place).groupBy("shard").applyInPandas(fill, schema)
+    if not with_text:
+        return packed.drop("text_id")
+    # Each text is cut in one go, and copies of a document once.
+    key, every = ["doc_id", "text_id", "start"], F.regexp_extract_all("text", F.lit(f"(?s).{{1,{capacity}}}"), F.lit(0))
+    cut = texts.select("doc_id", "text_id", F.posexplode(every).alias("number", "text"))
+    cut = cut.select("doc_id", "text_id", (F.col("number").cast("long") * capacity).alias("start"), "text").dropDuplicates(key)
+    same = [packed[name].eqNullSafe(cut[name]) for name in key]
+    return packed.join(cut, same).select(*[packed[name] for name in packed.columns if name != "text_id"], cut["text"])
