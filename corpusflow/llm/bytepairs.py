@@ -7,12 +7,16 @@ A merge changes the pairs of the token and of the one before it only, so it
 costs a few updates along the tree, and a piece of any length takes
 ``n log n`` steps. Short pieces, which are nearly all, are merged side by side:
 their trees are the rows of one array.
+
+No piece goes on past a space between two other characters, so texts are first
+cut there. A part that a task has met before is neither split nor merged again.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import chain
@@ -29,8 +33,14 @@ from corpusflow.llm import bytetext
 #: How the published byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces of up to this many bytes are merged side by side, and remembered by a task, about this many of them; the last is how many trees fit the processor's cache.
-SHORT, REMEMBERED, AT_ONCE = 32, 1 << 17, 1 << 12
+#: Pieces of up to this many bytes are merged side by side, so many at once that their trees fit the processor's cache.
+SHORT, AT_ONCE = 32, 1 << 12
+
+#: A task remembers parts of texts of about this many characters in all.
+REMEMBERED = 1 << 22
+
+#: A space beside other white space, and the places where a text that has one can be cut.
+WIDE_SPACE, CUT = re.compile(r" (?:(?=\s)|(?<=\s\s))"), re.compile(r"(?<=\S)(?= \S)")
 
 #: Stands for the rank of a pair that the vocabulary does not have.
 NO_RANK = 1 << 60
@@ -118,8 +128,8 @@ class Vocabulary:
         return np.where(self.pairs[at] == pair, self.pair_ranks[at] * leaves + position, NO_RANK)
 
 
-def merge_side_by_side(pieces: Sequence[bytes], vocabulary: Vocabulary, leaves: int) -> list[tuple[int, ...]]:
-    """The token ids of pieces of at most ``leaves`` bytes, a power of two; see :func:`merge`."""
+def merge_side_by_side(pieces: Sequence[bytes], vocabulary: Vocabulary, leaves: int) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of pieces of at most ``leaves`` bytes, a power of two, in a row, and how many each has; see :func:`merge`."""
     single = np.array([vocabulary.ranks[bytes([i])] for i in range(256)], np.int64)
     data = np.frombuffer(b"".join(p.ljust(leaves, b"\0") for p in pieces), np.uint8).reshape(-1, leaves)
     ids = single[data]
@@ -153,35 +163,90 @@ def merge_side_by_side(pieces: Sequence[bytes], vocabulary: Vocabulary, leaves:
             node >>= 1
             tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
         row = row[tree[row, 1] < NO_RANK]
-    found, ends = ids[live].tolist(), np.cumsum(live.sum(axis=1)).tolist()
-    return [tuple(found[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-
-
-class Remembered(dict):
-    """The ids of short pieces; a long one is merged each time it is asked for."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def learn(self, pieces: set[str]) -> None:
-        """Merge those of ``pieces`` that are short and not known; forget all others when there are too many."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        ranks, waiting = self.vocabulary.ranks, {8: [], 16: [], SHORT: []}
-        for piece in pieces - self.keys():
+    return ids[live], live.sum(axis=1)
+
+
+class Encoded:
+    """Strings with their ids: every string has a number, and the ids of all numbers stand in one array."""
+
+    def __init__(self):
+        self.numbers: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def add(self, names: Sequence[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        """Add new strings; ``ids`` has those of all of them in a row, ``counts`` how many each has."""
+        self.numbers.update(zip(names, range(len(self.numbers), len(self.numbers) + len(names)), strict=True))
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+
+    def ids_of(self, names: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known strings in a row, and where those of each end, after a 0."""
+        at = np.fromiter(map(self.numbers.__getitem__, names), np.int64)
+        counts = self.ends[at + 1] - self.ends[at]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        return self.ids[np.repeat(self.ends[at] - ends[:-1], counts) + np.arange(ends[-1])], ends
+
+
+class Encoder:
+    """Encodes texts and remembers their parts, as :func:`parts_of` cuts them, and the pieces of those."""
+
+    def __init__(self, vocabulary: Vocabulary, split: Callable[[str], list[str]]):
+        self.vocabulary, self.split = vocabulary, split
+        self.forget()
+
+    def forget(self) -> None:
+        self.parts, self.pieces, self.characters = Encoded(), Encoded(), 0
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text end, after a 0."""
+        if self.characters > REMEMBERED:
+            self.forget()
+        cut = [parts_of(text) for text in texts]
+        self._learn_parts(set(chain.from_iterable(cut)) - self.parts.numbers.keys())
+        ids, ends = self.parts.ids_of(chain.from_iterable(cut))
+        return ids, ends[np.cumsum([0, *map(len, cut)])]
+
+    def _learn_parts(self, new: set[str]) -> None:
+        # Parts with white space at the end only, or with none at the start, would run into others.
+        plain = [part for part in new if part[:1] == " " and not part[1:2].isspace() and not part[-1].isspace()]
+        others = list(new.difference(plain))
+        pieces = self.split("".join(plain))
+        stops, lengths = np.cumsum([0, *map(len, plain)]), np.cumsum([0, *map(len, pieces)])
+        at = np.searchsorted(lengths, stops)
+        split = [self.split(part) for part in others]
+        pieces.extend(chain.from_iterable(split))
+        at = np.concatenate([at, at[-1] + np.cumsum([len(x) for x in split], dtype=np.int64)])
+        self._learn_pieces(set(pieces) - self.pieces.numbers.keys())
+        ids, ends = self.pieces.ids_of(pieces)
+        self.parts.add(plain + others, ids, np.diff(ends[at]))
+        self.characters += int(stops[-1]) + sum(map(len, others))
+
+    def _learn_pieces(self, new: set[str]) -> None:
+        ranks, whole, long = self.vocabulary.ranks, [], []
+        waiting: dict[int, list[tuple[str, bytes]]] = {8: [], 16: [], SHORT: []}
+        for piece in new:
             data = piece.encode()
             if data in ranks:
-                self[piece] = (ranks[data],)
-            elif len(data) <= SHORT:
+                whole.append((piece, ranks[data]))
+            elif len(data) > SHORT:
+                long.append((piece, merge(data, ranks)))
+            else:
                 waiting[8 if len(data) <= 8 else 16 if len(data) <= 16 else SHORT].append((piece, data))
+        self.pieces.add([x for x, _ in whole], np.array([i for _, i in whole], np.int64), np.ones(len(whole), np.int64))
+        counts = np.array([len(ids) for _, ids in long], np.int64)
+        self.pieces.add([x for x, _ in long], np.fromiter(chain.from_iterable(ids for _, ids in long), np.int64), counts)
         for leaves, own in waiting.items():
             for first in range(0, len(own), AT_ONCE):
                 names, data = zip(*own[first : first + AT_ONCE], strict=True)
-                self.update(zip(names, merge_side_by_side(data, self.vocabulary, leaves), strict=True))
+                self.pieces.add(names, *merge_side_by_side(data, self.vocabulary, leaves))
+
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        return merge(piece.encode(), self.vocabulary.ranks)
+def parts_of(text: str) -> list[str]:
+    """``text`` cut before every space that stands between two characters other than white space."""
+    if WIDE_SPACE.search(text):
+        return CUT.split(text)
+    first, *rest = text.split(" ")
+    return [first, *map(" ".__add__, rest)]
 
 
 @cache
@@ -198,16 +263,14 @@ def newer_characters() -> str:
     return "[" + "".join(f"\\U{r[0]:08x}-\\U{r[-1]:08x}" for r in runs) + "]" if runs else r"(?!)"
 
 
-def splitter(pattern: str, newer: str) -> Callable[[str, int], list[str]]:
-    """A function that splits a text into the matches of ``pattern``, with characters of the class ``newer`` as symbols.
-
-    It also takes the largest UTF-8 byte of the text, or of more texts, which mostly rules such characters out.
-    """
+def splitter(pattern: str, newer: str) -> Callable[[str], list[str]]:
+    """A function that splits a text into the matches of ``pattern``, with characters of the class ``newer`` as symbols."""
     parts, symbols = regex.compile(pattern), regex.compile(newer)
-    least = chr(int(newer[3:11], 16)).encode()[0] if newer.startswith("[") else 256
+    runs = re.findall(r"\\U(.{8})-\\U(.{8})", newer)
+    unknown = {chr(code) for first, last in runs for code in range(int(first, 16), int(last, 16) + 1)}
 
-    def split(text: str, largest: int) -> list[str]:
-        if largest < least or not symbols.search(text):
+    def split(text: str) -> list[str]:
+        if text.isascii() or unknown.isdisjoint(text):
             return parts.findall(text)
         return [text[m.start() : m.end()] for m in parts.finditer(symbols.sub("\0", text))]
 
@@ -218,23 +281,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, pattern: str = PATTERN)
     """``(doc_id, ids)`` for every row of ``docs(doc_id, text)``: the tokens of its whole text, without special tokens.
 
     A null or empty text has no tokens. ``pattern`` has to match every
-    character and must not have groups. Rows with equal ids are separate
-    documents; other columns are ignored, and an empty table gives an empty
-    result. The ranks are sent to every executor once.
+    character and must not have groups. A match may begin with a space that
+    stands between two other characters, but not go on past it. Rows with equal
+    ids are separate documents; other columns are ignored, and an empty table
+    gives an empty result. The ranks are sent to every executor once.
     """
     sent, newer = docs.sparkSession.sparkContext.broadcast(Vocabulary.of(ranks)), newer_characters()
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered, split = Remembered(sent.value), splitter(pattern, newer)
+        encoder = Encoder(sent.value, splitter(pattern, newer))
         for batch in batches:
-            for rows, data, _ in bytetext.pieces(batch, "text"):
-                largest, ids = int(data.max(initial=0)), []
-                ends = [0]
-                texts = [split(text or "", largest) for text in rows.column(1).to_pylist()]
-                remembered.learn(set(chain.from_iterable(texts)))
-                for pieces in texts:
-                    ids.extend(chain.from_iterable(map(remembered.__getitem__, pieces)))
-                    ends.append(len(ids))
+            for rows, _, _ in bytetext.pieces(batch, "text"):
+                ids, ends = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
                 found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([rows.column(0), found], ["doc_id", "ids"])
 
