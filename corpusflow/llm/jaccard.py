@@ -18,6 +18,9 @@ grow with the square of the group. Only the groups are asked for, so each round
 compares the members of a block with a pivot and a neighbour, and later rounds only look at
 blocks whose members are still apart. A last round compares what is left, each
 stray member with those of other groups, and so finds every link that matters.
+Texts from one template fill a block with strays that are all alike but not
+alike enough. There, two sets are only compared if they share one of their
+rarest shingles, which similar sets always do.
 A short sketch of fixed size, whose Hamming distance is a lower bound in the
 same way, turns away most pairs before their shingles are read. Long texts that
 share a passage fill it up, so a second sketch that grows with the text follows.
@@ -49,6 +52,9 @@ def _bands(step: float = 1.5) -> np.ndarray:
 #: Rounds in which the members of a block are compared with a pivot and a neighbour.
 PIVOT_ROUNDS = 2
 
+#: A block with up to so many members outside its largest group has them compared with all its members.
+FEW_STRAYS = 16
+
 #: Rows of the table that turns away texts without a partner, 64 bits each.
 FILTER_WORDS = 1 << 17
 
@@ -217,6 +223,46 @@ def _unordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _stray_pairs(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs ``(a, b)`` of sets that share a block, one of them outside the block's largest group."""
+    known = scratch.save(members.join(sets.select("set_id", "n", "sketch"), "set_id"), "known")
+    columns = ("set_id", "component", "n", "sketch")
+    stray = known.where("component != main").select("block", *[F.col(c).alias(f"{c}_a") for c in columns])
+    other = known.select(F.col("block").alias("same"), *[F.col(c).alias(f"{c}_b") for c in columns])
+    apart = F.col("component_a") != F.col("component_b")
+    pairs = stray.join(other, (F.col("block") == F.col("same")) & apart & _near(percent))
+    return pairs.select(*_unordered("set_id_a", "set_id_b"))
+
+
+def _rare_pairs(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs ``(a, b)`` of sets of different groups that share one of their rarest shingles.
+
+    Let all shingles be sorted by the number of groups that have them. If two
+    sets are linked, the first shingle they share has at least all their other
+    common ones after it, so it cannot stand far back in either. What a template
+    gives to all of its texts comes last and is not reached.
+    """
+    crowd = scratch.save(members.select("set_id", "component").distinct(), "crowd")
+    held = crowd.join(sets.select("set_id", "n", "shingles"), "set_id")
+    held = held.select("set_id", "component", "n", F.explode("shingles").alias("shingle"))
+    groups = held.select("shingle", "component").distinct().groupBy("shingle").agg(F.count("*").alias("groups"))
+    met = held.join(scratch.save(groups.where("groups > 1"), "met"), "shingle")
+
+    # Shingles of one group only come first; they are counted but lead to no other group.
+    own = Window.partitionBy("set_id")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("groups", "shingle"))
+    least_common = F.ceil(F.lit(percent) * F.col("n") / 100)
+    rare = met.withColumn("place", place).where(F.col("place") <= F.col("n") - least_common + 1)
+    rare = scratch.save(rare.select("shingle", "set_id", "component", "n", "place"), "rare")
+
+    # The smaller of two linked sets has a larger part of its shingles in common.
+    most_common = F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent))
+    smaller = rare.where(F.col("place") <= F.col("n") - most_common + 1)
+    a, b = (x.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("set_id", "component", "n")]) for x, end in ((smaller, "a"), (rare, "b")))
+    fitting = F.expr(f"component_a != component_b and n_a <= n_b and {percent} * n_b <= 100 * n_a")
+    return a.join(b, "shingle").where(fitting).select(*_unordered("set_id_a", "set_id_b")).distinct()
+
+
 def _group_sets(shared: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """``(node, component)`` of the linked sets among those that share blocks, ``shared(block, set_id)``."""
     links = groups = None
@@ -230,14 +276,9 @@ def _group_sets(shared: DataFrame, sets: DataFrame, percent: int, scratch: Scrat
             pairs = pairs.select("set_id", "component", F.explode("partners").alias("other")).where("component != other.component")
             pairs = pairs.select(*_unordered("set_id", "other.set_id")).distinct()
         else:
-            known = members.join(sets.select("set_id", "n", "sketch"), "set_id")
-            known = scratch.save(known, "known")
-            columns = ("set_id", "component", "n", "sketch")
-            stray = known.where("component != main").select("block", *[F.col(c).alias(f"{c}_a") for c in columns])
-            other = known.select(F.col("block").alias("same"), *[F.col(c).alias(f"{c}_b") for c in columns])
-            apart = F.col("component_a") != F.col("component_b")
-            pairs = stray.join(other, (F.col("block") == F.col("same")) & apart & _near(percent))
-            pairs = pairs.select(*_unordered("set_id_a", "set_id_b")).distinct()
+            few = _stray_pairs(members.where(F.col("strays") <= FEW_STRAYS), sets, percent, scratch)
+            many = _rare_pairs(members.where(F.col("strays") > FEW_STRAYS), sets, percent, scratch)
+            pairs = few.unionByName(many).distinct()
         found = _links(scratch.save(pairs, "pairs"), sets, percent, scratch)
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links, scratch)
@@ -245,8 +286,9 @@ def _group_sets(shared: DataFrame, sets: DataFrame, percent: int, scratch: Scrat
             own = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
             own = scratch.save(own.withColumn("component", F.coalesce("component", "set_id")), "own")
             apart = own.groupBy("block", "component").count().groupBy("block")
-            apart = apart.agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-            apart = scratch.save(apart.drop("parts"), "apart")
+            strays = F.sum("count") - F.max("count")
+            apart = apart.agg(F.max_by("component", "count").alias("main"), strays.alias("strays")).where("strays > 0")
+            apart = scratch.save(apart, "apart")
             if apart.isEmpty():
                 break
             members = scratch.save(own.join(apart, "block"), "members")

@@ -26,8 +26,9 @@ def brute_force(rows, width, percent):
     return sorted((rows[i][0], len(sets[i]), least[group[i]]) for i in range(len(rows)))
 
 
-@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
-def test_groups_match_comparing_all_pairs(documents, rng, width, percent):
+@pytest.mark.parametrize(("width", "percent", "few_strays"), [(4, 85, 16), (5, 80, 16), (4, 85, 0), (5, 80, 0)])
+def test_groups_match_comparing_all_pairs(documents, rng, monkeypatch, width, percent, few_strays):
+    monkeypatch.setattr(jaccard, "FEW_STRAYS", few_strays)
     base = sentence(rng, 120).split()
     texts = [None, "", "  \n", "Bame", "bame", "bame  LANA", "one two three", "One two three"]
     for _ in range(60):  # near copies around the limit, most of them linked through others
@@ -51,6 +52,25 @@ def test_long_texts_of_different_length_and_with_common_passages(documents, rng)
     assert sorted(tuple(r) for r in found.collect()) == brute_force(rows, 5, 80)
 
 
+def test_texts_from_one_template_are_not_all_compared(documents, rng, monkeypatch):
+    compared, links = [], jaccard._links
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return links(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_links", counted)
+    template, most = sentence(rng, 300), {}
+    for n in (60, 240):
+        texts = [f"{template} {sentence(rng, rng.randint(45, 60))}" for _ in range(n)]
+        rows = [(i, text, "s") for i, text in enumerate([*texts, *[f"{text} end" for text in texts[:5]]])]
+        compared.clear()
+        found = sorted(tuple(r) for r in jaccard.similar_groups(documents(rows)).collect())
+        assert found == brute_force(rows, 5, 80)
+        most[n] = sum(compared)
+    assert most[240] < 6 * most[60]
+
+
 def test_folded_sketch_is_the_shorter_sketch():
     shingles = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 3000).astype(np.uint64))
     long, short = jaccard.parity_sketch(shingles, 64), jaccard.parity_sketch(shingles, 16)
