@@ -134,6 +134,11 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql("SELECT doc_id, title, category FROM clean_corpus ORDER BY doc_id LIMIT 3")
 
 
+def length_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles far shorter or longer than is usual in their category, for editors to extend or split."""
+    return profile.length_outliers(tables.clean_corpus(spark, tables_dir))
+
+
 def word_count_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per article by category."""
     return profile.word_count_stats(tables.clean_corpus(spark, tables_dir))
@@ -360,6 +365,11 @@ def predict_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.predict_category(spark, tables_dir)
 
 
+def prediction_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the classifier is right on held-out articles as often as its probabilities say."""
+    return evaluate.prediction_reliability(analysis.predict_category(spark, tables_dir))
+
+
 def misclassified_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out articles the classifier gets wrong, for error analysis."""
     return analysis.misclassified_examples(spark, tables_dir)
@@ -418,6 +428,18 @@ def editor_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return submissions.editor_review_queue(fitted, new_articles, reviews)
 
 
+def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The terms that decided the category of every submission, so that editors see why it was chosen."""
+    fitted = analysis.fitted_classifier(spark, tables_dir)
+    return submissions.explain_predictions(fitted, tables.read_table(spark, tables_dir, "new_articles"))
+
+
+def trending_terms_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The terms that spread most among each category's submissions since the week before."""
+    labelled_items = merge_reviewed_articles(spark, tables_dir)
+    return submissions.trending_terms_by_category(labelled_items, tables.read_table(spark, tables_dir, "new_articles"))
+
+
 def unknown_terms_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each day's submitted text the classifier's vocabulary lacks."""
     return submissions.unknown_terms_by_day(

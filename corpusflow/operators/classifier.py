@@ -22,6 +22,8 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -29,6 +31,7 @@ from pyspark.ml.feature import (
     CountVectorizerModel,
     RegexTokenizer,
     StandardScaler,
+    StandardScalerModel,
     StopWordsRemover,
     StringIndexerModel,
 )
@@ -249,6 +252,16 @@ def coefficients(spark, fitted: FittedClassifier) -> DataFrame:
     )
 
 
+def term_weights(spark: SparkSession, fitted: FittedClassifier) -> DataFrame:
+    """``(token, per_class)``: what one occurrence of a vocabulary term adds to the margin of every class, in label order."""
+    deviation = next(s for s in fitted.model.stages if isinstance(s, StandardScalerModel)).std.toArray()
+    # The scaler turns terms that never vary into 0.
+    scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+    weights = (fitted.regression.coefficientMatrix.toArray() * scale).T
+    table = pa.table({"token": pa.array(fitted.vocabulary, pa.string()), "per_class": pa.array(list(weights), pa.list_(pa.float64()))})
+    return spark.createDataFrame(table)
+
+
 def token_importance(coefs: DataFrame, *, n: int = 20) -> DataFrame:
     """Top ``n`` terms by mean absolute coefficient across classes, largest first, ties by token."""
     weights = coefs.groupBy("token").agg(F.avg(F.abs("coefficient")).alias("weight"))

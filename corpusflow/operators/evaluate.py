@@ -159,6 +159,21 @@ def confusion_matrix(counts: DataFrame, classes: DataFrame | None = None) -> Dat
     )
 
 
+def prediction_reliability(scored: DataFrame) -> DataFrame:
+    """Per tenth of stated probability, how often predictions are right: a reliable classifier is as often right as it says.
+
+    ``scored`` has ``category``, ``predicted_category`` and ``probability``.
+    Band ``k`` holds probabilities above ``(k - 1) / 10`` and up to ``k / 10``.
+    """
+    limits = F.array(*[F.lit(k / 10) for k in range(1, 10)])
+    band = F.size(F.filter(limits, lambda limit: F.col("probability") > limit)) + 1
+    right = F.col("predicted_category") == F.col("category")
+    bands = scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("articles"), F.count_if(right).alias("correct"), F.avg("probability").alias("mean_probability")
+    )
+    return bands.withColumn("accuracy", F.col("correct") / F.col("articles")).orderBy("band")
+
+
 def confusion_matrix_labelled(counts: DataFrame, names: Sequence[str] = CATEGORIES) -> DataFrame:
     """One row per actual class with one count column per name in ``names`` (0 when none), by actual."""
     pivoted = counts.groupBy(ACTUAL).pivot(PREDICTED, list(names)).agg(F.sum("n"))
