@@ -253,14 +253,16 @@ def _rare_pairs(members: DataFrame, sets: DataFrame, percent: int, scratch: Scra
     place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("groups", "shingle"))
     least_common = F.ceil(F.lit(percent) * F.col("n") / 100)
     rare = met.withColumn("place", place).where(F.col("place") <= F.col("n") - least_common + 1)
-    rare = scratch.save(rare.select("shingle", "set_id", "component", "n", "place"), "rare")
+    rare = rare.select("shingle", "set_id", "component", "n", "place").join(sets.select("set_id", "sketch"), "set_id")
+    rare = scratch.save(rare, "rare")
 
     # The smaller of two linked sets has a larger part of its shingles in common.
     most_common = F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent))
     smaller = rare.where(F.col("place") <= F.col("n") - most_common + 1)
-    a, b = (x.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("set_id", "component", "n")]) for x, end in ((smaller, "a"), (rare, "b")))
+    columns = ("set_id", "component", "n", "sketch")
+    a, b = (x.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in columns]) for x, end in ((smaller, "a"), (rare, "b")))
     fitting = F.expr(f"component_a != component_b and n_a <= n_b and {percent} * n_b <= 100 * n_a")
-    return a.join(b, "shingle").where(fitting).select(*_unordered("set_id_a", "set_id_b")).distinct()
+    return a.join(b, "shingle").where(fitting & _near(percent)).select(*_unordered("set_id_a", "set_id_b")).distinct()
 
 
 def _group_sets(shared: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
