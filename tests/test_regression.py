@@ -35,3 +35,20 @@ def test_more_partitions_do_not_mean_more_gradients(spark, monkeypatch):
     monkeypatch.setattr(regression, "fit", lambda data, *a, **k: parts.append(data.getNumPartitions()) or fit(data, *a, **k))
     clf.fit_classifier(train, clf.ClassifierSettings(max_iter=3))
     assert parts == [1]
+
+
+def test_fits_without_each_fold_are_those_of_the_other_rows_and_count_texts_once(spark, monkeypatch):
+    kinds = {"cat": "meow purr", "dog": "woof bark", "owl": "hoot"}
+    rows = [(i, list(kinds)[i % 3], f"{kinds[list(kinds)[i % 3]]} word{i % 4} only{i % 5}", i % 5 % 3) for i in range(90)]
+    rows.append((90, "yak", "grunt grunt", 1))
+    table = spark.createDataFrame(rows, "doc_id long, category string, content string, fold int")
+    settings = [clf.ClassifierSettings(reg_param=r, vocab_size=9) for r in (0.01, 0.1)]
+    passes, blocks = [], regression.blocks
+    monkeypatch.setattr(regression, "blocks", lambda *a: passes.append(a) or blocks(*a))
+    found = clf.fit_without_each_fold(table, settings)
+    assert len(passes) == 1 and sorted(found) == [0, 1, 2]
+    for fold, fits in found.items():
+        for own, alone in zip(fits, clf.fit_classifiers(table.where(f"fold != {fold}"), settings), strict=True):
+            assert (own.labels, own.vocabulary, own.train_rows) == (alone.labels, alone.vocabulary, alone.train_rows)
+            scores = [[r["probabilities"] for r in clf.predict(x, table.drop("category")).orderBy("doc_id").collect()] for x in (own, alone)]
+            assert np.array(scores[0]) == pytest.approx(np.array(scores[1]), abs=5e-3)
