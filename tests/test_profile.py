@@ -48,6 +48,13 @@ def test_document_frequency(spark):
     assert got == {"k": (2, 4), "m": (2, 2)}
 
 
+def test_document_frequency_counts_articles_in_one_shuffle(spark):
+    df = articles_frame(spark, [(1, "t", "s", "k m k", "x"), (1, "u", "s", "k", "x"), (2, "t", "s", None, "x")])
+    found = profile.document_frequency_by_term(df)
+    assert [tuple(r) for r in found.collect()] == [("x", "k", 2, 3)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
 def test_remove_stopwords_empty_list_keeps_all(spark):
     df = articles_frame(spark, [(1, "t", "s", "the cat", "x")])
     assert profile.remove_stopwords_rows(df, []).first().filtered == ["the", "cat"]
