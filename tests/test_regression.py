@@ -16,7 +16,7 @@ def test_gradients_vanish_at_the_optimum(spark):
     rng = np.random.default_rng(3)
     x, y = rng.poisson(1.0, (400, 6)).astype(float), rng.integers(0, 3, 400)
     mean, deviation, penalties = x.mean(0), x.std(0, ddof=1), (0.0, 0.1)
-    data = regression.blocks(table(spark, x, y), 6).cache()
+    data = regression.blocks(table(spark, x, y)).cache()
     fits = regression.fit(data, np.bincount(y).tolist(), mean, deviation, penalties, max_iter=100, tol=1e-6)
     for penalty, (weights, intercepts, losses) in zip(penalties, fits, strict=True):
         scaled = x / deviation
@@ -28,6 +28,25 @@ def test_gradients_vanish_at_the_optimum(spark):
         assert error.T @ scaled / 400 + penalty * weights == pytest.approx(np.zeros((3, 6)), abs=2e-3)
 
 
+def test_rare_terms_take_no_room_in_the_tables_and_count_in_full(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x, y = np.zeros((300, 200)), rng.integers(0, 3, 300)
+    x[:, :4] = rng.poisson(1.0, (300, 4))
+    x[np.arange(300), rng.integers(4, 200, 300)] = rng.integers(1, 9, 300)
+    x[7] = 2  # a row with every term
+    monkeypatch.setattr(regression, "MANY_TERMS", 100)
+    data = regression.blocks(table(spark, x, y)).cache()
+    assert sum(len(label) * len(common) for _, label, common, *_ in data.collect()) < 300 * 40
+    problem = regression.Problem(np.arange(200), np.arange(3), np.bincount(y), np.zeros(200), np.ones(200))
+    weights, start = rng.normal(size=(200, 3)) / 9, rng.normal(size=3)
+    [(_, loss, gradient)] = regression._sum_up(data, (200, 3), {0: problem}, {0: (weights, start)})
+    likely = np.exp(x @ weights + start)
+    likely /= likely.sum(1, keepdims=True)
+    error = likely - np.eye(3)[y]
+    assert loss == pytest.approx(-np.log(likely[np.arange(300), y]).sum(), rel=1e-4)
+    assert gradient == pytest.approx(np.vstack([x.T @ error, error.sum(0)]), abs=0.2)
+
+
 def test_more_partitions_do_not_mean_more_gradients(spark, monkeypatch):
     rows = [(i, "cat" if i % 2 else "dog", f"{'meow' if i % 2 else 'woof'} word{i % 3}") for i in range(60)]
     train = spark.createDataFrame(rows, "doc_id long, category string, content string").repartition(40)
