@@ -25,6 +25,13 @@ def test_vocabulary_ranks_by_total_count(spark):
     assert rows == [("x", 0, 5, 1), ("y", 1, 3, 3), ("w", 2, 1, 1)]
 
 
+def test_vocabulary_shuffles_tokens_and_not_rows(spark, capsys):
+    docs = spark.createDataFrame([(1, ["x", "y", "x"]), (2, ["x"])], "doc_id long, filtered array<string>")
+    features.fit_vocabulary(docs).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(token" in plan and "hashpartitioning(doc_id" not in plan
+
+
 def test_count_vectorize_ignores_unknown_terms(spark):
     vocab = spark.createDataFrame([("a", 0), ("b", 1)], "token string, index int")
     docs = spark.createDataFrame([(1, ["b", "b", "q"]), (2, ["q"])], "doc_id long, filtered array<string>")
