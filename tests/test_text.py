@@ -99,3 +99,9 @@ def test_report_list_of_another_language(spark):
     assert len(words) == len(set(words))
     clean = spark.createDataFrame([("alpha", "della casa casa della")], "category string, body string")
     assert [r.token for r in profile.term_counts_by_category(clean, stop_words=words).collect()] == ["casa"]
+
+
+def test_only_ascii_letters_digits_and_whitespace_stay(spark):
+    every = "".join(chr(i) for i in range(1, 0x11000) if not 0xD800 <= i < 0xE000)
+    kept = "".join(c for c in every if c.isascii() and (c.isalnum() or c in " \t\n\x0b\f\r"))
+    assert spark.createDataFrame([(every,)], ["t"]).select(strip_special_chars("t")).first()[0] == kept
